@@ -47,3 +47,22 @@ def type_overrides(spark: SparkSession, folder: str) -> DataFrame:
 def staged_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw text of CSV landing folders: one row per physical line."""
     return read_table(spark, folder, "staged_csv_lines")
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
+def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The table as a stream of its parquet files (new files are picked up as they land)."""
+    path = table_path(folder, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

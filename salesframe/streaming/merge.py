@@ -1,0 +1,58 @@
+"""Keyed merge of a batch into a bucketed parquet table (copy-on-write per bucket).
+
+The target is partitioned by ``bucket = pmod(xxhash64(key), buckets)``. A
+merge reads only the buckets the batch touches, keeps the row with the
+greatest version per key (a partial aggregation, so hot keys collapse
+before the shuffle), and replaces exactly those buckets with dynamic
+partition overwrite. Untouched buckets are never rewritten, so the cost of
+a batch grows with the buckets it touches, not with the whole table.
+Replaying a batch gives the same table, which makes the merge safe for
+at-least-once delivery of micro-batches.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from salesframe.operators.quality import latest_rows
+
+BUCKET = "bucket"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(key: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:  # the table has not been written yet
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def upsert_latest(batch: DataFrame, target: str, key: str, version: str,
+                  buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge ``batch`` into ``target``: per ``key`` the row with the greatest ``version`` wins."""
+    spark = batch.sparkSession
+    incoming = latest_rows(batch.withColumn(BUCKET, bucket_of(key, buckets)), key, version)
+    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    current = read_if_exists(spark, target)
+    if current is not None:
+        merged = latest_rows(
+            current.where(F.col(BUCKET).isin(touched)).unionByName(incoming), key, version
+        )
+    else:
+        merged = incoming
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(target))
+
+
+def read_merged(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
+    """The merged table's rows with the given columns (bucket and version helpers dropped)."""
+    return spark.read.parquet(target).select(*columns)
