@@ -14,6 +14,11 @@ from pyspark.sql.types import StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# When reading, an unquoted empty field is first turned into this token and
+# then into NULL, while a quoted empty field stays empty text. (With the
+# default empty token both would become NULL.)
+_READ_NULL_TOKEN = "\u0000"
+
 _COMMON = {
     "header": "true",
     "quote": '"',
@@ -45,6 +50,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: boo
     """
     return (
         spark.read.schema(schema)
-        .options(**_COMMON, multiLine=str(multi_line).lower(), mode="FAILFAST")
+        .options(**_COMMON, multiLine=str(multi_line).lower(), mode="FAILFAST", nullValue=_READ_NULL_TOKEN)
         .csv(path)
     )
