@@ -105,3 +105,20 @@ def split_missing_keys(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "row_id", "loaded_at", F.col("_reason").alias("reason")
     )
     return clean, quarantined
+
+
+def late_loads(lines: DataFrame, late_days: int = 20) -> DataFrame:
+    """Per load month (UTC): lines delivered, lines delivered more than ``late_days`` after their order.
+
+    Measures how fresh the exports are; lines without an order date are never late.
+    """
+    utc_loaded = F.to_utc_timestamp(F.col("loaded_at"), F.current_timezone())
+    late = F.datediff(F.to_date(utc_loaded), F.col("order_date")) > F.lit(late_days)
+    from salesframe.functions.measures import percent_of
+
+    agg = lines.groupBy(F.date_format(utc_loaded, "yyyy-MM").alias("load_month")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines")
+    )
+    return agg.select("load_month", "lines", "late_lines", percent_of("late_lines", "lines").alias("late_pct")).orderBy(
+        F.col("load_month").asc_nulls_first()
+    )

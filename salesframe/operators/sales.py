@@ -74,3 +74,49 @@ def average_costs_by(lines: DataFrame, by: str = "ship_mode") -> DataFrame:
             "average_profit_per_order",
         )
     )
+
+
+def ship_delay_by(lines: DataFrame, by: str = "ship_mode") -> DataFrame:
+    """Days from order to shipment per value of ``by``: mean, largest, and lines shipped early.
+
+    Lines missing either date are counted but have no delay; ``shipped_before_order``
+    counts lines whose ship date precedes the order date (a data error upstream).
+    """
+    days = F.datediff("ship_date", "order_date")
+    return lines.groupBy(by).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.avg(days).alias("avg_ship_days"),
+        F.max(days).alias("max_ship_days"),
+        F.count_if(days < 0).alias("shipped_before_order"),
+    ).orderBy(F.col(by).asc_nulls_first())
+
+
+# Discount bands, as (label, upper bound inclusive), in increasing order.
+DISCOUNT_BANDS = (("none", 0.0), ("up to 20%", 0.2), ("up to 50%", 0.5), ("above 50%", float("inf")))
+
+
+def discount_band(discount: str = "discount") -> F.Column:
+    expr = None
+    for label, upper in DISCOUNT_BANDS:
+        cond = F.col(discount) <= F.lit(upper) if upper != float("inf") else F.col(discount).isNotNull()
+        expr = (F.when if expr is None else expr.when)(cond, F.lit(label))
+    return expr
+
+
+def discount_profit_bands(lines: DataFrame) -> DataFrame:
+    """Sales, profit, margin and loss-making lines per discount band, to show where discounts cost money."""
+    agg = lines.groupBy(discount_band().alias("discount_band")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("sales").alias("total_sales"),
+        F.sum("profit").alias("total_profit"),
+        F.count_if(F.col("profit") < 0).alias("loss_lines"),
+    )
+    from salesframe.functions.measures import ratio_percent
+
+    order = F.when(F.col("discount_band").isNull(), F.lit(len(DISCOUNT_BANDS)))
+    for i, (label, _) in enumerate(DISCOUNT_BANDS):
+        order = order.when(F.col("discount_band") == label, F.lit(i))
+    return agg.select(
+        "discount_band", "lines", "total_sales", "total_profit",
+        ratio_percent("total_profit", "total_sales").alias("margin_pct"), "loss_lines",
+    ).orderBy(order)

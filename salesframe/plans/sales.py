@@ -71,3 +71,30 @@ SHIP_MODE_COSTS_SQL = """
 SELECT ship_mode, avg(sales) AS average_order_value, avg(sales) - avg(profit) AS average_costs_per_order,
        avg(profit) AS average_profit_per_order
 FROM order_lines GROUP BY ship_mode"""
+
+
+def ship_delay_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from order to shipment per ship mode, with lines shipped before their order."""
+    return ops.ship_delay_by(order_lines(spark, tables_dir), "ship_mode")
+
+
+def discount_profit_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales, profit, margin and loss-making lines per discount band."""
+    return ops.discount_profit_bands(order_lines(spark, tables_dir))
+
+
+SHIP_DELAY_BY_MODE_SQL = """
+SELECT ship_mode, count(*) AS lines, avg(ship_date - order_date) AS avg_ship_days,
+       max(ship_date - order_date) AS max_ship_days,
+       count(*) FILTER (WHERE ship_date < order_date) AS shipped_before_order
+FROM order_lines GROUP BY ship_mode ORDER BY ship_mode NULLS FIRST"""
+
+DISCOUNT_PROFIT_BANDS_SQL = """
+WITH b AS (
+  SELECT *, CASE WHEN discount <= 0 THEN 'none' WHEN discount <= 0.2 THEN 'up to 20%'
+                 WHEN discount <= 0.5 THEN 'up to 50%' WHEN discount IS NOT NULL THEN 'above 50%' END AS discount_band
+  FROM order_lines)
+SELECT discount_band, count(*) AS lines, sum(sales) AS total_sales, sum(profit) AS total_profit,
+       CAST(round(CAST(sum(profit) / NULLIF(sum(sales), 0) * 100 AS DECIMAL(38, 10)), 2) AS DOUBLE) AS margin_pct,
+       count(*) FILTER (WHERE profit < 0) AS loss_lines
+FROM b GROUP BY discount_band"""

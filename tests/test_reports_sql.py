@@ -15,6 +15,9 @@ CASES = [
     (sales.cost_totals, sales.COST_TOTALS_SQL, None, False),
     (sales.cost_averages, sales.COST_AVERAGES_SQL, None, False),
     (sales.ship_mode_costs, sales.SHIP_MODE_COSTS_SQL, None, False),
+    (sales.ship_delay_by_mode, sales.SHIP_DELAY_BY_MODE_SQL, None, False),
+    (sales.discount_profit_bands, sales.DISCOUNT_PROFIT_BANDS_SQL, None, False),
+    (quality.late_loads, quality.LATE_LOADS_SQL, 0, False),
     (quality.row_counts, quality.ROW_COUNTS_SQL, None, False),
     (quality.null_counts, quality.NULL_COUNTS_SQL, None, False),
     (quality.duplicate_keys, quality.DUPLICATE_KEYS_SQL, None, False),
