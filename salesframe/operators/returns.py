@@ -301,19 +301,24 @@ def order_summary(lines: DataFrame, returns: DataFrame) -> DataFrame:
 
 
 def approx_return_sales_by(lines: DataFrame, returns: DataFrame, by: str = "ship_mode",
-                           rsd: float = 0.01) -> DataFrame:
-    """``return_sales_by`` at row grain with HyperLogLog++ distinct order counts.
+                           sketch_lg_k: int = 14) -> DataFrame:
+    """``return_sales_by`` at row grain with HyperLogLog sketch distinct order counts.
 
     Sales columns stay exact. The lines are joined once to the per-order
-    return table and then aggregated with mergeable sketches, so no
-    exact-distinct shuffle on (group, order) is needed.
+    return table and then aggregated with mergeable sketches (2^k buckets;
+    k=14 gives about 0.8% standard error, and small counts are kept exactly),
+    so no exact-distinct shuffle on (group, order) is needed.
     """
+
+    def estimate(c: Column) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, sketch_lg_k))
+
     joined = lines.select(by, "order_id", "sales").join(order_return_counts(returns), "order_id", "left")
     w = F.coalesce(F.col("return_rows"), F.lit(1).cast("long"))
     t = F.coalesce(F.col("true_rows"), F.lit(0).cast("long"))
     agg = joined.groupBy(by).agg(
-        F.approx_count_distinct("order_id", rsd).alias("total_orders"),
-        F.approx_count_distinct(F.when(F.col("return_rows").isNotNull(), F.col("order_id")), rsd).alias("returned_orders"),
+        estimate(F.col("order_id")).alias("total_orders"),
+        estimate(F.when(F.col("return_rows").isNotNull(), F.col("order_id"))).alias("returned_orders"),
         F.sum(F.col("sales") * w).alias("total_sales_before_return"),
         F.coalesce(F.sum(F.when(t > 0, F.col("sales") * t)), F.when(F.bool_or(w > t), F.lit(0.0))).alias("returned_sales"),
     )

@@ -19,8 +19,8 @@ def manager_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_manager_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Manager performance with a HyperLogLog++ order count (about 1% standard error)."""
-    return ops.manager_performance(order_lines(spark, tables_dir), _people(spark, tables_dir), approx_rsd=0.01)
+    """Manager performance with a HyperLogLog sketch order count (about 0.8% standard error)."""
+    return ops.manager_performance(order_lines(spark, tables_dir), _people(spark, tables_dir), sketch_lg_k=14)
 
 
 def orphan_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,8 +100,8 @@ def orphan_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_return_rate_by_ship_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Return rates per ship mode from HyperLogLog++ order counts, exact sales."""
-    return ops.approx_return_sales_by(*_tables(spark, tables_dir), by="ship_mode", rsd=0.01)
+    """Return rates per ship mode from HyperLogLog sketch order counts, exact sales."""
+    return ops.approx_return_sales_by(*_tables(spark, tables_dir), by="ship_mode", sketch_lg_k=14)
 
 
 def _status_sql(cte: str) -> str:

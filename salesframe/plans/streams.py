@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesframe.session import fresh_dir
 from salesframe.sources.tables import ORDER_LINE_COLUMNS, table_stream
 from salesframe.streaming import jobs
+from salesframe.streaming.merge import read_or_empty
 
 
 def _run(query) -> None:
@@ -18,9 +19,9 @@ def _run(query) -> None:
 def stream_order_lines_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Stream the order lines into a current-lines table keyed by row id; returns that table."""
     target = target or fresh_dir(spark, "order_lines_stream")
-    _run(jobs.upsert_order_lines(table_stream(spark, tables_dir, "order_lines"), f"{target}/table",
-                                 f"{target}/_progress"))
-    return spark.read.parquet(f"{target}/table").select(*ORDER_LINE_COLUMNS)
+    stream = table_stream(spark, tables_dir, "order_lines")
+    _run(jobs.upsert_order_lines(stream, f"{target}/table", f"{target}/_progress"))
+    return read_or_empty(spark, f"{target}/table", stream.schema).select(*ORDER_LINE_COLUMNS)
 
 
 def stream_monthly_revenue(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -28,7 +29,9 @@ def stream_monthly_revenue(spark: SparkSession, tables_dir: str, target: str | N
     target = target or fresh_dir(spark, "monthly_revenue_stream")
     _run(jobs.keep_monthly_revenue(table_stream(spark, tables_dir, "order_lines"), f"{target}/table",
                                    f"{target}/_progress"))
-    return spark.read.parquet(f"{target}/table").select("month", "order_count", "monthly_revenue", "avg_order_value")
+    schema = "month string, order_count bigint, monthly_revenue double, avg_order_value double"
+    columns = ["month", "order_count", "monthly_revenue", "avg_order_value"]
+    return read_or_empty(spark, f"{target}/table", schema).select(*columns)
 
 
 def stream_return_flags(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -36,8 +39,10 @@ def stream_return_flags(spark: SparkSession, tables_dir: str, target: str | None
     target = target or fresh_dir(spark, "return_flags_stream")
     _run(jobs.keep_return_flags(table_stream(spark, tables_dir, "return_marks"), f"{target}/table",
                                 f"{target}/_progress"))
+    schema = ("order_id string, return_rows bigint, true_rows bigint, returned boolean, "
+              "first_logged_at timestamp, last_logged_at timestamp")
     columns = ["order_id", "return_rows", "true_rows", "returned", "first_logged_at", "last_logged_at"]
-    return spark.read.parquet(f"{target}/table").select(*columns)
+    return read_or_empty(spark, f"{target}/table", schema).select(*columns)
 
 
 def landing_folder_stream_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

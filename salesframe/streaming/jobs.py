@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from salesframe.functions.flags import flag_is_true
 from salesframe.functions.measures import year_month
 from salesframe.operators.staging import ORDER_SCHEMA, typed_scan
-from salesframe.streaming.merge import DEFAULT_BUCKETS, upsert_latest
+from salesframe.functions.valuetypes import SPARK_TYPES
+from salesframe.streaming.merge import DEFAULT_BUCKETS, read_or_empty, upsert_latest
 
 BATCH = "batch_id"
 
@@ -103,9 +104,17 @@ def load_landed_orders(stream: DataFrame, target: str, checkpoint: str, trigger:
     return _start(stream, load, checkpoint, trigger)
 
 
+LANDED_ORDER_DDL = ", ".join(
+    ["file_name string", "line_no bigint", *[f"{name} {SPARK_TYPES[kind]}" for name, kind in ORDER_SCHEMA],
+     f"{BATCH} bigint"]
+)
+
+
 def landed_orders(spark: SparkSession, target: str) -> DataFrame:
     """Rows of the landed order table, each file from the first batch that carried it."""
-    table = spark.read.parquet(f"{target}/orders")
+    from pyspark.sql.types import StructType
+
+    table = read_or_empty(spark, f"{target}/orders", StructType.fromDDL(LANDED_ORDER_DDL))
     first = table.groupBy("file_name").agg(F.min(BATCH).alias(BATCH))
     columns = ["file_name", "line_no", *[name for name, _ in ORDER_SCHEMA]]
     return table.join(first, ["file_name", BATCH], "left_semi").select(*columns)

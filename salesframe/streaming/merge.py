@@ -53,6 +53,9 @@ def upsert_latest(batch: DataFrame, target: str, key: str, version: str,
      .partitionBy(BUCKET).parquet(target))
 
 
-def read_merged(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
-    """The merged table's rows with the given columns (bucket and version helpers dropped)."""
-    return spark.read.parquet(target).select(*columns)
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Rows of a written table, or no rows (same schema) when nothing has been written yet."""
+    found = read_if_exists(spark, path)
+    if found is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

@@ -77,3 +77,21 @@ def test_preview_returns_ten_input_rows(spark):
     assert len(got) == 10
     lines = spark.read.parquet(f"{folder}/order_lines.parquet")
     assert spark.createDataFrame(got, lines.schema).exceptAll(lines).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.1"])
+def test_approximate_counts_stay_within_bounds(spark, scale):
+    folder = data_dir(scale)
+    exact = {(r.regional_manager, r.region): r for r in managers.manager_performance(spark, folder).collect()}
+    for r in managers.approx_manager_orders(spark, folder).collect():
+        e = exact[(r.regional_manager, r.region)]
+        assert abs(r.total_orders - e.total_orders) <= 0.05 * e.total_orders
+        assert (r.total_sales, r.total_profit, r.profit_margin_pct) == (e.total_sales, e.total_profit, e.profit_margin_pct)
+    exact = {r.ship_mode: r for r in returns.returns_by_ship_mode(spark, folder).collect()}
+    for r in returns.approx_return_rate_by_ship_mode(spark, folder).collect():
+        e = exact[r.ship_mode]
+        for col in ("total_orders", "returned_orders"):
+            got, want = getattr(r, col), getattr(e, col)
+            assert abs(got - want) <= (2 if want < 40 else 0.05 * want)
+        assert r.total_sales_before_return == pytest.approx(e.total_sales_before_return, rel=1e-9)
+        assert r.returned_sales == pytest.approx(e.returned_sales, rel=1e-9, abs=1e-6)
