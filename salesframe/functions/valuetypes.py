@@ -55,8 +55,12 @@ def is_date_text(v: Column) -> Column:
     return v.rlike(DATE_PATTERN) & F.try_to_date(v, "yyyy-MM-dd").isNotNull()
 
 
+TIMESTAMP_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}.*)?$"
+
+
 def is_timestamp_text(v: Column) -> Column:
-    return F.try_to_timestamp(v).isNotNull()
+    """A date or date-time text Spark can read as a timestamp (cheap pattern test first)."""
+    return v.rlike(TIMESTAMP_PREFIX) & F.try_to_timestamp(v).isNotNull()
 
 
 def flag_value(v: Column) -> Column:

@@ -245,9 +245,13 @@ def load_schema(lines: DataFrame, overrides: DataFrame) -> DataFrame:
     )
 
 
-def load_report(lines: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Per folder and table: 'loaded' with its data-line count, or 'failed' with NULL."""
-    file_ok = load_schema(lines, overrides).groupBy("file_name").agg(F.bool_and("loads").alias("_ok"))
+def load_report(lines: DataFrame, overrides: DataFrame, schema: DataFrame | None = None) -> DataFrame:
+    """Per folder and table: 'loaded' with its data-line count, or 'failed' with NULL.
+
+    ``schema`` may pass an already computed :func:`load_schema` result.
+    """
+    schema = schema if schema is not None else load_schema(lines, overrides)
+    file_ok = schema.groupBy("file_name").agg(F.bool_and("loads").alias("_ok"))
     return discover_tables(lines).join(file_ok, "file_name", "left").select(
         "folder", "table_name",
         F.when(F.coalesce(F.col("_ok"), F.lit(True)), F.lit("loaded")).otherwise(F.lit("failed")).alias("status"),

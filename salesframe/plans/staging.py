@@ -93,10 +93,14 @@ def load_staged_tables(spark: SparkSession, lines: DataFrame, overrides: DataFra
     overwrite), so a rerun replaces rather than appends and a file that fails
     leaves the folder's earlier data in place. Files are grouped by their
     column layout (names and final types); each group is one Spark write, so
-    the driver only sees the distinct layouts, never the data. Returns the
-    load report, stored at ``target/_load_report``.
+    the driver only sees the distinct layouts, never the data. The per-column
+    load schema (one row per file column) is written once to
+    ``target/_load_schema`` and reused, so the cells are typed-tested once.
+    Returns the load report, stored at ``target/_load_report``.
     """
-    schema = ops.load_schema(lines, overrides)
+    schema_path = f"{target}/_load_schema"
+    write_parquet(ops.load_schema(lines, overrides), schema_path)
+    schema = spark.read.parquet(schema_path)
     per_file = schema.groupBy("file_name", "table_name").agg(
         F.bool_and("loads").alias("ok"),
         F.sort_array(F.collect_list(F.struct("position", "column_name", "final_type"))).alias("columns"),
@@ -116,7 +120,7 @@ def load_staged_tables(spark: SparkSession, lines: DataFrame, overrides: DataFra
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(FOLDER_COLUMN).parquet(f"{target}/{layout.table_name}"))
     report_path = f"{target}/_load_report"
-    write_parquet(ops.load_report(lines, overrides), report_path)
+    write_parquet(ops.load_report(lines, overrides, schema), report_path)
     return spark.read.parquet(report_path)
 
 

@@ -12,6 +12,18 @@ from salesframe.sources.csv_io import write_csv
 from salesframe.sources.workbooks import scan_workbooks
 
 
+def stage_cells(spark: SparkSession, workbooks_dir: str, cells_path: str) -> DataFrame:
+    """Decode every workbook once and keep the cells as a parquet table.
+
+    Decoding runs Python on the executors; writing its result cuts the
+    lineage, so the later steps (header layout, one table per sheet name,
+    status report) read the cells instead of decoding the files again, and a
+    lost executor costs a re-read rather than a re-decode.
+    """
+    scan_workbooks(spark, workbooks_dir).write.mode("overwrite").parquet(cells_path)
+    return spark.read.parquet(cells_path)
+
+
 def _unique(names: list[str]) -> list[str]:
     taken: list[str] = []
     for name in names:
@@ -66,26 +78,27 @@ def export_sheets(spark: SparkSession, cells: DataFrame, csv_dir: str) -> DataFr
 def csv_folder_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
     """Lines of the exported CSV folders as staged lines: file ``csv_dir/<table>.csv``.
 
-    Each part file of a table folder carries the header; the table keeps it
-    once as line 1, and data lines get distinct numbers above 1.
+    The folders are read line by line with the splittable text source, so no
+    file is ever held whole. Each part file starts with the header: it is the
+    line with the smallest row id in the block that starts the file. The
+    table keeps that header once as line 1; data lines get distinct numbers
+    above 1.
     """
-    parts = spark.read.text(f"{csv_dir}/*/*{CSV_SUFFIX}", wholetext=True).select(
-        F.input_file_name().alias("_part"), "value"
+    raw = spark.read.text(f"{csv_dir}/*/*{CSV_SUFFIX}").select(
+        F.col("_metadata.file_path").alias("_part"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
     )
     table = F.regexp_extract("_part", r"([^/]+)/[^/]+$", 1)
-    numbered = parts.select(
-        F.concat(F.lit(csv_dir.rstrip("/") + "/"), table, F.lit(CSV_SUFFIX)).alias("file_name"),
-        F.xxhash64("_part").alias("_part_id"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("_i", "line"),
-    )
-    header = numbered.where(F.col("_i") == 0).groupBy("file_name").agg(F.min("line").alias("line")).select(
+    file_name = F.concat(F.lit(csv_dir.rstrip("/") + "/"), table, F.lit(CSV_SUFFIX)).alias("file_name")
+    first = raw.where(F.col("_start") == 0).groupBy("_part").agg(F.min("_id").alias("_first"))
+    lines = raw.join(first, "_part", "left")
+    is_header = F.coalesce(F.col("_id") == F.col("_first"), F.lit(False))
+    header = lines.where(is_header).groupBy(file_name).agg(F.min("line").alias("line")).select(
         "file_name", F.lit(1).cast("bigint").alias("line_no"), "line"
     )
-    data = numbered.where(F.col("_i") > 0).select(
-        "file_name",
-        (F.lit(2) + F.pmod(F.col("_part_id"), F.lit(1 << 30)) * F.lit(1 << 32) + F.col("_i")).cast("bigint").alias("line_no"),
-        "line",
-    )
+    data = lines.where(~is_header).select(file_name, (F.col("_id") + 2).alias("line_no"), "line")
     return header.unionByName(data)
 
 
@@ -94,12 +107,13 @@ def ingest(spark: SparkSession, workbooks_dir: str, csv_dir: str, target: str, o
 
     Columns: stage ('export' or 'load'), name (sheet or table), status, rows, error.
     """
-    exported = export_sheets(spark, scan_workbooks(spark, workbooks_dir), csv_dir).persist()
+    cells = stage_cells(spark, workbooks_dir, f"{target}/_cells")
+    exported = export_sheets(spark, cells, csv_dir)
     export_report = exported.select(
         F.lit("export").alias("stage"), F.coalesce("sheet", "workbook").alias("name"), "status",
         F.col("data_rows").alias("rows"), "error",
     )
-    if exported.where(F.col("status") == "exported").limit(1).count() == 0:
+    if not any(r.status == "exported" for r in exported.select("status").distinct().collect()):
         return export_report
     loaded = load_staged_tables(spark, csv_folder_lines(spark, csv_dir), overrides, target)
     load_report = loaded.select(
