@@ -75,8 +75,19 @@ def export_sheets(spark: SparkSession, cells: DataFrame, csv_dir: str) -> DataFr
     )
 
 
+def _matches(spark: SparkSession, pattern: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return found is not None and len(found) > 0
+
+
 def csv_folder_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """Lines of the exported CSV folders as staged lines: file ``csv_dir/<table>.csv``.
+    """Lines of a folder of CSV tables as staged lines: file ``csv_dir/<table>.csv``.
+
+    A table is either a top-level ``<table>.csv`` file (case-sensitive
+    suffix) or a folder ``<table>/`` of part files as written by
+    :func:`salesframe.sources.csv_io.write_csv`.
 
     The folders are read line by line with the splittable text source, so no
     file is ever held whole. Each part file starts with the header: it is the
@@ -84,14 +95,21 @@ def csv_folder_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
     table keeps that header once as line 1; data lines get distinct numbers
     above 1.
     """
-    raw = spark.read.text(f"{csv_dir}/*/*{CSV_SUFFIX}").select(
+    folder = csv_dir.rstrip("/")
+    patterns = [p for p in (f"{folder}/*{CSV_SUFFIX}", f"{folder}/*/*{CSV_SUFFIX}") if _matches(spark, p)]
+    if not patterns:
+        raise FileNotFoundError(f"no CSV files in {csv_dir}")
+    raw = spark.read.text(patterns).select(
         F.col("_metadata.file_path").alias("_part"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
     )
-    table = F.regexp_extract("_part", r"([^/]+)/[^/]+$", 1)
-    file_name = F.concat(F.lit(csv_dir.rstrip("/") + "/"), table, F.lit(CSV_SUFFIX)).alias("file_name")
+    # A top-level file is its own table; a part file belongs to its folder's table.
+    top_level = F.regexp_extract("_part", r"^(.*)/[^/]+$", 1).endswith(folder.split(":", 1)[-1])
+    table = F.when(top_level, F.regexp_extract("_part", r"([^/]+)\.csv$", 1)).otherwise(
+        F.regexp_extract("_part", r"([^/]+)/[^/]+$", 1))
+    file_name = F.concat(F.lit(folder + "/"), table, F.lit(CSV_SUFFIX)).alias("file_name")
     first = raw.where(F.col("_start") == 0).groupBy("_part").agg(F.min("_id").alias("_first"))
     lines = raw.join(first, "_part", "left")
     is_header = F.coalesce(F.col("_id") == F.col("_first"), F.lit(False))
@@ -102,6 +120,11 @@ def csv_folder_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
     return header.unionByName(data)
 
 
+def load_csv_folder(spark: SparkSession, csv_dir: str, target: str, overrides: DataFrame) -> DataFrame:
+    """Load every CSV table of a folder into typed tables under ``target``; returns the load report."""
+    return load_staged_tables(spark, csv_folder_lines(spark, csv_dir), overrides, target)
+
+
 def ingest(spark: SparkSession, workbooks_dir: str, csv_dir: str, target: str, overrides: DataFrame) -> DataFrame:
     """Workbooks to per-sheet CSV folders, then CSV folders to typed tables; returns both reports.
 
@@ -115,7 +138,7 @@ def ingest(spark: SparkSession, workbooks_dir: str, csv_dir: str, target: str, o
     )
     if not any(r.status == "exported" for r in exported.select("status").distinct().collect()):
         return export_report
-    loaded = load_staged_tables(spark, csv_folder_lines(spark, csv_dir), overrides, target)
+    loaded = load_csv_folder(spark, csv_dir, target, overrides)
     load_report = loaded.select(
         F.lit("load").alias("stage"), F.col("table_name").alias("name"), "status",
         F.col("rows_loaded").alias("rows"), F.lit(None).cast("string").alias("error"),

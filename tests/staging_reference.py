@@ -28,13 +28,12 @@ def split_fields(line: str) -> list[str]:
 
 
 def normalize(text: str | None) -> str:
-    if text is None or str(text).strip() == "":
+    """Runs of non-[A-Za-z0-9] become one '_'; edge '_' go; lower case; empty -> unnamed_field; digit -> n_."""
+    pieces = re.findall(r"[A-Za-z0-9]+", text or "")
+    name = "_".join(pieces).lower()
+    if not name:
         return "unnamed_field"
-    name = re.sub(r"[^a-zA-Z0-9]+", "_", str(text))
-    name = re.sub(r"_+", "_", name).strip("_").lower()
-    if name == "":
-        return "unnamed_field"
-    return f"n_{name}" if name[0].isdigit() else name
+    return "n_" + name if name[0] in "0123456789" else name
 
 
 def dedupe(names: list[str]) -> list[str]:
