@@ -156,3 +156,25 @@ def test_batch_load_reports_and_rerun_replaces(spark, odd_lines, workdir):
     assert stored.count() == 3
     assert dict(stored.dtypes)["order_date"] == "date" and dict(stored.dtypes)["postal_code"] == "string"
     assert spark.read.parquet(f"{workdir}/returns").where(F.col("returned")).count() == 1
+
+
+def test_sample_rows_infers_from_the_first_lines(spark):
+    rows = [("d/a.csv", 1, "n")] + [("d/a.csv", i, str(i)) for i in range(2, 1002)] + [("d/a.csv", 1002, "x")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    assert ops.infer_schema(lines).first().inferred_type == "STRING"
+    assert ops.infer_schema(lines, sample_rows=1000).first().inferred_type == "INTEGER"
+
+
+def test_overrides_json(spark, workdir):
+    from salesframe.sources.overrides import read_overrides_json
+
+    good = f"{workdir}/overrides.json"
+    with open(good, "w") as fh:
+        fh.write('{"orders": {"order_date": "DATE", "sales": "FLOAT64"}, "people": {}}')
+    assert sorted(map(tuple, read_overrides_json(spark, good).collect())) == [
+        ("orders", "order_date", "DATE"), ("orders", "sales", "FLOAT64")]
+    broken = f"{workdir}/broken.json"
+    with open(broken, "w") as fh:
+        fh.write("{not json")
+    assert read_overrides_json(spark, broken).count() == 0
+    assert read_overrides_json(spark, f"{workdir}/missing.json").count() == 0
