@@ -184,12 +184,12 @@ def weighted_order_groups(lines: DataFrame, returns: DataFrame, by: Sequence[str
     )
 
 
-def _total(x: str) -> Column:
+def weighted_total(x: str) -> Column:
     """Sum of x over all joined rows."""
     return F.sum(F.col(x) * F.col("_w"))
 
 
-def _returned_total(x: str) -> Column:
+def returned_total(x: str) -> Column:
     """Sum of x over joined rows with a true flag; 0 when the group also has other rows.
 
     Mirrors SUM(CASE WHEN flag THEN x ELSE 0 END).
@@ -200,25 +200,27 @@ def _returned_total(x: str) -> Column:
     )
 
 
-def _rate_columns() -> list[Column]:
+def rate_columns() -> list[Column]:
+    """Distinct orders and matched orders of a group of :func:`weighted_order_groups` rows."""
     return [
         F.count("order_id").alias("total_orders"),
         F.count(F.when(F.col("_matched"), F.col("order_id"))).alias("returned_orders"),
     ]
 
 
-def _with_rate(df: DataFrame) -> DataFrame:
+def with_return_rate(df: DataFrame) -> DataFrame:
+    """Add return_rate_pct = round(returned_orders x 100 / total_orders, 2)."""
     return df.withColumn("return_rate_pct", percent_of("returned_orders", "total_orders"))
 
 
 def return_sales_by(lines: DataFrame, returns: DataFrame, by: str = "ship_mode", grain: str = ROW) -> DataFrame:
     """Return rate and sales before and after returns per ``by``, highest rate first."""
     agg = weighted_order_groups(lines, returns, [by], grain).groupBy(by).agg(
-        *_rate_columns(),
-        _total("_sales").alias("total_sales_before_return"),
-        _returned_total("_sales").alias("returned_sales"),
+        *rate_columns(),
+        weighted_total("_sales").alias("total_sales_before_return"),
+        returned_total("_sales").alias("returned_sales"),
     )
-    return _with_rate(agg).select(
+    return with_return_rate(agg).select(
         by, "total_orders", "returned_orders", "return_rate_pct", "total_sales_before_return", "returned_sales",
         (F.col("total_sales_before_return") - F.col("returned_sales")).alias("total_sales_after_return"),
     ).orderBy(F.col("return_rate_pct").desc_nulls_last())
@@ -227,14 +229,14 @@ def return_sales_by(lines: DataFrame, returns: DataFrame, by: str = "ship_mode",
 def return_values_by(lines: DataFrame, returns: DataFrame, by: str = "segment", grain: str = ROW) -> DataFrame:
     """Return rate, mean line value and mean returned line value per ``by``, highest rate first."""
     agg = weighted_order_groups(lines, returns, [by], grain).groupBy(by).agg(
-        *_rate_columns(),
-        F.try_divide(_total("_sales"), F.sum(F.col("_n_sales") * F.col("_w"))).alias("avg_order_value"),
+        *rate_columns(),
+        F.try_divide(weighted_total("_sales"), F.sum(F.col("_n_sales") * F.col("_w"))).alias("avg_order_value"),
         F.try_divide(
             F.sum(F.when(F.col("_t") > 0, F.col("_sales") * F.col("_t"))),
             F.sum(F.col("_n_sales") * F.col("_t")),
         ).alias("avg_returned_order_value"),
     )
-    return _with_rate(agg).select(
+    return with_return_rate(agg).select(
         by, "total_orders", "returned_orders", "return_rate_pct", "avg_order_value", "avg_returned_order_value",
     ).orderBy(F.col("return_rate_pct").desc_nulls_last())
 
@@ -242,12 +244,12 @@ def return_values_by(lines: DataFrame, returns: DataFrame, by: str = "segment",
 def return_profit_by(lines: DataFrame, returns: DataFrame, by: str = "category", grain: str = ROW) -> DataFrame:
     """Return rate, sales, profit and (signed) profit on returned lines per ``by``, highest rate first."""
     agg = weighted_order_groups(lines, returns, [by], grain).groupBy(by).agg(
-        *_rate_columns(),
-        _total("_sales").alias("total_sales"),
-        _total("_profit").alias("total_profit"),
-        _returned_total("_profit").alias("lost_profit_from_returns"),
+        *rate_columns(),
+        weighted_total("_sales").alias("total_sales"),
+        weighted_total("_profit").alias("total_profit"),
+        returned_total("_profit").alias("lost_profit_from_returns"),
     )
-    return _with_rate(agg).select(
+    return with_return_rate(agg).select(
         by, "total_orders", "returned_orders", "return_rate_pct", "total_sales", "total_profit",
         "lost_profit_from_returns",
     ).orderBy(F.col("return_rate_pct").desc_nulls_last())
@@ -256,10 +258,10 @@ def return_profit_by(lines: DataFrame, returns: DataFrame, by: str = "category",
 def return_impact_by(lines: DataFrame, returns: DataFrame, by: str = "category", grain: str = ROW) -> DataFrame:
     """Returned sales, lost profit and its share of total profit per ``by``, largest loss first."""
     agg = weighted_order_groups(lines, returns, [by], grain).groupBy(by).agg(
-        _total("_sales").alias("total_sales"),
-        _total("_profit").alias("total_profit"),
-        _returned_total("_sales").alias("returned_sales"),
-        _returned_total("_profit").alias("lost_profit_due_to_return"),
+        weighted_total("_sales").alias("total_sales"),
+        weighted_total("_profit").alias("total_profit"),
+        returned_total("_sales").alias("returned_sales"),
+        returned_total("_profit").alias("lost_profit_due_to_return"),
     )
     return agg.select(
         by, "total_sales", "total_profit", "returned_sales", "lost_profit_due_to_return",
@@ -271,9 +273,9 @@ def monthly_return_rate(lines: DataFrame, returns: DataFrame) -> DataFrame:
     """Per order month: orders, returned orders, return rate and returned sales (each line once)."""
     dated = lines.select(year_month("order_date").alias("month"), "order_id", "sales", "profit")
     agg = weighted_order_groups(dated, returns, ["month"], ORDER).groupBy("month").agg(
-        *_rate_columns(), _returned_total("_sales").alias("returned_sales"),
+        *rate_columns(), returned_total("_sales").alias("returned_sales"),
     )
-    return _with_rate(agg).select(
+    return with_return_rate(agg).select(
         "month", "total_orders", "returned_orders", "return_rate_pct", "returned_sales"
     ).orderBy(F.col("month").asc_nulls_first())
 
@@ -322,7 +324,7 @@ def approx_return_sales_by(lines: DataFrame, returns: DataFrame, by: str = "ship
         F.sum(F.col("sales") * w).alias("total_sales_before_return"),
         F.coalesce(F.sum(F.when(t > 0, F.col("sales") * t)), F.when(F.bool_or(w > t), F.lit(0.0))).alias("returned_sales"),
     )
-    return _with_rate(agg).select(
+    return with_return_rate(agg).select(
         by, "total_orders", "returned_orders", "return_rate_pct", "total_sales_before_return", "returned_sales",
         (F.col("total_sales_before_return") - F.col("returned_sales")).alias("total_sales_after_return"),
     ).orderBy(F.col("return_rate_pct").desc_nulls_last())
