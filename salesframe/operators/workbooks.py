@@ -76,11 +76,15 @@ def sheet_cells(cells: DataFrame) -> DataFrame:
 
 
 def sheet_table(named_cells: DataFrame, sheet: str, columns: list[str]) -> DataFrame:
-    """The table of one sheet name: one row per (workbook, data row), ``columns`` as text."""
-    return (
+    """The table of one sheet name: one row per (workbook, data row), ``columns`` as text.
+
+    Each row's cells are gathered into one map (at most one entry per
+    column, so a row's group is small whatever the sheet size) by a single
+    hash aggregation, then read out column by column.
+    """
+    rows = (
         named_cells.where(F.col("sheet") == F.lit(sheet))
         .groupBy("workbook", "row")
-        .pivot("column_name", columns)
-        .agg(F.first("value"))
-        .select(*[F.col(c) for c in columns])
+        .agg(F.map_from_entries(F.collect_list(F.struct("column_name", "value"))).alias("_cells"))
     )
+    return rows.select(*[F.col("_cells").getItem(c).alias(c) for c in columns])

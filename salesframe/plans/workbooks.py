@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,14 +36,15 @@ def _unique(names: list[str]) -> list[str]:
     return taken
 
 
-def sheet_tables(cells: DataFrame) -> dict[str, DataFrame]:
+def sheet_tables(cells: DataFrame, named: DataFrame | None = None) -> dict[str, DataFrame]:
     """One text table per sheet name that has data rows, keyed by the sheet name.
 
-    Only the sheet names and their column names reach the driver.
+    Only the sheet names and their column names reach the driver. ``named``
+    may pass precomputed :func:`salesframe.operators.workbooks.sheet_cells`.
     """
-    named = ops.sheet_cells(cells)
+    named = named if named is not None else ops.sheet_cells(cells)
     columns = (
-        ops.sheet_columns(cells).groupBy("sheet", "column_name").agg(F.min("col").alias("_first"))
+        named.groupBy("sheet", "column_name").agg(F.min("col").alias("_first"))
         .orderBy("sheet", "_first", "column_name").collect()
     )
     by_sheet: dict[str, list[str]] = {}
@@ -58,7 +60,8 @@ def export_sheets(spark: SparkSession, cells: DataFrame, csv_dir: str) -> DataFr
     Returns one row per sheet: workbook, sheet, csv_table (NULL when not
     exported), status ('exported', 'empty' or 'error'), data_rows, error.
     """
-    tables = sheet_tables(cells)
+    named = ops.sheet_cells(cells).persist(StorageLevel.MEMORY_AND_DISK)
+    tables = sheet_tables(cells, named)
     sheet_names = sorted(tables)
     normalised = spark.createDataFrame([(s,) for s in sheet_names], "sheet string").select(
         "sheet", ops.normalize_name("sheet").alias("n")
@@ -66,6 +69,7 @@ def export_sheets(spark: SparkSession, cells: DataFrame, csv_dir: str) -> DataFr
     csv_names = dict(zip([r.sheet for r in normalised], _unique([r.n for r in normalised])))
     for sheet, table in tables.items():
         write_csv(table, csv_dir, csv_names[sheet])
+    named.unpersist()
     mapping = spark.createDataFrame(list(csv_names.items()) or [], "sheet string, csv_table string")
     status = ops.sheet_status(cells)
     return status.join(mapping, "sheet", "left").select(
