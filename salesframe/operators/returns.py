@@ -8,7 +8,7 @@ Two grains are offered:
 
 * ``grain="row"`` pairs each line with every return record of its order,
   so a line whose order has k records counts k times in sums and means
-  (the way the original warehouse statements behave).
+  (what a plain SQL left join of lines to return records computes).
 * ``grain="order"`` counts each line once: it is *matched* when its order
   has any record and *returned* when any record's flag is true.
 

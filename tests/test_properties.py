@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from salesframe.functions.csvtext import dedupe_names, normalize_name
 from salesframe.operators import returns
-from tests import staging_reference as ref
+from tests import staging_rules as ref
 from tests.helpers import assert_same_rows
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))

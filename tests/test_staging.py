@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesframe.operators import staging as ops
 from salesframe.plans import staging as plans
-from tests import staging_reference as ref
+from tests import staging_rules as ref
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows
 
