@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 from salesframe.llm.common import slices_of, stored
 from salesframe.llm.components import connected_components
 
-#: Characters in a shingle; a shorter line is one shingle.
-SHINGLE = 8
+#: Characters in a shingle; a shorter line is one shingle. Shorter shingles than this recur in unrelated long lines.
+SHINGLE = 12
 #: Two lines at this Jaccard similarity of their shingle sets are the same line.
 ALIKE = 0.8
 #: 12 bands of 4 minima: lines at 0.8 share a band with a chance of 99.8 %.
 BANDS, ROWS = 12, 4
+#: Further lines of a band that its unmatched lines are compared with.
+HEADS = 4
 BLANKS = " \t\n\v\f\r"
 _M = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.random.default_rng(3).integers(1, 2**63, ROWS, dtype=np.uint64) | np.uint64(1)
@@ -39,10 +42,12 @@ def signatures(lines: list[str]) -> np.ndarray:
     padded = [x if len(x) >= SHINGLE else x.ljust(SHINGLE, "\0") for x in lines]
     codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.uint64)
     sizes = np.array([len(x) for x in padded])
-    hashes, width, power = codes, 1, _M
-    while width < SHINGLE:  # hashes of 1, 2, 4 and 8 characters
-        hashes = hashes[:-width] * power + hashes[width:]
-        width, power = 2 * width, power * power
+    hashes, width, part, size, power = None, 0, codes, 1, _M
+    while size <= SHINGLE:  # hashes of 1, 2, 4 and 8 characters, joined to the shingle's length
+        if SHINGLE & size:
+            hashes = part if hashes is None else part[:len(part) - width] * _M**np.uint64(width) + hashes[size:]
+            width += size
+        part, size, power = part[:-size] * power + part[size:], 2 * size, np.uint64(int(power) ** 2 % 2**64)
     ends = np.cumsum(sizes)
     valid = np.ones(len(codes), bool)
     for back in range(1, SHINGLE):
@@ -72,23 +77,32 @@ def signatures(lines: list[str]) -> np.ndarray:
 
 
 def signed_lines(docs: DataFrame) -> DataFrame:
-    """One row for every line with a character other than white space: its place, key and band keys."""
+    """One row for every line with a character other than white space: its place, key and band keys.
+
+    Only the first of equal lines in a partition has band keys.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        signed: set[int] = set()  # a line repeated in this partition needs no second signature
         for batch in batches:
             ids, texts = batch["doc_id"].to_numpy(), [t or "" for t in batch["text"]]
-            for a, b in slices_of(texts):
+            for a, b in slices_of(texts, 200_000):  # the arrays of a slice fit the processor's cache
                 rows = [(i, line_key(t), n, x) for i, t in zip(range(a, b), texts[a:b])
                         for n, x in enumerate(t.split("\n")) if x.strip(BLANKS)]
                 if rows:
                     owners, keys, numbers, lines = zip(*rows)
+                    names = [line_key(x) for x in lines]
+                    new = {n: x for n, x in zip(names, lines) if n not in signed}
+                    signed |= new.keys()
+                    bands = dict(zip(new, signatures(list(new.values())))) if new else {}
                     yield pd.DataFrame({"doc_id": ids[list(owners)], "text_key": keys, "line_no": numbers,
-                                        "line": [line_key(x) for x in lines], "bands": list(signatures(list(lines)))})
+                                        "line": names, "bands": [bands.pop(n, ()) for n in names]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(
         run, f"doc_id {kind}, text_key long, line_no int, line long, bands array<long>")
 
 
+@lru_cache(64)
 def shingles(line: str) -> set[str]:
     return {line[i:i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
 
@@ -120,28 +134,35 @@ def checked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 def same_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """(node, root) for lines that others resemble; lines are the same if their roots are equal.
 
-    Each band first compares its lines with one of them, another one in every band, which
-    joins large groups of variants in a few comparisons a line. Only where a band still
-    holds lines of different components are these compared with each other.
+    Each band compares its lines with one of them, another one in every band, which joins
+    large groups of variants in a few comparisons a line. Bands that still hold lines of
+    different components then compare these with ``HEADS`` more of their lines. Groups of up
+    to ``HEADS`` + 1 lines have then been compared in full. In a larger group a line is found
+    unless it differs from all the lines drawn in each of the bands that it shares.
     """
     banded = lines.select("line", F.explode("bands").alias("band"))
     heads = stored(banded.groupBy("band").agg(
         F.min(F.col("line").bitwiseXOR(F.col("band"))).alias("low"), F.max(F.col("line").bitwiseXOR(F.col("band"))).alias("high"))
         .where("low < high").select("band", F.col("low").bitwiseXOR(F.col("band")).alias("head")), "heads")
     members = stored(banded.join(heads, "band").distinct(), "members")
-    tried = members.where("line <> head").select(F.least("line", "head").alias("a"), F.greatest("line", "head").alias("b")).distinct()
-    links = checked(tried, docs)
+    links = checked(_pairs(members.where("line <> head").select("line", "head")), docs)
     roots = connected_components(links)
-    placed = members.where("line <> head").join(roots.withColumnRenamed("node", "line"), "line", "left") \
-        .withColumn("root", F.coalesce("root", "line"))
-    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    open_rows = stored(placed.join(mixed, "band", "left_semi").select("band", "line", "root"), "open")
-    other = open_rows.select("band", F.col("line").alias("b"), F.col("root").alias("root_b"))
-    rest = open_rows.join(other, "band").where("root < root_b").select(F.least("line", "b").alias("a"), F.greatest("line", "b").alias("b")).distinct()
-    more = checked(stored(rest, "pairs"), docs)
+    placed = stored(members.join(roots.withColumnRenamed("node", "line"), "line", "left")
+                    .select("band", "line", "head", F.coalesce("root", "line").alias("root")), "placed")
+    drawn = [F.min(F.struct(F.xxhash64("line", F.lit(k)).alias("rank"), "line", "root")) for k in range(HEADS)]
+    mixed = placed.where("line <> head").groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.array(
+        *drawn).alias("drawn")).where("low < high").select("band", F.explode(F.array_distinct(F.transform(
+            "drawn", lambda d: F.struct(d["line"].alias("line"), d["root"].alias("root"))))).alias("other"))
+    rest = placed.where("line <> head").join(stored(mixed, "drawn"), "band").where("root <> other.root")
+    more = checked(_pairs(rest.select("line", F.col("other.line").alias("head"))), docs)
     return roots if more.isEmpty() else connected_components(links.unionAll(more))
 
 
+def _pairs(compared: DataFrame) -> DataFrame:
+    """Each pair of lines to be compared once, as (a, b)."""
+    return stored(compared.select(F.least("line", "head").alias("a"), F.greatest("line", "head").alias("b")).distinct(), "pairs")
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, repeats) of the documents that hold repeats of other lines.
 
@@ -167,7 +188,7 @@ def keep_lines(text: str, dropped: set[int]) -> str:
 def deduplicated(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) with every line kept once in the whole corpus, and its ``repeats``.
 
-    Lines are the same if 0.8 of their 8-character shingles are shared, directly or through a
+    Lines are the same if 0.8 of their 12-character shingles are shared, directly or through a
     chain of such lines; one stays, and the rest go from their texts. Lines of white space
     only stay. Rows of equal id and text count as one document and stay alike. Null texts stay
     null, and a text all of whose lines are repeats becomes empty. A column named ``repeats``
