@@ -176,14 +176,15 @@ def masked(text: str, spans: list[dict]) -> str:
 
 def sanitised(docs: DataFrame) -> DataFrame:
     """``docs`` with the same rows and columns, personal data and telling terms masked in ``text``."""
-    spans = find(docs).where("size(spans) > 0").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "spans").dropDuplicates(["_id", "_key"])
+    spans = find(docs).where("size(spans) > 0").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans")) \
+        .dropDuplicates(["_id", "_key"])
     joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
 
     @F.pandas_udf("string")
     def mask(texts: pd.Series, found: pd.Series) -> pd.Series:
         return pd.Series([t if s is None else masked(t, s) for t, s in zip(texts, found)], dtype=object)
 
-    return joined.withColumn("text", mask("text", "spans")).select(*docs.columns)
+    return joined.withColumn("text", mask("text", "_spans")).select(*docs.columns)
 
 
 def digest(spans: str = "base"):

@@ -141,6 +141,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFra
 
 
 def first_of_each(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFrame:
-    """``docs`` without near duplicates: of each component the document with the smallest id stays."""
-    keep = near_duplicates(docs, shingle, bits).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(keep, "doc_id", "left_semi")
+    """``docs`` without near duplicates: of each component the document with the smallest id stays.
+
+    Rows that repeat that id stay too, and so do rows without an id if no row of theirs has one.
+    """
+    keep = near_duplicates(docs, shingle, bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return docs.join(keep.select(F.col("doc_id").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")

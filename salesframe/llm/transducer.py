@@ -109,7 +109,7 @@ class Transducer:
                         costs[end + 1], starts[end + 1], lasts[end + 1] = 0.0, start, piece
                 elif cost - scores[piece] < costs[end + 1]:
                     costs[end + 1], starts[end + 1], lasts[end + 1] = cost - scores[piece], start, piece
-            if costs[start + 1] == inf and "" not in self.arcs.get(chunk[start], ""):  # no piece holds this character
+            if costs[start + 1] == inf and "" not in self.arcs.get(chunk[start], ()):  # no piece holds this character
                 costs[start + 1], starts[start + 1] = cost + 100.0 * (not merges), start
         out: list[int] = []
         while n:
@@ -143,18 +143,28 @@ def encoded(docs: DataFrame, model: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def make() -> WordPieces:
             machine = Transducer(data)
-            table = WordPieces(lambda chunks: [machine.path(c) for c in chunks])
-            table.machine = machine
+            table = WordPieces(lambda chunks: learned(table, chunks))
+            table.machine, table.exact = machine, []
             return table
 
+        def learned(table: WordPieces, chunks: list[str]) -> list[list[int]]:
+            """Paths of new chunks; whether each decodes to itself is noted, so texts needn't be decoded."""
+            if not table.known:
+                table.exact = []
+            paths = [table.machine.path(c) for c in chunks]
+            output = table.machine.output
+            table.exact += [b"".join([output[i] for i in p]) == c.replace(SPACE, " ").encode() for p, c in zip(paths, chunks)]
+            return paths
+
         table = kept("paths", data, make)
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for a, b in slices_of(texts):
                 chunks = [table.machine.chunks(t) for t in texts[a:b]]
                 table.learn([c for x in chunks for c in x])
-                found = [table.ids(table.numbers(x)) for x in chunks]
-                exact = [table.machine.decode(i.tolist()) == t for i, t in zip(found, texts[a:b])]
+                numbers, whole = [table.numbers(x) for x in chunks], np.array(table.exact, bool)
+                found = [table.ids(n) for n in numbers]
+                exact = [bool(whole[n].all()) and SPACE not in t for n, t in zip(numbers, texts[a:b])]
                 sizes = np.array([len(i) for i in found], np.int64)
                 ids = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()),
                                                pa.array(np.concatenate(found).astype(np.int32)))
