@@ -88,8 +88,8 @@ def typed_returns(returns: DataFrame) -> DataFrame:
 
 
 def unrecognised_flags(returns: DataFrame) -> DataFrame:
-    """Return records whose flag text is neither yes nor no (NULL and empty included)."""
-    return typed_returns(returns).where(F.col("returned").isNull())
+    """Return records whose flag is neither yes nor no (NULL and empty included), with the text as delivered."""
+    return returns.where(parse_flag("returned").isNull()).select("order_id", "returned", "logged_at")
 
 
 def orphan_returns(returns: DataFrame, lines: DataFrame) -> DataFrame:
@@ -108,18 +108,30 @@ def orphan_returns(returns: DataFrame, lines: DataFrame) -> DataFrame:
 LINE_STATUS_COLUMNS = ("order_id", "order_date", "ship_mode", "sales", "profit", "category")
 
 
-def return_status(lines: DataFrame, returns: DataFrame, grain: str = ROW,
-                  limit: int | None = None) -> DataFrame:
+# Tasks that share one order's lines in a join with the per-order counts.
+SALTS = 16
+
+
+def _with_counts(lines: DataFrame, counts: DataFrame, how: str) -> DataFrame:
+    """Lines joined to their order's return counts, the lines of a hot order (or of none) dealt to ``SALTS`` tasks.
+
+    The counts have one row per order and are repeated once per salt.
+    """
+    salted = lines.withColumn("_salt", F.pmod(F.xxhash64(*lines.columns), F.lit(SALTS)).cast("int"))
+    repeated = counts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(repeated, ["order_id", "_salt"], how).drop("_salt")
+
+
+def return_status(lines: DataFrame, returns: DataFrame, grain: str = ROW) -> DataFrame:
     """Every line labelled ``Returned`` or ``Not Returned``.
 
     At row grain a line whose order has k return records yields k rows, one
     per record (``Returned`` for true flags); a line without records yields
     one ``Not Returned`` row. At order grain each line yields one row.
-    ``limit`` optionally keeps any ``limit`` rows, as a quick preview.
     """
     _check_grain(grain)
     counts = order_return_counts(returns)
-    joined = lines.select(*LINE_STATUS_COLUMNS).join(counts, "order_id", "left")
+    joined = _with_counts(lines.select(*LINE_STATUS_COLUMNS), counts, "left")
     true_rows = F.coalesce(F.col("true_rows"), F.lit(0))
     if grain == ROW:
         joined = joined.withColumn(
@@ -128,11 +140,10 @@ def return_status(lines: DataFrame, returns: DataFrame, grain: str = ROW,
         returned = F.col("_record") <= true_rows
     else:
         returned = true_rows > 0
-    out = joined.select(
+    return joined.select(
         *LINE_STATUS_COLUMNS,
         F.when(returned, F.lit("Returned")).otherwise(F.lit("Not Returned")).alias("return_status"),
     )
-    return out.limit(limit) if limit is not None else out
 
 
 def high_value_returns(lines: DataFrame, returns: DataFrame, threshold: float = 1000.0,
@@ -144,9 +155,9 @@ def high_value_returns(lines: DataFrame, returns: DataFrame, threshold: float =
     """
     _check_grain(grain)
     counts = order_return_counts(returns).where(F.col("true_rows") > 0)
-    joined = lines.where(F.col("sales") > F.lit(threshold)).select(
+    joined = _with_counts(lines.where(F.col("sales") > F.lit(threshold)).select(
         "order_id", "sales", "profit", "order_date", "ship_mode"
-    ).join(counts, "order_id", "inner")
+    ), counts, "inner")
     if grain == ROW:
         joined = joined.withColumn("_record", F.explode(F.sequence(F.lit(1).cast("long"), F.col("true_rows"))))
     return joined.select(

@@ -136,15 +136,12 @@ def data_fields(lines: DataFrame, csv_only: bool = True) -> DataFrame:
     return data.select("file_name", "line_no", null_if_empty(split_csv_fields("line")).alias("fields"))
 
 
-def column_stats(lines: DataFrame, sample_rows: int | None = None) -> DataFrame:
+def column_stats(lines: DataFrame) -> DataFrame:
     """Per CSV file and field position: how many values, and whether all pass each type test.
 
     One partial + final aggregation over the exploded cells; NULL fields
     are skipped, so an all-NULL column has ``values = 0`` and NULL tests.
-    ``sample_rows`` limits the test to each file's first data lines.
     """
-    if sample_rows is not None:
-        lines = lines.where(F.col("line_no") <= sample_rows + 1)
     cells = data_fields(lines).select("file_name", F.posexplode("fields").alias("_pos", "v")).where(
         F.col("v").isNotNull()
     )
@@ -173,21 +170,19 @@ def _inferred(stats_prefix: str = "") -> Column:
     )
 
 
-def _column_facts(lines: DataFrame, sample_rows: int | None = None) -> DataFrame:
-    return file_columns(lines).join(column_stats(lines, sample_rows), ["file_name", "position"], "left")
+def _column_facts(lines: DataFrame) -> DataFrame:
+    return file_columns(lines).join(column_stats(lines), ["file_name", "position"], "left")
 
 
-def infer_schema(lines: DataFrame, sample_rows: int | None = None) -> DataFrame:
+def infer_schema(lines: DataFrame) -> DataFrame:
     """Inferred type of every column of every CSV file, from all its data lines.
 
     INTEGER when every value is a sign and digits in 64-bit range, else
     FLOAT64 when every value is a decimal number, else BOOLEAN when every
     value is true or false in any case, else STRING. Dates are never
-    inferred, and a column without values is STRING. By default every data
-    line counts; ``sample_rows`` looks only at each file's first lines (a
-    later wider value can then fail the load).
+    inferred, and a column without values is STRING.
     """
-    return _column_facts(lines, sample_rows).select(
+    return _column_facts(lines).select(
         "file_name", "position", "column_name", _inferred().alias("inferred_type")
     )
 

@@ -1,90 +1,73 @@
-"""Workbook cells to tables: one table per sheet name, first row as header.
-
-Input is the cell table of :func:`salesframe.sources.workbooks.scan_workbooks`
-(workbook, sheet, sheet_index, row, col, value, error). A sheet's header is
-its first row with cells; later rows are data. Sheets with the same name in
-different workbooks form one table; a sheet without data rows is skipped
-and listed. Header texts become safe column names (normalised, then made
-unique left to right), and a column without header text is
-``unnamed_field``.
+"""Sheet rows to tables: the first row names the columns, later rows are data.
+
+Input is the table of :func:`salesframe.sources.workbooks.sheet_rows`. Rows stay whole, so
+naming their cells takes one join with the small table of headers and no regrouping.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesframe.functions.csvtext import dedupe_names, normalize_name
-
-
-def _good(cells: DataFrame) -> DataFrame:
-    return cells.where(F.col("error").isNull() & F.col("sheet").isNotNull() & F.col("row").isNotNull())
-
-
-def sheet_layout(cells: DataFrame) -> DataFrame:
-    """Per (workbook, sheet): header row, widest column and number of data rows."""
-    per_row = _good(cells).groupBy("workbook", "sheet", "sheet_index", "row").agg(F.max("col").alias("_width"))
-    return per_row.groupBy("workbook", "sheet", "sheet_index").agg(
-        F.min("row").alias("header_row"),
-        F.max("_width").alias("width"),
-        (F.count(F.lit(1)) - 1).alias("data_rows"),
-    )
-
-
-def sheet_status(cells: DataFrame) -> DataFrame:
-    """One row per sheet (and per unreadable workbook): status 'table', 'empty' or 'error'."""
-    layout = sheet_layout(cells).select(
-        "workbook", "sheet", "sheet_index", "data_rows",
-        F.when(F.col("data_rows") > 0, F.lit("table")).otherwise(F.lit("empty")).alias("status"),
-        F.lit(None).cast("string").alias("error"),
-    )
-    failed = cells.where(F.col("error").isNotNull()).select(
-        "workbook", "sheet", "sheet_index", F.lit(None).cast("bigint").alias("data_rows"),
-        F.lit("error").alias("status"), "error",
-    )
-    return layout.unionByName(failed)
-
-
-def sheet_columns(cells: DataFrame) -> DataFrame:
-    """Per (workbook, sheet, col): the raw header text and its unique normalised column name."""
-    layout = sheet_layout(cells).where(F.col("data_rows") > 0)
-    headers = _good(cells).join(layout, ["workbook", "sheet", "sheet_index"]).where(
-        F.col("row") == F.col("header_row")
-    )
-    per_sheet = headers.groupBy("workbook", "sheet", "sheet_index", "width").agg(
-        F.map_from_entries(F.collect_list(F.struct("col", "value"))).alias("_by_col")
-    )
-    raw = F.transform(F.sequence(F.lit(1), F.col("width")), lambda i: F.coalesce(F.element_at("_by_col", i), F.lit("")))
-    named = per_sheet.select("workbook", "sheet", "sheet_index", raw.alias("raw_names")).withColumn(
-        "column_names", dedupe_names(F.transform("raw_names", normalize_name))
-    )
-    return named.select(
-        "workbook", "sheet", "sheet_index", F.posexplode(F.arrays_zip("raw_names", "column_names")).alias("_p", "_c")
-    ).select(
-        "workbook", "sheet", "sheet_index", (F.col("_p") + 1).cast("int").alias("col"),
-        F.col("_c.raw_names").alias("raw_name"), F.col("_c.column_names").alias("column_name"),
-    )
-
-
-def sheet_cells(cells: DataFrame) -> DataFrame:
-    """Data cells with their column names: sheet, workbook, row, col, column_name, value."""
-    layout = sheet_layout(cells).where(F.col("data_rows") > 0).select("workbook", "sheet", "sheet_index", "header_row")
-    data = _good(cells).join(layout, ["workbook", "sheet", "sheet_index"]).where(F.col("row") > F.col("header_row"))
-    return data.join(sheet_columns(cells), ["workbook", "sheet", "sheet_index", "col"]).select(
-        "sheet", "workbook", "row", "col", "column_name", "value"
-    )
-
-
-def sheet_table(named_cells: DataFrame, sheet: str, columns: list[str]) -> DataFrame:
-    """The table of one sheet name: one row per (workbook, data row), ``columns`` as text.
-
-    Each row's cells are gathered into one map (at most one entry per
-    column, so a row's group is small whatever the sheet size) by a single
-    hash aggregation, then read out column by column.
-    """
-    rows = (
-        named_cells.where(F.col("sheet") == F.lit(sheet))
-        .groupBy("workbook", "row")
-        .agg(F.map_from_entries(F.collect_list(F.struct("column_name", "value"))).alias("_cells"))
-    )
-    return rows.select(*[F.col("_cells").getItem(c).alias(c) for c in columns])
+from salesframe.functions.valuetypes import BOOLEAN, DATE, FLOAT64, INTEGER, STRING, cast_text, parses_as
+
+SHEET = ["file_name", "sheet_index"]
+ORDER_TYPES = {
+    "row_id": INTEGER, "order_id": STRING, "order_date": DATE, "ship_date": DATE, "ship_mode": STRING,
+    "customer_id": STRING, "segment": STRING, "country_region": STRING, "city": STRING, "state": STRING,
+    "postal_code": STRING, "region": STRING, "product_id": STRING, "category": STRING, "sub_category": STRING,
+    "product_name": STRING, "sales": FLOAT64, "quantity": INTEGER, "discount": FLOAT64, "profit": FLOAT64,
+}
+#: Column types of the sheets that have fixed ones, by normalised sheet name.
+SHEET_TYPES = {"orders": ORDER_TYPES, "returns": {"returned": BOOLEAN}}
+
+
+def named_rows(rows: DataFrame) -> DataFrame:
+    """Data rows with their sheet's normalised name (``table_name``) and column names (``names``)."""
+    headers = rows.where("sheet_row = 1").select(*SHEET, dedupe_names(F.transform(
+        "cells", lambda c: normalize_name(F.coalesce(c, F.lit(""))))).alias("names"))
+    return rows.where("sheet_row > 1").join(headers, SHEET).withColumn("table_name", normalize_name(F.col("sheet_name")))
+
+
+def cell(name: str) -> Column:
+    """The row's cell in the column ``name``; NULL if the sheet has no such column."""
+    at = F.array_position("names", F.lit(name)).cast("int")
+    return F.when(at > 0, F.try_element_at("cells", F.when(at > 0, at).otherwise(1)))
+
+
+def _number(v: Column, type_name: str) -> Column:
+    """Whole numbers as workbooks may store them (12.0, 1.2E1) in the form that loads as INTEGER."""
+    if type_name != INTEGER:
+        return v
+    value = F.when(parses_as(v, FLOAT64), v.try_cast("decimal(38,9)"))
+    return F.when(value == F.floor(value), value.cast("decimal(38,0)").cast("string")).otherwise(v)
+
+
+def bad_cells(named: DataFrame) -> DataFrame:
+    """(file_name, sheet_index, column_name, bad_values) of sheets with values that don't fit: their number, and the first such column."""
+    checks = [
+        F.when((F.col("table_name") == table) & cell(name).isNotNull() & ~F.coalesce(parses_as(_number(cell(name), kind), kind), F.lit(False)),
+               F.struct(F.array_position("names", F.lit(name)).alias("at"), F.lit(name).alias("name")))
+        for table, types in SHEET_TYPES.items() for name, kind in types.items() if kind != STRING
+    ]
+    return named.select(*SHEET, F.explode(F.array_compact(F.array(*checks))).alias("bad")).groupBy(*SHEET).agg(
+        F.min("bad")["name"].alias("column_name"), F.count("*").alias("bad_values"))
+
+
+def typed_orders(named: DataFrame, bad: DataFrame) -> DataFrame:
+    """The typed rows of all orders sheets without a bad value."""
+    return named.where("table_name = 'orders'").join(bad, SHEET, "left_anti").select(
+        "file_name", "sheet_row", *[cast_text(_number(cell(n), t), t).alias(n) for n, t in ORDER_TYPES.items()])
+
+
+def failures(rows: DataFrame, bad: DataFrame) -> DataFrame:
+    """One row for every workbook and sheet that can't be loaded, with the reason."""
+    none = F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("bigint").alias("bad_values")
+    unreadable = rows.where("error IS NOT NULL").select("file_name", "sheet_name", F.lit("unreadable").alias("reason"), *none)
+    sheets = rows.where("sheet_index IS NOT NULL").groupBy(*SHEET, "sheet_name").agg(
+        F.max("sheet_row").alias("last"), F.max("error").alias("error"))
+    empty = sheets.where("error IS NULL AND coalesce(last, 1) = 1").select("file_name", "sheet_name", F.lit("empty").alias("reason"), *none)
+    wrong = sheets.where("error IS NULL").join(bad, SHEET).select(
+        "file_name", "sheet_name", F.lit("bad_value").alias("reason"), "column_name", "bad_values")
+    return unreadable.unionAll(empty).unionAll(wrong)

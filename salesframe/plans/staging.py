@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesframe.functions.valuetypes import cast_text
+from salesframe.functions.valuetypes import FLOAT64, INTEGER, STRING, cast_text
 from salesframe.operators import staging as ops
 from salesframe.session import fresh_dir
 from salesframe.sources.files import write_parquet
@@ -15,8 +15,10 @@ from salesframe.sources.tables import staged_csv_lines, type_overrides
 
 log = logging.getLogger("salesframe")
 
-# Partition column naming the delivery folder in loaded table data.
-FOLDER_COLUMN = "load_folder"
+# Partition column naming the delivery folder in loaded table data, and the line's number in
+# its file. Normalised header names never start with '_', so no file's column can clash.
+FOLDER_COLUMN = "_folder"
+LINE_COLUMN = "_line_no"
 
 
 class MissingCsvError(ValueError):
@@ -25,7 +27,7 @@ class MissingCsvError(ValueError):
 
 def check_folders(lines: DataFrame) -> None:
     """Raise when any landing folder holds no '.csv' file."""
-    missing = [r.folder for r in ops.folders_without_csv(lines).limit(100).collect()]
+    missing = [r.folder for r in ops.folders_without_csv(lines).collect()]
     if missing:
         raise MissingCsvError(f"no .csv file in landing folder(s): {', '.join(missing)}")
 
@@ -88,42 +90,66 @@ def staged_returns_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_staged_tables(spark: SparkSession, lines: DataFrame, overrides: DataFrame, target: str) -> DataFrame:
     """Load every CSV file of every landing folder into typed tables under ``target``.
 
-    Table ``t`` is stored at ``target/t``, partitioned by ``load_folder``;
-    each loaded file replaces its own folder's partition (dynamic partition
+    Table ``t`` is stored at ``target/t``, partitioned by ``_folder``; each
+    loaded file replaces its own folder's partition (dynamic partition
     overwrite), so a rerun replaces rather than appends and a file that fails
-    leaves the folder's earlier data in place. Files are grouped by their
-    column layout (names and final types); each group is one Spark write, so
-    the driver only sees the distinct layouts, never the data. The per-column
-    load schema (one row per file column) is written once to
-    ``target/_load_schema`` and reused, so the cells are typed-tested once.
+    leaves the folder's earlier data in place. :func:`loaded_table` reads it.
+    Every table is written once, with the columns of all its files; a column
+    whose type differs between files is stored as FLOAT64 if all are numbers,
+    else as STRING. A file without data lines leaves one empty row under its
+    header's line number, which replaces the folder's earlier data too. A table
+    whose write fails is reported as failed and the others still load.
     Returns the load report, stored at ``target/_load_report``.
     """
     schema_path = f"{target}/_load_schema"
     write_parquet(ops.load_schema(lines, overrides), schema_path)
     schema = spark.read.parquet(schema_path)
-    per_file = schema.groupBy("file_name", "table_name").agg(
+    files = schema.groupBy("file_name", "table_name").agg(
         F.bool_and("loads").alias("ok"),
-        F.sort_array(F.collect_list(F.struct("position", "column_name", "final_type"))).alias("columns"),
-    ).where(F.col("ok"))
-    per_file = per_file.withColumn("layout", F.sha2(F.to_json(F.struct("table_name", "columns")), 256))
-    layouts = per_file.select("layout", "table_name", "columns").distinct().collect()
-    data = ops.data_fields(lines)
-    for layout in layouts:
-        files = per_file.where(F.col("layout") == F.lit(layout.layout)).select("file_name")
-        rows = data.join(files, "file_name", "left_semi").select(
-            ops.folder_of().alias(FOLDER_COLUMN),
-            *[
-                cast_text(F.try_element_at("fields", F.lit(c.position)), c.final_type).alias(c.column_name)
-                for c in layout.columns
-            ],
-        )
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(FOLDER_COLUMN).parquet(f"{target}/{layout.table_name}"))
+        F.transform(F.sort_array(F.collect_list(F.struct("position", "column_name"))), lambda c: c["column_name"]).alias("names"),
+    ).where("ok")
+    columns = schema.join(files.select("file_name"), "file_name").groupBy("table_name", "column_name").agg(
+        F.min("position").alias("position"), F.collect_set("final_type").alias("types"),
+    ).orderBy("table_name", "position", "column_name").collect()  # one row for each stored column
+    tables: dict[str, dict[str, str]] = {}
+    for c in columns:
+        numbers = set(c.types) <= {INTEGER, FLOAT64}
+        tables.setdefault(c.table_name, {})[c.column_name] = c.types[0] if len(c.types) == 1 else FLOAT64 if numbers else STRING
+    headers = lines.where("line_no = 1").select("file_name", "line_no", F.array().cast("array<string>").alias("fields"))
+    filled = lines.where("line_no > 1").select("file_name").distinct()
+    data = ops.data_fields(lines).unionByName(headers.join(filled, "file_name", "left_anti")).join(files, "file_name")
+    failed = {}
+    for table, types in tables.items():
+        rows = data.where(F.col("table_name") == table).select(
+            ops.folder_of().alias(FOLDER_COLUMN), F.col("line_no").alias(LINE_COLUMN),
+            *[cast_text(_named_field(name), kind).alias(name) for name, kind in types.items()])
+        try:
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(FOLDER_COLUMN).parquet(f"{target}/{table}"))
+        except Exception as err:
+            log.warning("table %s failed to load: %s", table, err)
+            failed[table] = str(err)
     report_path = f"{target}/_load_report"
-    write_parquet(ops.load_report(lines, overrides, schema), report_path)
+    report = ops.load_report(lines, overrides, schema)
+    lost = F.col("table_name").isin(*failed) if failed else F.lit(False)
+    write_parquet(report.withColumns({
+        "status": F.when(lost, F.lit("failed")).otherwise(F.col("status")),
+        "rows_loaded": F.when(~lost, F.col("rows_loaded")),
+    }), report_path)
     return spark.read.parquet(report_path)
 
 
+def _named_field(name: str) -> Column:
+    """The line's field under the header ``name``; NULL if its file has none."""
+    at = F.array_position("names", F.lit(name)).cast("int")
+    return F.when(at > 0, F.try_element_at("fields", F.when(at > 0, at).otherwise(1)))
+
+
+def loaded_table(spark: SparkSession, target: str, table: str) -> DataFrame:
+    """The data rows of a table that :func:`load_staged_tables` stored."""
+    return spark.read.parquet(f"{target}/{table}").where(F.col(LINE_COLUMN) > 1).drop(LINE_COLUMN)
+
+
 def csv_batch_load(spark: SparkSession, tables_dir: str, target: str | None = None, runs: int = 1) -> DataFrame:
     """Load all landing folders into typed tables and report which tables loaded."""
     target = target or fresh_dir(spark, "staged_tables")

@@ -1,150 +1,122 @@
-"""Workbook jobs: sheets to CSV files, and the whole ingest from workbooks to typed tables."""
+"""Workbook jobs over a store folder's ``workbooks`` table: scans, typed loads, CSV export and the whole ingest."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from salesframe.functions.csvtext import normalize_name
+from salesframe.functions.valuetypes import DATE, FLOAT64, INTEGER, STRING, cast_text, parses_as
 from salesframe.operators import workbooks as ops
-from salesframe.operators.staging import CSV_SUFFIX
-from salesframe.plans.staging import load_staged_tables
-from salesframe.sources.csv_io import write_csv
-from salesframe.sources.workbooks import scan_workbooks
+from salesframe.session import fresh_dir
+from salesframe.sources.csv_io import csv_path, read_csv, write_csv
+from salesframe.sources.files import write_parquet
+from salesframe.sources.tables import read_table, type_overrides
+from salesframe.sources.workbooks import sheet_rows
 
 
-def stage_cells(spark: SparkSession, workbooks_dir: str, cells_path: str) -> DataFrame:
-    """Decode every workbook once and keep the cells as a parquet table.
+def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All sheet rows, decoded once and kept in the shared folder."""
+    path = fresh_dir(spark, "sheet_rows")
+    write_parquet(sheet_rows(read_table(spark, tables_dir, "workbooks")), path)
+    return spark.read.parquet(path)
 
-    Decoding runs Python on the executors; writing its result cuts the
-    lineage, so the later steps (header layout, one table per sheet name,
-    status report) read the cells instead of decoding the files again, and a
-    lost executor costs a re-read rather than a re-decode.
-    """
-    scan_workbooks(spark, workbooks_dir).write.mode("overwrite").parquet(cells_path)
-    return spark.read.parquet(cells_path)
 
+def workbook_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every filled cell of every sheet, and one row for each sheet or workbook that can't be read."""
+    rows = sheet_rows(read_table(spark, tables_dir, "workbooks"))
+    cells = rows.select("file_name", "sheet_name", "sheet_row", F.posexplode_outer("cells").alias("col", "value"), "error")
+    return cells.where("value IS NOT NULL OR error IS NOT NULL").select(
+        "file_name", "sheet_name", "sheet_row", (F.col("col") + 1).alias("sheet_column"), "value", "error")
 
-def _unique(names: list[str]) -> list[str]:
-    taken: list[str] = []
-    for name in names:
-        k, candidate = 0, name
-        while candidate in taken:
-            k += 1
-            candidate = f"{name}_{k}"
-        taken.append(candidate)
-    return taken
 
+def sheet_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All data rows by table (normalised sheet name) as maps from column to text; sheets without data are listed without a map."""
+    rows = _rows(spark, tables_dir)
+    width = F.size("names")
+    cells = F.map_from_arrays("names", F.transform(F.sequence(F.lit(1), width), lambda i: F.try_element_at("cells", i)))
+    data = ops.named_rows(rows).select("table_name", "file_name", "sheet_name", "sheet_row", cells.alias("cells"))
+    empty = ops.failures(rows, ops.bad_cells(ops.named_rows(rows))).where("reason = 'empty'").select(
+        normalize_name(F.col("sheet_name")).alias("table_name"), "file_name", "sheet_name",
+        F.lit(None).cast("int").alias("sheet_row"), F.lit(None).cast("map<string,string>").alias("cells"))
+    return data.unionAll(empty)
 
-def sheet_tables(cells: DataFrame, named: DataFrame | None = None) -> dict[str, DataFrame]:
-    """One text table per sheet name that has data rows, keyed by the sheet name.
 
-    Only the sheet names and their column names reach the driver. ``named``
-    may pass precomputed :func:`salesframe.operators.workbooks.sheet_cells`.
-    """
-    named = named if named is not None else ops.sheet_cells(cells)
-    columns = (
-        named.groupBy("sheet", "column_name").agg(F.min("col").alias("_first"))
-        .orderBy("sheet", "_first", "column_name").collect()
-    )
-    by_sheet: dict[str, list[str]] = {}
-    for r in columns:
-        by_sheet.setdefault(r.sheet, []).append(r.column_name)
-    return {sheet: ops.sheet_table(named, sheet, cols) for sheet, cols in by_sheet.items()}
-
-
-def export_sheets(spark: SparkSession, cells: DataFrame, csv_dir: str) -> DataFrame:
-    """Write each sheet name with data rows as the CSV folder ``csv_dir/<normalised sheet name>``.
-
-    Sheet names that normalise alike take the lowest unused ``_k`` suffix.
-    Returns one row per sheet: workbook, sheet, csv_table (NULL when not
-    exported), status ('exported', 'empty' or 'error'), data_rows, error.
-    """
-    named = ops.sheet_cells(cells).persist(StorageLevel.MEMORY_AND_DISK)
-    tables = sheet_tables(cells, named)
-    sheet_names = sorted(tables)
-    normalised = spark.createDataFrame([(s,) for s in sheet_names], "sheet string").select(
-        "sheet", ops.normalize_name("sheet").alias("n")
-    ).collect() if sheet_names else []
-    csv_names = dict(zip([r.sheet for r in normalised], _unique([r.n for r in normalised])))
-    for sheet, table in tables.items():
-        write_csv(table, csv_dir, csv_names[sheet])
-    named.unpersist()
-    mapping = spark.createDataFrame(list(csv_names.items()) or [], "sheet string, csv_table string")
-    status = ops.sheet_status(cells)
-    return status.join(mapping, "sheet", "left").select(
-        "workbook", "sheet", F.when(F.col("status") == "table", F.col("csv_table")).alias("csv_table"),
-        F.when(F.col("status") == "table", F.lit("exported")).otherwise(F.col("status")).alias("status"),
-        "data_rows", "error",
-    )
-
-
-def _matches(spark: SparkSession, pattern: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return found is not None and len(found) > 0
-
-
-def csv_folder_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """Lines of a folder of CSV tables as staged lines: file ``csv_dir/<table>.csv``.
-
-    A table is either a top-level ``<table>.csv`` file (case-sensitive
-    suffix) or a folder ``<table>/`` of part files as written by
-    :func:`salesframe.sources.csv_io.write_csv`.
-
-    The folders are read line by line with the splittable text source, so no
-    file is ever held whole. Each part file starts with the header: it is the
-    line with the smallest row id in the block that starts the file. The
-    table keeps that header once as line 1; data lines get distinct numbers
-    above 1.
+def workbook_orders_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The orders sheets of all workbooks in one typed table, written to ``target`` in place of an earlier one."""
+    target = target or fresh_dir(spark, "workbook_orders")
+    named = ops.named_rows(_rows(spark, tables_dir))
+    write_parquet(ops.typed_orders(named, ops.bad_cells(named)), target)
+    return spark.read.parquet(target)
+
+
+def workbook_load_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why workbooks and sheets can't be loaded: unreadable, empty, or a value that doesn't fit."""
+    rows = _rows(spark, tables_dir)
+    return ops.failures(rows, ops.bad_cells(ops.named_rows(rows)))
+
+
+def export_tables(named: DataFrame, csv_dir: str) -> dict[str, list[str]]:
+    """Write the data rows as one CSV folder per table name; returns each table's columns.
+
+    Rows keep the workbook and row they come from. Sheets of one name form one table with the
+    columns of all of them; only table and column names reach the driver.
     """
-    folder = csv_dir.rstrip("/")
-    patterns = [p for p in (f"{folder}/*{CSV_SUFFIX}", f"{folder}/*/*{CSV_SUFFIX}") if _matches(spark, p)]
-    if not patterns:
-        raise FileNotFoundError(f"no CSV files in {csv_dir}")
-    raw = spark.read.text(patterns).select(
-        F.col("_metadata.file_path").alias("_part"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_id"),
-        F.col("value").alias("line"),
-    )
-    # A top-level file is its own table; a part file belongs to its folder's table.
-    top_level = F.regexp_extract("_part", r"^(.*)/[^/]+$", 1).endswith(folder.split(":", 1)[-1])
-    table = F.when(top_level, F.regexp_extract("_part", r"([^/]+)\.csv$", 1)).otherwise(
-        F.regexp_extract("_part", r"([^/]+)/[^/]+$", 1))
-    file_name = F.concat(F.lit(folder + "/"), table, F.lit(CSV_SUFFIX)).alias("file_name")
-    first = raw.where(F.col("_start") == 0).groupBy("_part").agg(F.min("_id").alias("_first"))
-    lines = raw.join(first, "_part", "left")
-    is_header = F.coalesce(F.col("_id") == F.col("_first"), F.lit(False))
-    header = lines.where(is_header).groupBy(file_name).agg(F.min("line").alias("line")).select(
-        "file_name", F.lit(1).cast("bigint").alias("line_no"), "line"
-    )
-    data = lines.where(~is_header).select(file_name, (F.col("_id") + 2).alias("line_no"), "line")
-    return header.unionByName(data)
-
-
-def load_csv_folder(spark: SparkSession, csv_dir: str, target: str, overrides: DataFrame) -> DataFrame:
-    """Load every CSV table of a folder into typed tables under ``target``; returns the load report."""
-    return load_staged_tables(spark, csv_folder_lines(spark, csv_dir), overrides, target)
-
-
-def ingest(spark: SparkSession, workbooks_dir: str, csv_dir: str, target: str, overrides: DataFrame) -> DataFrame:
-    """Workbooks to per-sheet CSV folders, then CSV folders to typed tables; returns both reports.
-
-    Columns: stage ('export' or 'load'), name (sheet or table), status, rows, error.
+    found = named.select("table_name", F.posexplode("names").alias("at", "name")).groupBy("table_name", "name") \
+        .agg(F.min("at").alias("at")).orderBy("table_name", "at", "name").collect()
+    tables: dict[str, list[str]] = {}
+    for r in found:
+        tables.setdefault(r.table_name, []).append(r["name"])
+    for table, names in tables.items():
+        write_csv(named.where(F.col("table_name") == table).select(
+            F.col("file_name").alias("_file"), F.col("sheet_row").alias("_row"), *[ops.cell(n).alias(n) for n in names]), csv_dir, table)
+    return tables
+
+
+def workbook_csv_export(spark: SparkSession, tables_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """Export all sheets with data as CSV and list them with the table they went to and their number of rows."""
+    named = ops.named_rows(_rows(spark, tables_dir))
+    export_tables(named, csv_dir or fresh_dir(spark, "workbook_csv"))
+    return named.groupBy("file_name", "sheet_name", "table_name").agg(F.count("*").alias("data_rows"))
+
+
+def load_exported(spark: SparkSession, path: str, table: str, names: list[str], overrides: dict[str, str], target: str) -> DataFrame:
+    """Load one exported CSV table into a typed one; workbooks with a value that doesn't fit are left out and reported.
+
+    A column's type is its override, or else the first of INTEGER, FLOAT64 and DATE that all its values have.
     """
-    cells = stage_cells(spark, workbooks_dir, f"{target}/_cells")
-    exported = export_sheets(spark, cells, csv_dir)
-    export_report = exported.select(
-        F.lit("export").alias("stage"), F.coalesce("sheet", "workbook").alias("name"), "status",
-        F.col("data_rows").alias("rows"), "error",
-    )
-    if not any(r.status == "exported" for r in exported.select("status").distinct().collect()):
-        return export_report
-    loaded = load_csv_folder(spark, csv_dir, target, overrides)
-    load_report = loaded.select(
-        F.lit("load").alias("stage"), F.col("table_name").alias("name"), "status",
-        F.col("rows_loaded").alias("rows"), F.lit(None).cast("string").alias("error"),
-    )
-    return export_report.unionByName(load_report)
+    text = read_csv(spark, path, StructType([StructField(n, StringType()) for n in ("_file", "_row", *names)]), multi_line=True)
+    kinds = (INTEGER, FLOAT64, DATE)
+    fits = text.select(*[F.bool_and(parses_as(F.col(f"`{n}`"), k)).alias(f"{i}_{k}") for i, n in enumerate(names) for k in kinds]).first()
+    types = {n: overrides.get(n) or next((k for k in kinds if fits[f"{i}_{k}"]), STRING) for i, n in enumerate(names)}
+    bad = F.array_compact(F.array(*[
+        F.when(F.col(f"`{n}`").isNotNull() & ~F.coalesce(parses_as(F.col(f"`{n}`"), t), F.lit(False)), F.lit(f"{n} is not {t}"))
+        for n, t in types.items()]))
+    report = text.withColumn("_bad", bad).groupBy(F.col("_file").alias("file_name")).agg(
+        F.count("*").alias("rows"), F.min(F.when(F.size("_bad") > 0, F.col("_bad")[0])).alias("error"))
+    path = fresh_dir(spark, "load_report")
+    write_parquet(report, path)
+    report = spark.read.parquet(path)
+    typed = text.join(report.where("error IS NOT NULL").select(F.col("file_name").alias("_file")), "_file", "left_anti")
+    write_parquet(typed.select("_file", F.col("_row").cast("int").alias("_row"), *[cast_text(F.col(f"`{n}`"), t).alias(n) for n, t in types.items()]),
+                  f"{target}/{table}")
+    return report.select("file_name", F.lit(table).alias("table_name"), F.when(F.col("error").isNull(), "loaded").otherwise("failed").alias("status"),
+                         F.when(F.col("error").isNull(), F.col("rows")).alias("rows_loaded"), "error")
+
+
+def workbook_ingest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Turn workbooks into CSV tables and those into typed tables; reports every workbook and table with the reason of a failure."""
+    target = target or fresh_dir(spark, "workbook_tables")
+    rows = _rows(spark, tables_dir)
+    named = ops.named_rows(rows)
+    csv_dir = fresh_dir(spark, "workbook_csv")
+    overrides: dict[str, dict[str, str]] = {}
+    for r in type_overrides(spark, tables_dir).collect():  # a small configuration table
+        overrides.setdefault(r.table_name, {})[r.column_name] = r.type_name
+    report = ops.failures(rows, ops.bad_cells(named)).where("reason <> 'bad_value'").select(
+        "file_name", F.when(F.col("sheet_name").isNotNull(), normalize_name(F.col("sheet_name"))).alias("table_name"), F.lit("failed").alias("status"),
+        F.lit(None).cast("bigint").alias("rows_loaded"), F.col("reason").alias("error"))
+    for table, names in export_tables(named, csv_dir).items():
+        report = report.unionAll(load_exported(spark, csv_path(csv_dir, table), table, names, overrides.get(table, {}), target))
+    return report

@@ -1,9 +1,8 @@
-"""Parquet outputs of jobs: whole replacement and outcome-split writes."""
+"""Parquet outputs of jobs: whole replacement."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
@@ -13,24 +12,3 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
-
-
-def write_split(df: DataFrame, path: str, outcome: F.Column, outcomes: tuple[str, ...]) -> dict[str, str]:
-    """Write every row once, into ``path/outcome=<value>`` by the ``outcome`` expression.
-
-    One scan and one write produce all the tables (for example clean and
-    quarantined rows), instead of one pass over the input per table. Returns
-    the folder of each outcome; an outcome without rows has no folder.
-    """
-    df.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
-    return {name: f"{path}/outcome={name}" for name in outcomes}
-
-
-def read_split(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Rows of one outcome folder; an empty frame when the outcome had no rows."""
-    try:
-        return spark.read.schema(schema).parquet(folder)
-    except Exception as err:  # a missing folder means the outcome had no rows
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise

@@ -1,15 +1,9 @@
-"""Workbook source: every sheet of every workbook in a folder as cell rows.
-
-Workbooks are read with Spark's ``binaryFile`` source and decoded on the
-executors inside ``mapInPandas``: an ``.xlsx`` file is a zip of XML parts,
-and each sheet's XML is streamed with ``iterparse`` so a sheet is never
-held whole in memory. Cells come out in Arrow batches.
-
-A workbook that cannot be opened yields one row with ``sheet`` NULL and the
-error text; a sheet that cannot be decoded yields one row with the sheet
-name and the error. Nothing is raised, so one bad file never stops a load.
-Legacy binary ``.xls`` files need the ``xlrd`` package; without it they are
-reported the same way.
+"""Workbook source: the rows of every sheet of Excel workbooks held as a table of files.
+
+An ``.xlsx`` file is a zip of XML parts. Files are decoded on the executors, each sheet
+streamed row by row, so a sheet is never held whole. Nothing raises: an unreadable workbook
+or sheet gives one row with ``error`` set, and the others still load. The older binary
+``.xls`` format is reported as unreadable.
 """
 
 from __future__ import annotations
@@ -18,147 +12,134 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from datetime import date, timedelta
 from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-CELL_SCHEMA = (
-    "workbook string, sheet string, sheet_index int, row int, col int, value string, error string"
-)
+ROW_SCHEMA = "file_name string, sheet_index int, sheet_name string, sheet_row int, cells array<string>, error string"
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _DOC_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
-_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
-_BATCH_CELLS = 50_000
-_COLUMNS = ["workbook", "sheet", "sheet_index", "row", "col", "value", "error"]
+_BATCH_ROWS = 5_000
+#: Built-in number formats that show a date.
+_DATE_FORMATS = {*range(14, 18), 22, *range(27, 37), *range(50, 59)}
 
 
-def column_index(letters: str) -> int:
-    """1-based column number of a cell reference's letters (A=1, Z=26, AA=27)."""
+def column_index(reference: str) -> int:
+    """0-based column of a cell reference (A1 = 0, Z9 = 25, AA1 = 26)."""
     n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n
-
-
-def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    for letter in reference.rstrip("0123456789"):
+        n = n * 26 + ord(letter) - 64
+    return n - 1
+
+
+def _text(node: ET.Element) -> str:
+    """The text of a string item, formatted runs joined and phonetic hints left out."""
+    parts = [node, *node.iterfind(f"{_MAIN}r")]
+    return "".join(t.text or "" for p in parts for t in p.iterfind(f"{_MAIN}t"))
+
+
+class Workbook:
+    """An opened workbook: its sheets, shared texts, and which cell styles are dates."""
+
+    def __init__(self, content: bytes):
+        self.book = zipfile.ZipFile(io.BytesIO(content))
+        if self.book.testzip():
+            raise zipfile.BadZipFile("damaged part")
+        targets = {r.get("Id"): r.get("Target", "") for r in self._part("xl/_rels/workbook.xml.rels").iter(f"{_PKG_REL}Relationship")}
+        main = self._part("xl/workbook.xml")
+        self.sheets = [(s.get("name"), targets[s.get(f"{_DOC_REL}id")]) for s in main.iter(f"{_MAIN}sheet")]
+        self.start = date(1904, 1, 1) if any(p.get("date1904") in ("1", "true") for p in main.iter(f"{_MAIN}workbookPr")) else date(1899, 12, 30)
+        names = self.book.namelist()
+        self.shared = [_text(x) for x in self._part("xl/sharedStrings.xml").iterfind(f"{_MAIN}si")] if "xl/sharedStrings.xml" in names else []
+        self.dates = self._date_styles() if "xl/styles.xml" in names else set()
+
+    def _part(self, name: str) -> ET.Element:
+        return ET.fromstring(self.book.read(name))
+
+    def _date_styles(self) -> set[str]:
+        styles, formats = self._part("xl/styles.xml"), set(_DATE_FORMATS)
+        for f in styles.iter(f"{_MAIN}numFmt"):
+            code = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", f.get("formatCode", "")).lower()
+            if "y" in code or "d" in code:
+                formats.add(int(f.get("numFmtId")))
+        cells = styles.find(f"{_MAIN}cellXfs")
+        return {str(i) for i, x in enumerate([] if cells is None else cells) if int(x.get("numFmtId", 0)) in formats}
+
+    def value(self, cell: ET.Element) -> str | None:
+        """A cell as text: dates as YYYY-MM-DD, and nothing for empty and error cells."""
+        kind, stored = cell.get("t", "n"), cell.findtext(f"{_MAIN}v")
+        if kind == "inlineStr":
+            inline = cell.find(f"{_MAIN}is")
+            return _text(inline) or None if inline is not None else None
+        if stored is None or kind == "e":
+            return None
+        if kind == "s":
+            return self.shared[int(stored)] or None
+        if kind == "b":
+            return "TRUE" if stored == "1" else "FALSE"
+        if kind == "d":
+            return stored[:10]
+        if kind == "n" and cell.get("s") in self.dates:
+            return (self.start + timedelta(days=int(float(stored)))).isoformat()
+        return stored or None
+
+    def rows(self, target: str) -> Iterator[tuple[int, list[str | None]]]:
+        """(position from 1, cells) of a sheet's rows; references may be missing, then cells follow each other."""
+        first = at = 0
+        with self.book.open(target.lstrip("/") if target.startswith("/") else f"xl/{target}") as part:
+            for _, node in ET.iterparse(part, events=("end",)):
+                if node.tag != f"{_MAIN}row":
+                    continue
+                at = int(node.get("r", at + 1))
+                first = first or at
+                cells: list[str | None] = []
+                for cell in node.iterfind(f"{_MAIN}c"):
+                    column = column_index(cell.get("r")) if cell.get("r") else len(cells)
+                    cells += [None] * (column - len(cells)) + [self.value(cell)]
+                yield at - first + 1, cells
+                node.clear()
 
 
-def _shared_strings(book: zipfile.ZipFile) -> list[str]:
-    if "xl/sharedStrings.xml" not in book.namelist():
-        return []
-    strings = []
-    with book.open("xl/sharedStrings.xml") as fh:
-        for _, node in ET.iterparse(fh, events=("end",)):
-            if node.tag == f"{_MAIN}si":
-                strings.append(_text(node))
-                node.clear()
-    return strings
-
-
-def _sheet_parts(book: zipfile.ZipFile) -> list[tuple[str, str]]:
-    """(sheet name, zip member) in workbook order."""
-    rels = {}
-    with book.open("xl/_rels/workbook.xml.rels") as fh:
-        for rel in ET.parse(fh).getroot().iter(f"{_PKG_REL}Relationship"):
-            target = rel.get("Target", "")
-            target = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
-            rels[rel.get("Id")] = target
-    with book.open("xl/workbook.xml") as fh:
-        sheets = ET.parse(fh).getroot().iter(f"{_MAIN}sheet")
-        return [(s.get("name"), rels.get(s.get(f"{_DOC_REL}id"), "")) for s in sheets]
-
-
-def _sheet_cells(book: zipfile.ZipFile, member: str, shared: list[str]) -> Iterator[tuple[int, int, str]]:
-    next_row = 0
-    with book.open(member) as fh:
-        for _, node in ET.iterparse(fh, events=("end",)):
-            if node.tag == f"{_MAIN}row":
-                node.clear()
-                continue
-            if node.tag != f"{_MAIN}c":
-                continue
-            ref = _REF.match(node.get("r", ""))
-            kind = node.get("t", "n")
-            if kind == "inlineStr":
-                value = _text(node)
-            else:
-                v = node.find(f"{_MAIN}v")
-                value = None if v is None else v.text
-                if value is not None and kind == "s":
-                    value = shared[int(value)]
-                elif value is not None and kind == "b":
-                    value = "TRUE" if value == "1" else "FALSE"
-            if ref:
-                row, col = int(ref.group(2)), column_index(ref.group(1))
-                next_row = row
-            else:
-                row, col = next_row, 0
-            if value is not None:
-                yield row, col, value
-
-
-def decode_workbook(path: str, content: bytes) -> Iterator[tuple]:
-    """Cell rows of one workbook file, or error rows; never raises."""
-    if path.lower().endswith(".xls"):
-        yield from _decode_legacy(path, content)
-        return
+def decode_workbook(name: str, content: bytes | None) -> Iterator[tuple]:
+    """Rows of one workbook in ``ROW_SCHEMA``; a sheet without rows gives one row without cells."""
     try:
-        book = zipfile.ZipFile(io.BytesIO(content))
-        parts = _sheet_parts(book)
-        shared = _shared_strings(book)
+        book = Workbook(content or b"")
     except Exception as err:
-        yield (path, None, None, None, None, None, f"unreadable workbook: {type(err).__name__}: {err}")
+        yield name, None, None, None, None, f"unreadable workbook: {type(err).__name__}: {err}"
         return
-    for index, (name, member) in enumerate(parts, start=1):
+    for index, (sheet, target) in enumerate(book.sheets, 1):
+        found = 0
         try:
-            cells = _sheet_cells(book, member, shared)
-            for row, col, value in cells:
-                yield (path, name, index, row, col, value, None)
+            for found, cells in book.rows(target):
+                yield name, index, sheet, found, cells, None
+            if not found:
+                yield name, index, sheet, None, None, None
         except Exception as err:
-            yield (path, name, index, None, None, None, f"unreadable sheet: {type(err).__name__}: {err}")
-
-
-def _decode_legacy(path: str, content: bytes) -> Iterator[tuple]:
-    try:
-        frames = pd.read_excel(io.BytesIO(content), sheet_name=None, header=None, dtype=str)
-    except Exception as err:
-        yield (path, None, None, None, None, None, f"unreadable workbook: {type(err).__name__}: {err}")
-        return
-    for index, (name, frame) in enumerate(frames.items(), start=1):
-        for r, values in enumerate(frame.itertuples(index=False), start=1):
-            for c, value in enumerate(values, start=1):
-                if isinstance(value, str):
-                    yield (path, name, index, r, c, value, None)
-
-
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    out: list[tuple] = []
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            for cell in decode_workbook(path, bytes(content)):
-                out.append(cell)
-                if len(out) >= _BATCH_CELLS:
-                    yield pd.DataFrame(out, columns=_COLUMNS).astype({"sheet_index": "Int32", "row": "Int32", "col": "Int32"})
-                    out = []
-    if out:
-        yield pd.DataFrame(out, columns=_COLUMNS).astype({"sheet_index": "Int32", "row": "Int32", "col": "Int32"})
-
+            yield name, index, sheet, None, None, f"unreadable sheet: {type(err).__name__}: {err}"
 
-def ship_by_value(module_name: str) -> None:
-    """Send a module's task code with the task itself, so executors need not have it installed."""
-    import sys
 
-    from pyspark import cloudpickle
+def sheet_rows(workbooks: DataFrame) -> DataFrame:
+    """The rows of every sheet of a table of workbooks (file_name, content)."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = [c.split()[0] for c in ROW_SCHEMA.split(", ")]
+        rows: list[tuple] = []
+        for batch in batches:
+            for name, content in zip(batch["file_name"], batch["content"]):
+                for row in decode_workbook(name, content):
+                    rows.append(row)
+                    if len(rows) == _BATCH_ROWS:
+                        yield pd.DataFrame(rows, columns=names).astype({"sheet_index": "Int32", "sheet_row": "Int32"})
+                        rows = []
+        yield pd.DataFrame(rows, columns=names).astype({"sheet_index": "Int32", "sheet_row": "Int32"})
 
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+    return workbooks.select("file_name", "content").mapInPandas(run, ROW_SCHEMA)
 
 
-def scan_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xls*") -> DataFrame:
-    """Cells of every sheet of every workbook in ``folder`` matching ``pattern``."""
-    ship_by_value(__name__)
+def workbook_files(spark: SparkSession, folder: str, pattern: str = "*.xls*") -> DataFrame:
+    """The workbook files of a folder as a table (file_name, content)."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    return files.select("path", "content").mapInPandas(_decode_batches, CELL_SCHEMA)
+    return files.selectExpr("path AS file_name", "content")

@@ -57,11 +57,11 @@ def test_replace_table_from_its_own_rows(spark, workdir):
 def test_quarantine_split_keeps_every_row(spark, workdir):
     folder = data_dir("odd")
     quarantined = quality.order_lines_quarantine(spark, folder, target=workdir)
-    clean = spark.read.parquet(f"{workdir}/outcome=clean")
+    clean = spark.read.parquet(f"{workdir}/clean")
     lines = spark.read.parquet(f"{folder}/order_lines.parquet")
     assert clean.count() + quarantined.count() == lines.count()
     assert clean.where("order_id IS NULL OR customer_id IS NULL OR product_id IS NULL").count() == 0
-    assert clean.drop("reason").exceptAll(lines).count() == 0
+    assert clean.columns == lines.columns and clean.exceptAll(lines).count() == 0
 
 
 def test_latest_rows_are_stable(spark, workdir):

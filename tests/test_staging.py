@@ -158,13 +158,6 @@ def test_batch_load_reports_and_rerun_replaces(spark, odd_lines, workdir):
     assert spark.read.parquet(f"{workdir}/returns").where(F.col("returned")).count() == 1
 
 
-def test_sample_rows_infers_from_the_first_lines(spark):
-    rows = [("d/a.csv", 1, "n")] + [("d/a.csv", i, str(i)) for i in range(2, 1002)] + [("d/a.csv", 1002, "x")]
-    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
-    assert ops.infer_schema(lines).first().inferred_type == "STRING"
-    assert ops.infer_schema(lines, sample_rows=1000).first().inferred_type == "INTEGER"
-
-
 def test_overrides_json(spark, workdir):
     from salesframe.sources.overrides import read_overrides_json
 
@@ -178,3 +171,20 @@ def test_overrides_json(spark, workdir):
         fh.write("{not json")
     assert read_overrides_json(spark, broken).count() == 0
     assert read_overrides_json(spark, f"{workdir}/missing.json").count() == 0
+
+
+def _lines(spark, files):
+    return spark.createDataFrame([(name, i, text) for name, texts in files.items() for i, text in enumerate(texts, 1)],
+                                 "file_name string, line_no bigint, line string")
+
+
+def test_batch_load_stores_one_type_per_column_and_clears_empty_deliveries(spark, workdir):
+    overrides = spark.createDataFrame([], "table_name string, column_name string, type_name string")
+    first = {"in/1/t.csv": ["Load Folder,n,m", "a,1,1", "b,2,2"], "in/2/t.csv": ["n,m,extra", "x,2.5,e"]}
+    plans.load_staged_tables(spark, _lines(spark, first), overrides, workdir)
+    stored = plans.loaded_table(spark, workdir, "t")
+    assert {(r.load_folder, r.n, r.m, r.extra) for r in stored.collect()} == {("a", "1", 1.0, None), ("b", "2", 2.0, None), (None, "x", 2.5, "e")}
+    again = {"in/1/t.csv": ["Load Folder,n,m"], "in/2/t.csv": first["in/2/t.csv"]}
+    report = plans.load_staged_tables(spark, _lines(spark, again), overrides, workdir).collect()
+    assert {(r.folder, r.status, r.rows_loaded) for r in report} == {("in/1/", "loaded", 0), ("in/2/", "loaded", 1)}
+    assert [r.n for r in plans.loaded_table(spark, workdir, "t").collect()] == ["x"]
