@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesframe.functions.measures import year_month
+from salesframe.functions.measures import percent_of, year_month
 
 
 def monthly_revenue(lines: DataFrame) -> DataFrame:
@@ -120,3 +120,23 @@ def discount_profit_bands(lines: DataFrame) -> DataFrame:
         "discount_band", "lines", "total_sales", "total_profit",
         ratio_percent("total_profit", "total_sales").alias("margin_pct"), "loss_lines",
     ).orderBy(order)
+
+
+def sub_category_losses(lines: DataFrame) -> DataFrame:
+    """Sales, profit, mean discount and share of loss-making lines per sub-category, largest loss first.
+
+    Sub-categories are taken as stored, and NULL is one of them. ``loses_money`` marks a total
+    profit below 0; lines without a profit count neither as a loss nor in the share's base.
+    """
+    agg = lines.groupBy("sub_category").agg(
+        F.sum("sales").alias("total_sales"),
+        F.sum("profit").alias("total_profit"),
+        F.avg("discount").alias("mean_discount"),
+        F.count_if(F.col("profit") < 0).alias("loss_lines"),
+        F.count("profit").alias("profit_lines"),
+    )
+    return agg.select(
+        "sub_category", "total_sales", "total_profit",
+        F.coalesce(F.col("total_profit") < 0, F.lit(False)).alias("loses_money"), "mean_discount",
+        percent_of("loss_lines", "profit_lines").alias("loss_line_share_pct"),
+    ).orderBy(F.col("total_profit").asc_nulls_last())

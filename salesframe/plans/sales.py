@@ -13,6 +13,11 @@ def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.monthly_revenue(order_lines(spark, tables_dir))
 
 
+def sub_category_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sub-categories lose money, with their discounts and share of loss-making lines."""
+    return ops.sub_category_losses(order_lines(spark, tables_dir))
+
+
 def sales_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total and mean line sales per region as stored, largest total first."""
     return ops.sales_by(order_lines(spark, tables_dir), "region")

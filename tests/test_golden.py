@@ -134,3 +134,13 @@ def test_repeating_a_return_record_changes_nothing_at_order_grain(store, spark):
     for report in (returns.return_sales_by, returns.return_values_by, returns.return_profit_by,
                    returns.return_impact_by):
         assert_same_rows(report(lines, doubled, grain="order").collect(), report(lines, marks, grain="order").collect())
+
+
+def test_sub_category_losses_by_hand(spark):
+    from salesframe.operators.sales import sub_category_losses
+
+    rows = [("Tables", 10.0, -5.0, 0.5), ("Tables", 20.0, 1.0, None), ("Tables", None, -1.0, 0.1),
+            ("Paper", 4.0, 2.0, 0.0), (None, 3.0, None, None)]
+    lines = spark.createDataFrame(rows, "sub_category string, sales double, profit double, discount double")
+    assert [tuple(r) for r in sub_category_losses(lines).collect()] == [
+        ("Tables", 30.0, -5.0, True, 0.3, 66.67), ("Paper", 4.0, 2.0, False, 0.0, 0.0), (None, 3.0, None, False, None, None)]
