@@ -30,6 +30,27 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: 64-bit words in the bit table of ``possible``.
+WORDS = 1 << 19
+
+
+def possible(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``wanted``, and some others, so that fewer rows reach the exact join.
+
+    Keys (64-bit hashes) set one bit each in a table of at most ``WORDS`` rows of 64 bits, which
+    is small enough to broadcast however many keys there are. The more keys, the more other rows stay.
+    """
+    def word(column: str) -> Column:
+        return F.shiftrightunsigned(column, 6).bitwiseAND(WORDS - 1)
+
+    def bit(column: str) -> Column:
+        return F.expr(f"shiftleft(1L, cast({column} & 63 as int))")
+
+    bits = wanted.groupBy(word(key).alias("_word")).agg(F.bit_or(bit(key)).alias("_bits"))
+    return rows.withColumn("_word", word(key)).join(F.broadcast(bits), "_word") \
+        .where(F.col("_bits").bitwiseAND(bit(key)) != 0).drop("_word", "_bits")
+
+
 def numbered(df: DataFrame, key: list[str], order: list[Column], number: str,
              within: list[str] | None = None, rows: int | None = None) -> DataFrame:
     """Number the rows from 0 without gaps, in each group of ``within`` or over all rows.

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesframe.llm.common import slices_of, stored
+from salesframe.llm.common import possible, slices_of, stored
 from salesframe.llm.components import connected_components
 
 #: Characters in a shingle; a shorter line is one shingle. Shorter shingles than this recur in unrelated long lines.
@@ -116,11 +116,15 @@ def alike(a: str, b: str) -> bool:
     return both >= ALIKE * (len(x) + len(y) - both)
 
 
-def checked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those pairs (a, b) of line keys whose lines are alike, by their whole texts."""
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "wanted")
-    texts = docs.select(F.explode(F.split("text", "\n")).alias("content")).select(F.xxhash64("content").alias("line"), "content")
-    texts = stored(texts.join(wanted, "line", "left_semi").groupBy("line").agg(F.first("content").alias("content")), "contents")
+def contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The text (``content``) of each ``line`` key in ``wanted``."""
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("content")).select(F.xxhash64("content").alias("line"), "content")
+    found = possible(lines, "line", wanted).join(wanted, "line")  # a semi join would be moved below the filter
+    return stored(found.groupBy("line").agg(F.first("content").alias("content")), "contents")
+
+
+def checked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those pairs (a, b) of line keys whose lines are alike, by their whole ``texts``."""
     both = pairs.join(texts.select(F.col("line").alias("a"), F.col("content").alias("text_a")), "a") \
         .join(texts.select(F.col("line").alias("b"), F.col("content").alias("text_b")), "b")
 
@@ -142,19 +146,20 @@ def same_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """
     banded = lines.select("line", F.explode("bands").alias("band"))
     heads = stored(banded.groupBy("band").agg(
-        F.min(F.col("line").bitwiseXOR(F.col("band"))).alias("low"), F.max(F.col("line").bitwiseXOR(F.col("band"))).alias("high"))
-        .where("low < high").select("band", F.col("low").bitwiseXOR(F.col("band")).alias("head")), "heads")
-    members = stored(banded.join(heads, "band").distinct(), "members")
-    links = checked(_pairs(members.where("line <> head").select("line", "head")), docs)
+        F.min(F.col("line").bitwiseXOR(F.col("band"))).alias("low"), F.count("*").alias("n"))
+        .where("n > 1").select("band", F.col("low").bitwiseXOR(F.col("band")).alias("head")), "heads")
+    members = stored(possible(banded, "band", heads).join(heads, "band").where("line <> head").distinct(), "members")
+    texts = contents(docs, stored(members.select(F.explode(F.array("line", "head")).alias("line")).distinct(), "wanted"))
+    links = checked(_pairs(members.select("line", "head")), texts)
     roots = connected_components(links)
     placed = stored(members.join(roots.withColumnRenamed("node", "line"), "line", "left")
                     .select("band", "line", "head", F.coalesce("root", "line").alias("root")), "placed")
     drawn = [F.min(F.struct(F.xxhash64("line", F.lit(k)).alias("rank"), "line", "root")) for k in range(HEADS)]
-    mixed = placed.where("line <> head").groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.array(
+    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.array(
         *drawn).alias("drawn")).where("low < high").select("band", F.explode(F.array_distinct(F.transform(
             "drawn", lambda d: F.struct(d["line"].alias("line"), d["root"].alias("root"))))).alias("other"))
-    rest = placed.where("line <> head").join(stored(mixed, "drawn"), "band").where("root <> other.root")
-    more = checked(_pairs(rest.select("line", F.col("other.line").alias("head"))), docs)
+    rest = placed.join(stored(mixed, "drawn"), "band").where("root <> other.root")
+    more = checked(_pairs(rest.select("line", F.col("other.line").alias("head"))), texts)
     return roots if more.isEmpty() else connected_components(links.unionAll(more))
 
 
@@ -200,6 +205,8 @@ def deduplicated(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def without(texts: pd.Series, repeats: pd.Series) -> pd.Series:
-        return pd.Series([t if r is None else keep_lines(t, set(r)) for t, r in zip(texts, repeats)], dtype=object)
+        return pd.Series([None if r is None else keep_lines(t, set(r)) for t, r in zip(texts, repeats)], dtype=object)
 
-    return joined.withColumn("text", without("text", "repeats.line_no")).select(*docs.columns, "repeats")
+    shorter = without(F.when(F.col("repeats").isNotNull(), F.col("text")), "repeats.line_no")  # other texts stay in the JVM
+    return joined.withColumn("text", F.when(F.col("repeats").isNull(), F.col("text")).otherwise(shorter)) \
+        .select(*docs.columns, "repeats")
