@@ -112,14 +112,14 @@ LINE_STATUS_COLUMNS = ("order_id", "order_date", "ship_mode", "sales", "profit",
 SALTS = 16
 
 
-def _with_counts(lines: DataFrame, counts: DataFrame, how: str) -> DataFrame:
+def with_counts(lines: DataFrame, counts: DataFrame, how: str, key: str = "order_id") -> DataFrame:
     """Lines joined to their order's return counts, the lines of a hot order (or of none) dealt to ``SALTS`` tasks.
 
     The counts have one row per order and are repeated once per salt.
     """
     salted = lines.withColumn("_salt", F.pmod(F.xxhash64(*lines.columns), F.lit(SALTS)).cast("int"))
     repeated = counts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated, ["order_id", "_salt"], how).drop("_salt")
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 def return_status(lines: DataFrame, returns: DataFrame, grain: str = ROW) -> DataFrame:
@@ -131,7 +131,7 @@ def return_status(lines: DataFrame, returns: DataFrame, grain: str = ROW) -> Dat
     """
     _check_grain(grain)
     counts = order_return_counts(returns)
-    joined = _with_counts(lines.select(*LINE_STATUS_COLUMNS), counts, "left")
+    joined = with_counts(lines.select(*LINE_STATUS_COLUMNS), counts, "left")
     true_rows = F.coalesce(F.col("true_rows"), F.lit(0))
     if grain == ROW:
         joined = joined.withColumn(
@@ -155,7 +155,7 @@ def high_value_returns(lines: DataFrame, returns: DataFrame, threshold: float =
     """
     _check_grain(grain)
     counts = order_return_counts(returns).where(F.col("true_rows") > 0)
-    joined = _with_counts(lines.where(F.col("sales") > F.lit(threshold)).select(
+    joined = with_counts(lines.where(F.col("sales") > F.lit(threshold)).select(
         "order_id", "sales", "profit", "order_date", "ship_mode"
     ), counts, "inner")
     if grain == ROW:
