@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesframe.session import fresh_dir
-from salesframe.sources.tables import ORDER_LINE_COLUMNS, table_stream
+from salesframe.sources.tables import table_stream
 from salesframe.streaming import jobs
-from salesframe.streaming.merge import read_or_empty
 
 
 def _run(query) -> None:
@@ -21,7 +20,7 @@ def stream_order_lines_upsert(spark: SparkSession, tables_dir: str, target: str
     target = target or fresh_dir(spark, "order_lines_stream")
     stream = table_stream(spark, tables_dir, "order_lines")
     _run(jobs.upsert_order_lines(stream, f"{target}/table", f"{target}/_progress"))
-    return read_or_empty(spark, f"{target}/table", stream.schema).select(*ORDER_LINE_COLUMNS)
+    return jobs.current_order_lines(spark, f"{target}/table", stream.schema)
 
 
 def stream_monthly_revenue(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -29,9 +28,7 @@ def stream_monthly_revenue(spark: SparkSession, tables_dir: str, target: str | N
     target = target or fresh_dir(spark, "monthly_revenue_stream")
     _run(jobs.keep_monthly_revenue(table_stream(spark, tables_dir, "order_lines"), f"{target}/table",
                                    f"{target}/_progress"))
-    schema = "month string, order_count bigint, monthly_revenue double, avg_order_value double"
-    columns = ["month", "order_count", "monthly_revenue", "avg_order_value"]
-    return read_or_empty(spark, f"{target}/table", schema).select(*columns)
+    return jobs.monthly_revenue_so_far(spark, f"{target}/table")
 
 
 def stream_return_flags(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -39,10 +36,7 @@ def stream_return_flags(spark: SparkSession, tables_dir: str, target: str | None
     target = target or fresh_dir(spark, "return_flags_stream")
     _run(jobs.keep_return_flags(table_stream(spark, tables_dir, "return_marks"), f"{target}/table",
                                 f"{target}/_progress"))
-    schema = ("order_id string, return_rows bigint, true_rows bigint, returned boolean, "
-              "first_logged_at timestamp, last_logged_at timestamp")
-    columns = ["order_id", "return_rows", "true_rows", "returned", "first_logged_at", "last_logged_at"]
-    return read_or_empty(spark, f"{target}/table", schema).select(*columns)
+    return jobs.return_flags_so_far(spark, f"{target}/table")
 
 
 def landing_folder_stream_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from salesframe.functions.flags import flag_is_true
 from salesframe.functions.measures import year_month
+from salesframe.operators.quality import latest_rows
+from salesframe.operators.returns import return_flags_by_order
 from salesframe.operators.staging import ORDER_SCHEMA, typed_scan
 from salesframe.functions.valuetypes import SPARK_TYPES
-from salesframe.streaming.merge import DEFAULT_BUCKETS, read_or_empty, upsert_latest
-
-BATCH = "batch_id"
+from salesframe.streaming.batches import BATCH, read_or_empty, store_batch
 
 
 def _start(frame: DataFrame, sink, checkpoint: str, trigger: dict | None, output_mode: str = "append") -> StreamingQuery:
@@ -20,58 +20,52 @@ def _start(frame: DataFrame, sink, checkpoint: str, trigger: dict | None, output
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def upsert_order_lines(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
-                       buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
-    """Merge each delivery into the current-lines table keyed by row_id; the latest load wins.
-
-    Rows may arrive in any order and repeated: a stored row is replaced only
-    by a later ``loaded_at``, and rows sharing row_id and loaded_at are
-    identical, so arrival order cannot change the table.
-    """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch, target, "row_id", "loaded_at", buckets)
+def upsert_order_lines(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Store each delivery of order lines; :func:`current_order_lines` reads the latest version of each."""
+    return _start(stream, lambda batch, number: store_batch(batch, target, number), checkpoint, trigger)
 
-    return _start(stream, merge, checkpoint, trigger)
 
-
-def monthly_revenue_updates(stream: DataFrame) -> DataFrame:
-    """Running line count, revenue and mean line value per order month (no watermark: late rows count)."""
-    return stream.groupBy(year_month("order_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.sum("sales").alias("monthly_revenue"),
-        F.avg("sales").alias("avg_order_value"),
-    )
+def current_order_lines(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The latest load of every order line stored by :func:`upsert_order_lines`, whatever order they arrived in."""
+    return latest_rows(read_or_empty(spark, target, schema).select(*schema.names), "row_id", "loaded_at")
 
 
 def keep_monthly_revenue(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the monthly revenue table current; each batch upserts the months it changed.
+    """Store each batch's line counts and sales per order month; late rows simply add to their month."""
+    def store(batch: DataFrame, number: int) -> None:
+        store_batch(batch.groupBy(year_month("order_date").alias("month")).agg(
+            F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("revenue"), F.count("sales").alias("priced_lines"),
+        ), target, number)
 
-    The running sums live in the checkpointed aggregation state, so a
-    restart resumes them without double counting.
-    """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.withColumn(BATCH, F.lit(batch_id).cast("long")), target, "month", BATCH, buckets=1)
+    return _start(stream, store, checkpoint, trigger)
 
-    return _start(monthly_revenue_updates(stream), merge, checkpoint, trigger, "update")
 
+def monthly_revenue_so_far(spark: SparkSession, target: str) -> DataFrame:
+    """Line count, revenue and mean line value per order month over all batches stored so far."""
+    parts = read_or_empty(spark, target, "month string, lines bigint, revenue double, priced_lines bigint")
+    return parts.groupBy("month").agg(
+        F.sum("lines").alias("order_count"), F.sum("revenue").alias("monthly_revenue"),
+        F.try_divide(F.sum("revenue"), F.sum("priced_lines")).alias("avg_order_value"),
+    )
 
-def return_flag_updates(stream: DataFrame) -> DataFrame:
-    """Running per-order record counts, true-flag counts and first and last record times."""
-    return stream.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("return_rows"),
-        F.count_if(flag_is_true("returned")).alias("true_rows"),
-        F.min("logged_at").alias("first_logged_at"),
-        F.max("logged_at").alias("last_logged_at"),
-    ).withColumn("returned", F.col("true_rows") > 0)
 
+def keep_return_flags(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Store each batch's return records per order; records logged long after the order still count."""
+    def store(batch: DataFrame, number: int) -> None:
+        store_batch(return_flags_by_order(batch).drop("returned"), target, number)
 
-def keep_return_flags(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
-                      buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
-    """Keep per-order return flags current; records logged long after the order still count."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.withColumn(BATCH, F.lit(batch_id).cast("long")), target, "order_id", BATCH, buckets)
+    return _start(stream, store, checkpoint, trigger)
 
-    return _start(return_flag_updates(stream), merge, checkpoint, trigger, "update")
+
+def return_flags_so_far(spark: SparkSession, target: str) -> DataFrame:
+    """Record counts, return flag and first and last record times per order over all batches stored so far."""
+    parts = read_or_empty(spark, target, "order_id string, return_rows bigint, true_rows bigint, "
+                                         "first_logged_at timestamp, last_logged_at timestamp")
+    return parts.groupBy("order_id").agg(
+        F.sum("return_rows").alias("return_rows"), F.sum("true_rows").alias("true_rows"),
+        (F.sum("true_rows") > 0).alias("returned"),
+        F.min("first_logged_at").alias("first_logged_at"), F.max("last_logged_at").alias("last_logged_at"),
+    )
 
 
 def load_landed_orders(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -112,8 +106,6 @@ LANDED_ORDER_DDL = ", ".join(
 
 def landed_orders(spark: SparkSession, target: str) -> DataFrame:
     """Rows of the landed order table, each file from the first batch that carried it."""
-    from pyspark.sql.types import StructType
-
     table = read_or_empty(spark, f"{target}/orders", StructType.fromDDL(LANDED_ORDER_DDL))
     first = table.groupBy("file_name").agg(F.min(BATCH).alias(BATCH))
     columns = ["file_name", "line_no", *[name for name, _ in ORDER_SCHEMA]]

@@ -9,6 +9,7 @@ from salesframe.operators.returns import return_flags_by_order
 from salesframe.operators.sales import monthly_revenue
 from salesframe.operators.staging import ORDER_SCHEMA, typed_scan
 from salesframe.streaming import jobs
+from salesframe.streaming.batches import store_batch
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows
 
@@ -45,23 +46,20 @@ def test_upsert_with_restart(spark, workdir):
     lines = spark.read.parquet(f"{data_dir('odd')}/order_lines.parquet")
     inbox, rest, staged = _split_inbox(spark, lines, workdir, 6)
     target, progress = f"{workdir}/current", f"{workdir}/progress"
-    jobs.upsert_order_lines(_stream(spark, inbox, lines.schema), target, progress, buckets=8).awaitTermination()
+    jobs.upsert_order_lines(_stream(spark, inbox, lines.schema), target, progress).awaitTermination()
     _land_rest(inbox, rest, staged)
-    jobs.upsert_order_lines(_stream(spark, inbox, lines.schema), target, progress, buckets=8).awaitTermination()
-    got = spark.read.parquet(target).select(*lines.columns)
+    jobs.upsert_order_lines(_stream(spark, inbox, lines.schema), target, progress).awaitTermination()
+    got = jobs.current_order_lines(spark, target, lines.schema)
     expected = latest_rows(lines)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
-def test_replayed_merge_changes_nothing(spark, workdir):
-    from salesframe.streaming.merge import upsert_latest
-
-    lines = spark.read.parquet(f"{data_dir('sf0.001')}/order_lines.parquet")
+def test_replayed_batch_replaces_only_itself(spark, workdir):
+    marks = spark.read.parquet(f"{data_dir('odd')}/return_marks.parquet")
     target = f"{workdir}/t"
-    upsert_latest(lines, target, "row_id", "loaded_at", 4)
-    once = spark.read.parquet(target).collect()
-    upsert_latest(lines, target, "row_id", "loaded_at", 4)
-    assert sorted(map(tuple, spark.read.parquet(target).collect()), key=str) == sorted(map(tuple, once), key=str)
+    for batch in (0, 1, 1):
+        store_batch(return_flags_by_order(marks).drop("returned"), target, batch)
+    assert_same_rows(jobs.return_flags_so_far(spark, target).collect(), return_flags_by_order(marks.unionAll(marks)).collect())
 
 
 def test_monthly_revenue_stream_with_restart(spark, workdir):
@@ -71,7 +69,7 @@ def test_monthly_revenue_stream_with_restart(spark, workdir):
     jobs.keep_monthly_revenue(_stream(spark, inbox, lines.schema), target, progress).awaitTermination()
     _land_rest(inbox, rest, staged)
     jobs.keep_monthly_revenue(_stream(spark, inbox, lines.schema), target, progress).awaitTermination()
-    got = spark.read.parquet(target).select("month", "order_count", "monthly_revenue", "avg_order_value")
+    got = jobs.monthly_revenue_so_far(spark, target)
     assert_same_rows(got.collect(), monthly_revenue(lines).collect())
 
 
@@ -79,11 +77,10 @@ def test_return_flags_stream_with_restart(spark, workdir):
     marks = spark.read.parquet(f"{data_dir('odd')}/return_marks.parquet")
     inbox, rest, staged = _split_inbox(spark, marks, workdir, 4)
     target, progress = f"{workdir}/flags", f"{workdir}/progress"
-    jobs.keep_return_flags(_stream(spark, inbox, marks.schema), target, progress, buckets=4).awaitTermination()
+    jobs.keep_return_flags(_stream(spark, inbox, marks.schema), target, progress).awaitTermination()
     _land_rest(inbox, rest, staged)
-    jobs.keep_return_flags(_stream(spark, inbox, marks.schema), target, progress, buckets=4).awaitTermination()
-    cols = ["order_id", "return_rows", "true_rows", "returned", "first_logged_at", "last_logged_at"]
-    assert_same_rows(spark.read.parquet(target).select(*cols).collect(), return_flags_by_order(marks).collect())
+    jobs.keep_return_flags(_stream(spark, inbox, marks.schema), target, progress).awaitTermination()
+    assert_same_rows(jobs.return_flags_so_far(spark, target).collect(), return_flags_by_order(marks).collect())
 
 
 def test_landing_stream_loads_each_file_once(spark, workdir):
