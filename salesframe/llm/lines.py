@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from salesframe.llm.common import possible, slices_of, stored
 from salesframe.llm.components import connected_components
 
-#: Characters in a shingle; a shorter line is one shingle. Shorter shingles than this recur in unrelated long lines.
-SHINGLE = 12
+#: Characters in a shingle; a shorter line is one shingle. One changed character breaks as many shingles.
+SHINGLE = 8
 #: Two lines at this Jaccard similarity of their shingle sets are the same line.
 ALIKE = 0.8
 #: 12 bands of 4 minima: lines at 0.8 share a band with a chance of 99.8 %.
@@ -193,7 +193,7 @@ def keep_lines(text: str, dropped: set[int]) -> str:
 def deduplicated(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) with every line kept once in the whole corpus, and its ``repeats``.
 
-    Lines are the same if 0.8 of their 12-character shingles are shared, directly or through a
+    Lines are the same if 0.8 of their 8-character shingles are shared, directly or through a
     chain of such lines; one stays, and the rest go from their texts. Lines of white space
     only stay. Rows of equal id and text count as one document and stay alike. Null texts stay
     null, and a text all of whose lines are repeats becomes empty. A column named ``repeats``

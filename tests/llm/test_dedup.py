@@ -97,6 +97,19 @@ def test_similar_lines_stay_once(spark):
     assert texts == sorted([(0, "no id\n" + variant[3]), (1, first), (2, ""), (3, "own\n"), (4, None), (5, ""), (6, ""), (6, "")], key=str)
 
 
+def test_short_lines_with_one_change_are_the_same(spark):
+    rng = random.Random(9)
+
+    def line(size):
+        return "".join(rng.choice("abcdefghijklmnop ") for _ in range(size - 2)).join("<>")
+
+    character, word = [line(90) for _ in range(10)], [line(115) for _ in range(10)]
+    changed = [x[:45] + "#" + x[46:] for x in character] + [x[:50] + "WORD" + x[54:] for x in word]
+    docs = spark.createDataFrame([(1, "\n".join(character + word)), (2, "\n".join(changed))], "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in lines.deduplicated(docs).collect()}
+    assert texts == {1: "\n".join(character + word), 2: ""}
+
+
 def test_no_documents_no_lines(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert lines.deduplicated(empty).count() == 0
