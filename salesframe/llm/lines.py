@@ -20,8 +20,8 @@ SHINGLE = 8
 ALIKE = 0.8
 #: 12 bands of 4 minima: lines at 0.8 share a band with a chance of 99.8 %.
 BANDS, ROWS = 12, 4
-#: Further lines of a band that its unmatched lines are compared with.
-HEADS = 4
+#: Lines on which the shingles' frequencies are estimated.
+SAMPLE = 20_000
 BLANKS = " \t\n\v\f\r"
 _M = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.random.default_rng(3).integers(1, 2**63, ROWS, dtype=np.uint64) | np.uint64(1)
@@ -33,12 +33,8 @@ def line_key(line: str) -> int:
     return value - (value >> 63 << 64)
 
 
-def signatures(lines: list[str]) -> np.ndarray:
-    """Band keys of each line, a row of ``BANDS`` signed numbers.
-
-    Every shingle is hashed once; the hash picks one of the signature's bins, which keeps its
-    smallest value. A bin that stays empty borrows from the next filled one.
-    """
+def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all lines' shingles, line after line, and how many each line has."""
     padded = [x if len(x) >= SHINGLE else x.ljust(SHINGLE, "\0") for x in lines]
     codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.uint64)
     sizes = np.array([len(x) for x in padded])
@@ -54,9 +50,18 @@ def signatures(lines: list[str]) -> np.ndarray:
         valid[ends - back] = False
     hashes = hashes[valid[:len(hashes)]]
     hashes = (hashes ^ (hashes >> np.uint64(31))) * _M
-    hashes ^= hashes >> np.uint64(29)
+    return hashes ^ (hashes >> np.uint64(29)), sizes - SHINGLE + 1
+
+
+def signatures(lines: list[str]) -> np.ndarray:
+    """Band keys of each line, a row of ``BANDS`` signed numbers.
+
+    Every shingle is hashed once; the hash picks one of the signature's bins, which keeps its
+    smallest value. A bin that stays empty borrows from the next filled one.
+    """
+    hashes, sizes = shingle_hashes(lines)
     bins = BANDS * ROWS
-    place = np.repeat(np.arange(len(lines)) * bins, sizes - SHINGLE + 1) + (hashes % np.uint64(bins)).astype(np.int64)
+    place = np.repeat(np.arange(len(lines)) * bins, sizes) + (hashes % np.uint64(bins)).astype(np.int64)
     table = np.full(len(lines) * bins, np.iinfo(np.uint64).max, np.uint64)
     np.minimum.at(table, place, hashes)
     table = table.reshape(len(lines), bins)
@@ -135,14 +140,64 @@ def checked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return stored(both.mapInPandas(run, "a long, b long"), "alike")
 
 
+def rare_shingles(lines: list[str], common: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(line, shingle, rank, size): the rarest shingles of each line, so many that alike lines share one.
+
+    Lines whose sets share ``ALIKE`` of their shingles can't differ in more than the rest, so one
+    of the first (1 - ``ALIKE``) * size + 1 is shared, whatever the order, if it is the same for
+    all lines. ``common`` counts shingles by hash and puts the rare ones first.
+    """
+    hashes, sizes = shingle_hashes(lines)
+    owner = np.repeat(np.arange(len(lines)), sizes)
+    order = np.lexsort((hashes, common[(hashes % np.uint64(len(common))).astype(np.int64)], owner))
+    hashes, owner = hashes[order], owner[order]
+    new = np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))
+    hashes, owner = hashes[new], owner[new]
+    size = np.bincount(owner, minlength=len(lines))
+    rank = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
+    size = size[owner]
+    first = rank <= size - np.ceil(ALIKE * size - 1e-9)
+    return owner[first], hashes[first].view(np.int64), rank[first], size[first]
+
+
+def close_pairs(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (line, head) of ``lines`` (line, root) with different roots, among them all that are alike.
+
+    Lines are paired if they share a rare shingle and neither their sizes nor its ranks rule out
+    that they are alike.
+    """
+    share = min(1.0, SAMPLE / max(texts.count(), 1))
+    drawn = texts.where(F.pmod(F.xxhash64("line"), F.lit(1_000_000)) < int(share * 1_000_000)).select("content").limit(2 * SAMPLE)
+    common = np.zeros(1 << 18, np.int64)  # only puts shingles in order, so a sample is enough
+    for a, b in slices_of(sample := [r.content for r in drawn.collect()]):
+        common += np.bincount((shingle_hashes(sample[a:b])[0] % np.uint64(len(common))).astype(np.int64), minlength=len(common))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            names, roots, contents = batch["line"].to_numpy(), batch["root"].to_numpy(), batch["content"].tolist()
+            for a, b in slices_of(contents, 200_000):
+                owner, shingle, rank, size = rare_shingles(contents[a:b], common)
+                yield pd.DataFrame({"shingle": shingle, "line": names[a:b][owner], "root": roots[a:b][owner], "rank": rank, "size": size})
+
+    rare = stored(lines.join(texts.withColumnRenamed("line", "_line"), F.col("line") == F.col("_line")).select("line", "root", "content")
+                  .mapInPandas(run, "shingle long, line long, root long, rank int, size int"), "rare")
+    shared = stored(rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.mode("root").alias("main"))
+                    .where("low < high").select("shingle", "main"), "shared")
+    rare = stored(possible(rare, "shingle", shared).join(shared, "shingle"), "rare")
+    x, y = rare.where("root <> main").alias("x"), rare.alias("y")  # lines of the largest component needn't meet each other
+    return x.join(y, F.expr(f"""x.shingle = y.shingle and x.root <> y.root and (y.root = y.main or x.line < y.line)
+        and least(x.size, y.size) >= {ALIKE} * greatest(x.size, y.size)
+        and least(x.size - x.rank, y.size - y.rank) * {1 + ALIKE} >= {ALIKE} * (x.size + y.size) - 1e-6""")) \
+        .select("x.line", F.col("y.line").alias("head"))
+
+
 def same_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """(node, root) for lines that others resemble; lines are the same if their roots are equal.
 
     Each band compares its lines with one of them, another one in every band, which joins
-    large groups of variants in a few comparisons a line. Bands that still hold lines of
-    different components then compare these with ``HEADS`` more of their lines. Groups of up
-    to ``HEADS`` + 1 lines have then been compared in full. In a larger group a line is found
-    unless it differs from all the lines drawn in each of the bands that it shares.
+    large groups of variants in a few comparisons a line. Lines of bands that still hold
+    different components are then compared with all others that can be alike, so every two
+    alike lines that share a band are in one component.
     """
     banded = lines.select("line", F.explode("bands").alias("band"))
     heads = stored(banded.groupBy("band").agg(
@@ -153,13 +208,10 @@ def same_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     links = checked(_pairs(members.select("line", "head")), texts)
     roots = connected_components(links)
     placed = stored(members.join(roots.withColumnRenamed("node", "line"), "line", "left")
-                    .select("band", "line", "head", F.coalesce("root", "line").alias("root")), "placed")
-    drawn = [F.min(F.struct(F.xxhash64("line", F.lit(k)).alias("rank"), "line", "root")) for k in range(HEADS)]
-    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.array(
-        *drawn).alias("drawn")).where("low < high").select("band", F.explode(F.array_distinct(F.transform(
-            "drawn", lambda d: F.struct(d["line"].alias("line"), d["root"].alias("root"))))).alias("other"))
-    rest = placed.join(stored(mixed, "drawn"), "band").where("root <> other.root")
-    more = checked(_pairs(rest.select("line", F.col("other.line").alias("head"))), texts)
+                    .select("band", "line", F.coalesce("root", "line").alias("root")), "placed")
+    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
+    rest = stored(possible(placed, "band", stored(mixed, "mixed")).select("line", "root").distinct(), "rest")
+    more = checked(_pairs(close_pairs(rest, texts)), texts)
     return roots if more.isEmpty() else connected_components(links.unionAll(more))
 
 

@@ -110,6 +110,17 @@ def test_short_lines_with_one_change_are_the_same(spark):
     assert texts == {1: "\n".join(character + word), 2: ""}
 
 
+def test_all_alike_lines_of_a_mixed_band_are_linked(spark):
+    rng = random.Random(10)
+    first = ["".join(rng.choice("abcdefghijklmnop ") for _ in range(100)) for _ in range(40)]
+    second = [x[:50] + "#" + x[51:] for x in first]
+    docs = spark.createDataFrame([(1, "\n".join(first + second))], "doc_id long, text string")
+    signed = spark.createDataFrame([(lines.line_key(x), [1]) for x in first + second], "line long, bands array<long>")
+    root = {r.node: r.root for r in lines.same_lines(signed, docs).collect()}
+    assert all(root[lines.line_key(a)] == root[lines.line_key(b)] for a, b in zip(first, second))
+    assert len(set(root.values())) == 40
+
+
 def test_no_documents_no_lines(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert lines.deduplicated(empty).count() == 0
