@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesframe.llm.common import stored
+from salesframe.llm.common import possible, stored
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -22,7 +22,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Terms are separated by ASCII characters other than letters and digits.
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: Terms this near to personal data, on either side, may give it away.
+#: Terms that stood this near to personal data, on either side, are judged.
 REACH = 6
 #: Characters searched for them.
 SIDE = 120
@@ -77,18 +77,23 @@ def _signed(text: str) -> int:
     return value - (value >> 63 << 64)
 
 
+def entity_of(text: str, start: int, kind: int, end: int) -> int:
+    """A hash of whom or what a piece of personal data stands for, however it is written."""
+    value = text[start:end].lower()
+    return _signed(KINDS[kind] + ":" + (value if kind < 2 else re.sub("[^0-9]", "", value)))
+
+
 def neighbours(text: str, found: list[tuple[int, int, int]]) -> list[dict]:
-    """The terms near each piece of personal data, with their places; parts of other personal data aren't terms."""
+    """The terms near each piece of personal data; parts of other personal data aren't terms."""
     near = []
     for start, kind, end in found:
-        value = text[start:end].lower()
-        entity = _signed(KINDS[kind] + ":" + (value if kind < 2 else re.sub("[^0-9]", "", value)))
+        entity = entity_of(text, start, kind, end)
         low, high = max(0, start - SIDE), min(len(text), end + SIDE)
         before = [(low + m.start(), low + m.end()) for m in TERM.finditer(text[low:start]) if low == 0 or m.start()]
         after = [(end + m.start(), end + m.end()) for m in TERM.finditer(text[end:high]) if high == len(text) or end + m.end() < high]
         terms = [(a, b) for a, b in [*before[-REACH:], *after[:REACH]] if not any(a < e and s < b for s, _, e in found)]
         context = _signed(" ".join(text[a:b].lower() for a, b in terms))
-        near += [{"entity": entity, "term": _signed(text[a:b].lower()), "context": context, "start": a, "end": b} for a, b in terms]
+        near += [{"entity": entity, "term": _signed(text[a:b].lower()), "context": context} for a, b in terms]
     return near
 
 
@@ -103,55 +108,94 @@ def base_findings(docs: DataFrame) -> DataFrame:
                 kinds = [k for _, k, _ in found]
                 rows.append((_signed(text), *map(kinds.count, range(4)),
                              [{"start": a, "kind": KINDS[k], "end": b} for a, k, b in found],
-                             neighbours(text, found)))
-            out = pd.DataFrame(rows, columns=["text_key", *[f"n_{k}" for k in KINDS], "base", "near"])
+                             list({entity_of(text, *x) for x in found}), neighbours(text, found)))
+            out = pd.DataFrame(rows, columns=["text_key", *[f"n_{k}" for k in KINDS], "base", "entities", "near"])
             yield pd.concat([batch[["doc_id"]].reset_index(drop=True), out], axis=1)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, text_key long, " + "".join(
         f"n_{k} long, " for k in KINDS) + "base array<struct<start: int, kind: string, end: int>>, "
-        "near array<struct<entity: long, term: long, context: long, start: int, end: int>>")
+        "entities array<long>, near array<struct<entity: long, term: long, context: long>>")
+
 
+def words_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc_id, text_key and term for each different word of every row that is among the terms ``wanted``."""
+    words = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(F.split(F.lower("text"), BREAK))).alias("word"))
+    return possible(words.select("doc_id", "text_key", F.xxhash64("word").alias("term")), "term", wanted).join(wanted, "term")
 
-def disclosures(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """(entity, term, share): terms that disclose at least ``GENERALISE`` of an entity's information.
+
+def disclosures(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(term, share): terms that disclose at least ``GENERALISE`` of an entity's information; and the texts that hold them.
 
     The share is the pointwise mutual information of term and entity over the entity's own
     information, -log p(entity): 1 if the entity always is in the text when the term is, 0 if
-    the term says nothing. Probabilities are shares of all documents.
+    the term says nothing. Probabilities are shares of all documents, and a document counts
+    wherever in it the two stand. Judged are terms that stood near the entity in ``SUPPORT``
+    different surroundings.
     """
-    near = findings.select("doc_id", "text_key", F.explode("near").alias("n")).select("doc_id", "text_key", "n.*")
-    texts = near.select("doc_id", "text_key", "entity", "term", "context").distinct()
-    together = texts.groupBy("entity", "term", "context").agg(F.count("*").alias("n")) \
-        .groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count("*").alias("contexts")).where(f"contexts >= {SUPPORT}")
-    together = stored(together, "together")
-    entities = near.select("doc_id", "text_key", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), BREAK))).alias("word")) \
-        .select(F.xxhash64("word").alias("term"))
-    terms = stored(words.join(together.select("term").distinct(), "term", "left_semi").groupBy("term")
-                   .agg(F.count("*").alias("n_term")), "terms")
-    everything = F.lit(float(max(findings.count(), 2)))
-    joined = together.join(entities, "entity").join(terms, "term")
-    given = F.least(F.col("both") / F.col("n_term"), F.lit(1.0))
-    own = F.log(everything / F.col("n_entity"))
-    return joined.select("entity", "term", F.when(own > 0, 1 + F.log(given) / own).otherwise(0.0).alias("share")) \
-        .where(F.col("share") >= GENERALISE)
+    near = findings.select(F.explode("near").alias("n")).select("n.*").distinct().groupBy("entity", "term") \
+        .agg(F.count("*").alias("contexts")).where(f"contexts >= {SUPPORT}").select("entity", "term")
+    near = stored(near, "near")
+    entities = findings.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
+    terms = stored(words_of(docs, near.select("term").distinct()).groupBy("term").agg(F.count("*").alias("n_term")), "terms")
+    own = F.log(F.lit(float(max(findings.count(), 2))) / F.col("n_entity"))
+
+    def share(both):
+        return F.when(own > 0, 1 + F.log(F.least(both / F.col("n_term"), F.lit(1.0))) / own).otherwise(0.0)
+
+    # Terms in so many texts that they can't reach the share are common words; the others are few.
+    judged = stored(near.join(entities, "entity").join(terms, "term").where(share(F.col("n_entity")) >= GENERALISE), "judged")
+    held = stored(words_of(docs, judged.select("term").distinct()).groupBy("doc_id", "text_key", "term").agg(F.count("*").alias("n")), "held")
+    owners = findings.where("size(entities) > 0").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "entities").distinct()
+    together = held.join(owners, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))) \
+        .join(judged.groupBy("term").agg(F.collect_set("entity").alias("near")), "term") \
+        .select("term", "n", F.explode(F.array_intersect("near", "entities")).alias("entity")).groupBy("entity", "term").agg(F.sum("n").alias("both"))
+    telling = judged.join(together, ["entity", "term"]).select("term", share(F.col("both")).alias("share")) \
+        .where(F.col("share") >= GENERALISE).groupBy("term").agg(F.max("share").alias("share"))
+    return telling, held
+
+
+def places(text: str, kinds: dict[int, str]) -> list[dict]:
+    """Spans of all terms of a text that ``kinds`` has by their hash, outside personal data."""
+    found, spans, at, reach = personal_data(text), [], 0, 0
+    for m in TERM.finditer(text):
+        while at < len(found) and found[at][0] < m.end():
+            reach, at = max(reach, found[at][2]), at + 1
+        kind = kinds.get(_signed(m[0].lower())) if reach <= m.start() else None
+        if kind:
+            spans.append({"start": m.start(), "kind": kind, "end": m.end()})
+    return spans
+
+
+def telling_terms(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """_id, _key and the spans (``added``) of disclosing terms for every text that holds some."""
+    telling, held = disclosures(docs, findings)
+    told = stored(held.join(telling, "term").groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.collect_list(F.struct(
+        "term", F.when(F.col("share") >= REMOVE, "remove").otherwise("general").alias("kind"))).alias("terms")), "told")
+    texts = possible(docs.select("doc_id", "text", F.xxhash64("text").alias("_key")), "_key", told).withColumnRenamed("_key", "_text_key")
+    both = texts.join(told, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[["_id", "_key"]].assign(added=[
+                places(t, {x["term"]: x["kind"] for x in terms}) for t, terms in zip(batch["text"], batch["terms"])])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return both.select("_id", "_key", "text", "terms").mapInPandas(
+        run, f"_id {kind}, _key long, added array<struct<start: int, kind: string, end: int>>").dropDuplicates(["_id", "_key"])
 
 
 def find(docs: DataFrame) -> DataFrame:
     """All spans to be masked in every row of ``docs`` (doc_id, text).
 
     Returns doc_id, text_key (a hash of the text), n_email, n_ip, n_card, n_phone, base (the
-    personal data itself) and spans: base and, by the corpus's own statistics, the nearby
-    terms that give an entity away, of kind ``general`` (to be generalised) or ``remove``.
-    Null and empty texts have no spans. Repeated rows all return, with the same spans.
+    personal data itself) and spans: base and, by the corpus's own statistics, the terms that
+    give an entity away, wherever they stand in any text, of kind ``general`` (to be
+    generalised) or ``remove``. Null and empty texts have no spans. Repeated rows all return,
+    with the same spans.
     """
     findings = stored(base_findings(docs), "findings")
-    telling = stored(disclosures(docs, findings), "disclosures")
-    near = findings.select("doc_id", "text_key", F.explode("near").alias("n")).select("doc_id", "text_key", "n.*")
-    added = near.join(telling, ["entity", "term"]).groupBy("doc_id", "text_key", "start", "end").agg(F.max("share").alias("share")) \
-        .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.collect_list(F.struct(
-            "start", F.when(F.col("share") >= REMOVE, "remove").otherwise("general").alias("kind"), "end")).alias("added"))
+    added = stored(telling_terms(docs, findings), "added")
     joined = findings.join(added, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
     kinds = F.array(*[F.lit(k) for k in (*KINDS, "general", "remove")])
     ranked = F.transform(F.concat("base", "added"), lambda s: F.struct(s["start"], F.array_position(kinds, s["kind"]), s["kind"], s["end"]))

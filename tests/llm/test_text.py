@@ -55,6 +55,20 @@ def test_terms_that_always_stand_by_an_address_are_masked(spark):
     assert texts[20] == noise_rows[0][1] and texts[70] is None
 
 
+def test_disclosing_terms_are_masked_wherever_they_stand(spark):
+    rng = random.Random(11)
+
+    def noise():
+        return " ".join(rng.choice(["sun", "sea", "sky", "hill", "tree", "road"]) for _ in range(30))
+
+    near = [(i, f"{noise()} Quillon ann@example.com {noise()} Quillon") for i in range(4)]
+    far = [(i, f"Quillon {noise()} ann@example.com {noise()}") for i in range(4, 12)]
+    docs = spark.createDataFrame([*near, *far, (12, f"{noise()} quillon"), *[(i, noise()) for i in range(20, 400)]], "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in pii.sanitised(docs).collect()}
+    assert not any("quillon" in t.lower() for t in texts.values())
+    assert all("<email>" in texts[i] for i in range(12)) and texts[20] == docs.where("doc_id = 20").first().text
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(0, 3), max_size=60))
 def test_repeated_windows_by_definition(numbers):
