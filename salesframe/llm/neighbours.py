@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salesframe.llm.common import stored
 
-#: Vectors compared with a batch of queries at once.
+#: Vectors, and queries, that one task compares with each other.
 BLOCK = 4096
 
 
@@ -123,8 +123,8 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20, parts: int = 16
     ``vectors`` has vec_id and embedding; ``is_query`` picks the queries among them. The router
     is fitted on about ``sample`` vectors, drawn by a hash of their id; all vectors are then
     indexed, each in its most probable partition. Queries go to several partitions and are
-    compared exactly with every vector there, in blocks that never grow, so a partition with a
-    third of all vectors is only more blocks. Vectors that are null, zero or not finite take no
+    compared exactly with every vector there. Vectors and queries meet in blocks that never grow,
+    so a partition with a third of all vectors, or of all queries, is only more blocks. Vectors that are null, zero or not finite take no
     part; repeated rows take part once per row. Fewer candidates than k all return.
     """
     rows = stored(usable(vectors).withColumn("is_query", F.coalesce(is_query, F.lit(False))), "vectors")
@@ -141,12 +141,23 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20, parts: int = 16
 
     routed = stored(rows.mapInPandas(route, "vec_id long, embedding array<double>, is_query boolean, parts array<int>"), "routed")
     home = routed.withColumn("part", F.col("parts")[0])
-    sizes = home.groupBy("part").count().collect()  # a row for each partition
-    blocks = F.create_map(*[F.lit(int(x)) for r in sizes for x in (r.part, -(-r["count"] // BLOCK))]) if sizes else F.create_map(F.lit(0), F.lit(1))
-    indexed = home.select("part", F.pmod(F.xxhash64("vec_id"), blocks[F.col("part")]).cast("int").alias("block"), "vec_id", "embedding")
-    asked = routed.where("is_query").select(F.explode("parts").alias("part"), F.col("vec_id"), "embedding")
-    asked = asked.where(blocks[F.col("part")].isNotNull()) \
-        .select("part", F.explode(F.sequence(F.lit(0), blocks[F.col("part")] - 1)).alias("block"), "vec_id", "embedding")
+    asked = routed.where("is_query").select(F.explode("parts").alias("part"), "vec_id", "embedding")
+
+    def counted(rows: DataFrame) -> F.Column:
+        """How many blocks the rows of each part make."""
+        sizes = rows.groupBy("part").count().collect()  # a row for each partition
+        return F.create_map(*[F.lit(int(x)) for r in sizes for x in (r.part, -(-r["count"] // BLOCK))]) if sizes else F.create_map(F.lit(0), F.lit(1))
+
+    def dealt(rows: DataFrame, own: F.Column, other: F.Column, names: list[str]) -> DataFrame:
+        """Each row in one of its own blocks, once for every block of the other side."""
+        return rows.where(other[F.col("part")].isNotNull()).select(
+            "part", F.pmod(F.xxhash64("vec_id"), own[F.col("part")]).cast("int").alias(names[0]),
+            F.explode(F.sequence(F.lit(0), other[F.col("part")] - 1)).alias(names[1]), "vec_id", "embedding")
+
+    home = home.select("part", "vec_id", "embedding")
+    blocks, query_blocks = counted(home), counted(asked)
+    indexed = dealt(home, blocks, query_blocks, ["block", "query_block"])
+    asked = dealt(asked, query_blocks, blocks, ["query_block", "block"])
 
     def search(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(block):
@@ -155,7 +166,7 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20, parts: int = 16
         return pd.concat([top(np.stack(q["embedding"].to_list()), q["vec_id"].to_numpy(), those, ids, k)
                           for q in (queries.iloc[i:i + 512] for i in range(0, len(queries), 512))])
 
-    found = asked.groupBy("part", "block").cogroup(indexed.groupBy("part", "block")) \
+    found = asked.groupBy("part", "block", "query_block").cogroup(indexed.groupBy("part", "block", "query_block")) \
         .applyInPandas(search, "query_id long, vec_id long, score double")
     best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id"))), 1, k)
     return found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("rank", "hit")) \

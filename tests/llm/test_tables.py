@@ -113,6 +113,26 @@ def test_neighbours_recall_and_ties(spark):
     assert hits >= 0.9 * 20 * len(got)
 
 
+def test_no_task_holds_more_than_a_block_of_queries(spark, monkeypatch):
+    sizes = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(neighbours, "BLOCK", 50)
+    whole = neighbours.top
+
+    def top(queries, query_ids, vectors, ids, k):
+        sizes.add(int(len(queries) > 100 or len(vectors) > 100))
+        return whole(queries, query_ids, vectors, ids, k)
+
+    monkeypatch.setattr(neighbours, "top", top)
+    vectors = np.random.default_rng(2).normal(size=(400, 4))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(rows, F.lit(True), k=3, parts=1).collect()
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, axis=1)[:, :3]
+    assert {(r.query_id, r.rank): r.vec_id for r in found} == {(q, k + 1): best[q, k] for q in range(400) for k in range(3)}
+    assert sizes.value == 0
+
+
 def test_few_vectors_all_return(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [0.5, 0.0])], "vec_id long, embedding array<float>")
     found = neighbours.nearest(few, F.col("vec_id") == 0).collect()
