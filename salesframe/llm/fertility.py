@@ -22,6 +22,13 @@ _MIX = np.random.default_rng(8).integers(1, 2**63, WINDOW, dtype=np.uint64) | np
 MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
 #: A measure is out of band beyond this many interquartile ranges from the quartiles of its language.
 FENCE = 3.0
+#: Different texts that a band needs; a smaller group is judged by its language's band, or by that of all texts.
+FEW = 30
+#: Limits that hold whatever the corpus, by the UTF-8 bytes that a script's characters take: least characters per
+#: token, largest share of byte-fallback tokens. The vocabulary has few pieces of scripts beyond Latin.
+OUTER = {1: (1.2, 0.2), 2: (0.3, 1.0), 3: (0.2, 1.0)}
+#: Least token entropy in any script.
+LEAST_ENTROPY = 0.3
 
 
 def repeated_words(numbers: np.ndarray) -> int:
@@ -76,11 +83,12 @@ def measured(docs: DataFrame, language: str = "lang", model: str | None = None)
                 encoder.learn([w for x in words for w in x])
                 rows = [measures(t, w, encoder) for t, w in zip(texts[a:b], words)]
                 found = pd.DataFrame(rows, columns=[*COUNTS, *MEASURES])
-                yield pd.concat([batch[["doc_id", "language"]].iloc[a:b].reset_index(drop=True), found], axis=1)
+                found["char_bytes"] = [sum(map(len, w)) / max(n, 1) for w, n in zip(words, found["word_chars"])]
+                yield pd.concat([batch[["doc_id", "language", "text_key"]].iloc[a:b].reset_index(drop=True), found], axis=1)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col(language).cast("string").alias("language"), "text").mapInPandas(
-        run, f"doc_id {kind}, language string, " + ", ".join([f"{c} long" for c in COUNTS] + [f"{m} double" for m in MEASURES]))
+    return docs.select("doc_id", F.col(language).cast("string").alias("language"), F.xxhash64("text").alias("text_key"), "text").mapInPandas(
+        run, f"doc_id {kind}, language string, text_key long, " + ", ".join([f"{c} long" for c in COUNTS] + [f"{m} double" for m in (*MEASURES, "char_bytes")]))
 
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -91,21 +99,31 @@ def judge(docs: DataFrame, language: str = "lang", model: str | None = None) ->
 
     Texts under 20 words, or with over 30 % of their words in repeated windows, fail outright
     (``base_failed``). Of the others, ``kept`` are those whose measures all lie within the
-    band of their language; the bands are the quartiles over all its documents of similar
-    length (within a power of 2), widened by ``FENCE`` interquartile ranges. Documents without a language form a group of their own.
+    band of their language and within the limits of their script. The bands are the quartiles over
+    the language's different texts of similar length (within a power of 2), widened by ``FENCE``
+    interquartile ranges; copies count once. Groups under ``FEW`` texts take the band of their
+    whole language, or of the corpus. Documents without a language form a group of their own.
     Null and empty texts fail.
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     found = stored(measured(docs, language, model).withColumn("base_failed", failed), "fertility")
-    length = F.floor(F.log2("n_words")).alias("length")
-    quartiles = found.where("not base_failed").groupBy(F.col("language").alias("band_language"), length).agg(
-        *[F.percentile_approx(m, [0.25, 0.75], 10_000).alias(f"{m}_band") for m in MEASURES])
-    checks = F.lit(True)
+    found = found.withColumn("length", F.floor(F.log2("n_words")))
+    texts = found.where("not base_failed").dropDuplicates(["language", "text_key"])
+    joined = found
+    for level, keys in enumerate((["language", "length"], ["language"], [])):
+        bands = texts.groupBy(*[F.col(k).alias(f"{k}_{level}") for k in keys]).agg(F.count("*").alias("n"), F.struct(*[
+            F.percentile_approx(m, [0.25, 0.75], 10_000).alias(m) for m in MEASURES]).alias(f"band_{level}"))
+        same = F.lit(True)
+        for k in keys:
+            same &= F.col(k).eqNullSafe(F.col(f"{k}_{level}"))
+        joined = joined.join(F.broadcast(bands.where(F.col("n") >= (FEW if keys else 1)).drop("n")), same, "left")
+    band = F.coalesce("band_0", "band_1", "band_2")
+    checks = F.col("token_entropy") >= LEAST_ENTROPY
+    for size, (least, most) in OUTER.items():
+        checks &= (F.least(F.round("char_bytes"), F.lit(3)) != size) | (F.col("chars_per_token") >= least) & (F.col("fallback_share") <= most)
     for m in MEASURES:
-        low, high = F.col(f"{m}_band")[0], F.col(f"{m}_band")[1]
+        low, high = band[m][0], band[m][1]
         reach = FENCE * F.greatest(high - low, F.lit(0.01))
         checks &= F.col(m).between(low - reach, high + reach)
-    same = F.col("language").eqNullSafe(F.col("band_language")) & (F.floor(F.log2("n_words")) == F.col("length"))
-    joined = found.join(quartiles, same, "left")
     return joined.select("doc_id", *COUNTS, "base_failed",
                          (~F.col("base_failed") & F.coalesce(checks, F.lit(False))).alias("kept"), *MEASURES)

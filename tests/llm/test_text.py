@@ -91,6 +91,20 @@ def test_text_that_doesnt_fit_its_language_is_rejected(spark):
     assert (found[504].n_words, found[504].n_repeat_words, found[500].word_chars) == (72, 72, 700)
 
 
+def test_copies_and_lone_lengths_set_no_band(spark):
+    rng = random.Random(12)
+    words = ["people", "water", "under", "the", "of", "and", "house", "great", "little", "world", "where", "through"]
+
+    def junk(n):  # made-up garbage
+        return " ".join("".join(rng.choice("#$%&*") for _ in range(6)) + "x" for _ in range(n))
+
+    copied = junk(150)
+    rows = [(i, " ".join(rng.choice(words) for _ in range(130 + i)), "en") for i in range(100)]
+    rows += [(i, copied, "en") for i in range(200, 400)] + [(500, junk(3000), "en"), (501, junk(150), "xx")]
+    found = {r.doc_id: r.kept for r in fertility.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert {i for i, kept in found.items() if kept} == set(range(100))
+
+
 def test_segments_are_the_best_ones():
     rng = random.Random(3)
     for _ in range(200):
