@@ -6,29 +6,52 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesframe.llm.common import numbered, slices_of, stored
-from salesframe.llm.pieces import read_model, word_pieces
+from salesframe.llm.pieces import WordPieces, kept, read_model
+from salesframe.llm.transducer import SPACE, Transducer
+
+
+def chunk_pieces(model: bytes) -> WordPieces:
+    """Pieces of the chunks that ``machine.chunks`` cuts a text into; together they are the pieces of the text.
+
+    The library is faster but puts its prefix before every text, so it encodes the chunks that start with it.
+    """
+    def make() -> WordPieces:
+        machine, library = Transducer(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+        skip = len(machine.prefix)
+
+        def encode(chunks: list[str]) -> list[list[int]]:
+            whole = [c.startswith(machine.prefix) and len(c) > skip for c in chunks]
+            found = iter(library.encode([c[skip:].replace(SPACE, " ") for c, w in zip(chunks, whole) if w], num_threads=1))
+            return [next(found) if w else machine.path(c) for c, w in zip(chunks, whole)]
+
+        table = WordPieces(encode)
+        table.machine = machine
+        return table
+
+    return kept("chunks", model, make)
 
 
 def token_lengths(docs: DataFrame, model: str | None = None) -> DataFrame:
     """doc_id and n_tokens of every row of ``docs`` (doc_id, text).
 
-    Every word is encoded on its own by a public SentencePiece vocabulary, and every line
-    break is one token more. Null and empty texts have none.
+    Tokens are the pieces of the whole text, white space included, in a public SentencePiece
+    vocabulary. Null and empty texts have none.
     """
     data = read_model(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = word_pieces(data)
+        encoder = chunk_pieces(data)
         for batch in batches:
             texts, counts = [t or "" for t in batch["text"]], []
             for a, b in slices_of(texts):
-                words = [t.encode().split() for t in texts[a:b]]
-                encoder.learn([w for x in words for w in x])
-                counts += [int(encoder.lengths(encoder.numbers(w)).sum()) + t.count("\n") for w, t in zip(words, texts[a:b])]
+                chunks = [encoder.machine.chunks(t) for t in texts[a:b]]
+                encoder.learn([c for x in chunks for c in x])
+                counts += [int(encoder.lengths(encoder.numbers(x)).sum()) for x in chunks]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": counts})
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -5,9 +5,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from salesframe.llm import neighbours, packing, sharding, warc
+from salesframe.llm.pieces import read_model
 
 
 @pytest.mark.parametrize("n", [1, 2, 3, 7, 100, 999, 1001])
@@ -44,6 +46,13 @@ def test_boundaries_waste_the_least_padding():
         assert padded(packing.best_boundaries(lengths, counts, k)) == best
 
 
+def test_lengths_are_those_of_the_encoded_text(spark):
+    texts = ["a\tb\t12\n" * 50, "def f():\n\t\treturn 1\n" * 9, "if x:\n        y  =  2\n\n\n" * 9, " ", "  two ", "\n", "a \n b", "plain words", "é 日本\t😀", ""]
+    library = sentencepiece.SentencePieceProcessor(model_proto=read_model())
+    docs = spark.createDataFrame([*enumerate(texts), (99, None)], "doc_id long, text string")
+    assert {r.doc_id: r.n_tokens for r in packing.token_lengths(docs).collect()} == {i: len(library.encode(t)) for i, t in enumerate(texts)} | {99: 0}
+
+
 def test_batches_hold_every_token_once_within_budget(spark):
     rows = [(i, (i * 37) % 300) for i in range(400)] + [(900, 2500), (901, 0), (902, None), (5, 185)]
     found = packing.pack(spark.createDataFrame(rows, "doc_id long, n_tokens long"), 1000, 5, 4000).collect()
