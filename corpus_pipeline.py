@@ -25,8 +25,9 @@ def _changed(docs: DataFrame, before: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without toxic passages, by a model fitted on the folder's labels."""
     model = toxicity.fit(docs, corpus_table(spark, folder, "labels").where(~held_out()))
-    toxic = toxicity.score(docs, model).where(F.col("score") >= TOXIC).select("doc_id")
-    return docs.join(stored(toxic, "toxic"), "doc_id", "left_anti").select(*docs.columns)
+    toxic = toxicity.score(docs, model).where(F.col("score") >= TOXIC).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))  # ids may be null or repeated
+    return docs.join(stored(toxic, "toxic"), same, "left_anti").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -196,7 +196,7 @@ def _logistic(rows: list[tuple[float, int, int]]) -> tuple[float, float]:
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """doc_id, score (0 to 1) and the toxic passages (first and last token, score) of every row.
+    """doc_id, text_key (a hash of the text), score (0 to 1) and the toxic passages (first and last token, score) of every row.
 
     Null and empty texts have no passages and get the lowest score there is. Repeated rows
     and null ids are scored like all others.
@@ -206,10 +206,10 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             each = [passages(t, model) for t in batch["text"]]
             z = np.array([surprise(n, [s for *_, s in x], model) for n, x in each])
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "score": 1 / (1 + np.exp(-model.bias - model.slope * z)),
+                "doc_id": batch["doc_id"], "text_key": batch["text_key"], "score": 1 / (1 + np.exp(-model.bias - model.slope * z)),
                 "passages": [[{"first": a, "last": b, "score": s} for a, b, s in x] for _, x in each],
             })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        run, f"doc_id {kind}, score double, passages array<struct<first: int, last: int, score: double>>")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInPandas(
+        run, f"doc_id {kind}, text_key long, score double, passages array<struct<first: int, last: int, score: double>>")

@@ -10,6 +10,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from salesframe.llm import fertility, pii, toxicity, transducer
 from salesframe.llm.pieces import read_model, word_pieces
 
@@ -139,6 +140,18 @@ def test_held_out_toxic_texts_are_found(spark):
     assert all(r.score < 0.7 for r in toxicity.score(docs, nothing).collect())
 
 
+def test_toxic_texts_go_whatever_their_id(spark, workdir):
+    rng = random.Random(13)
+    plain = [f"word{i}" for i in range(300)]  # the insults below are made up
+    clean = [" ".join(rng.choice(plain) for _ in range(80)) for _ in range(300)]
+    toxic = [x + " blarg snorf grutz blarg" for x in clean[:100]]
+    texts = clean[100:] + toxic
+    docs = spark.createDataFrame([*enumerate(texts), (None, toxic[0]), (None, clean[0]), (250, clean[1])], "doc_id long, text string")
+    spark.createDataFrame([(i, int(i >= 200)) for i in range(300)], "doc_id long, toxic int").write.parquet(f"{workdir}/labels.parquet")
+    kept = {(r.doc_id, r.text) for r in corpus_pipeline.drop_toxic(spark, docs, workdir).collect()}
+    assert kept == {*enumerate(clean[100:]), (None, clean[0]), (250, clean[1])}
+
+
 def test_paths_equal_the_librarys_and_decode_exactly(spark):
     model = read_model()
     machine, library = transducer.Transducer(model), sentencepiece.SentencePieceProcessor(model_proto=model)
