@@ -75,6 +75,18 @@ def numbered(df: DataFrame, key: list[str], order: list[Column], number: str,
     )
 
 
+def tiled(rows: DataFrame, member: str, n: str, size: int) -> DataFrame:
+    """``rows`` of groups with ``n`` members, in pairs of tiles (i, j) of about ``size`` members each.
+
+    A member's rows stay together in the tile ``own`` and are repeated for each pair that holds
+    it, so any two members of a group meet in one pair of tiles at least, however large the group.
+    """
+    tiles = F.ceil(F.col(n) / size).cast("int")
+    return rows.withColumn("own", F.pmod(F.xxhash64(member), tiles).cast("int")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1))) \
+        .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("other", n)
+
+
 def slices_of(texts: list[str], chars: int = 2_000_000) -> Iterator[tuple[int, int]]:
     """Ranges of ``texts`` of about ``chars`` characters, so working arrays stay small; a text is never cut."""
     start = size = 0

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesframe.llm import (
-    fertility, lines, neighbours, packing, pii, sharding, simhash, toxicity, transducer, warc,
+    divergence, fertility, lexical, lines, neighbours, packing, pii, setjoin, sharding, simhash, toxicity, transducer, warc,
 )
 from salesframe.llm.common import corpus_table
 from salesframe.session import fresh_dir
@@ -77,3 +77,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, by inner product."""
     return neighbours.nearest(corpus_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of every document whose 3-word shingles overlap by 90 % or more, directly or by a chain."""
+    return setjoin.similar_documents(corpus_table(spark, folder, "documents"), shingle=3, percent=90)
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see which items the corpus gives away."""
+    return lexical.top_documents(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"), k=10)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return divergence.divergences(corpus_table(spark, folder, "documents"))
