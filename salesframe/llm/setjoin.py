@@ -29,6 +29,8 @@ COMMON = 500_000
 SMALL = 29
 #: Members of one inverted list compared in one task; longer lists are cut into tiles.
 TILE = 2_048
+#: Sets compared exactly in one go; larger blocks of possibly alike sets are cut into tiles.
+CHECKED = 256
 _M = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -150,13 +152,27 @@ def subset_links(sets: DataFrame, percent: int) -> DataFrame:
         .select(F.col("set_key").alias("a"), F.col("least.set_key").alias("b")).distinct()
 
 
+def joined(labels: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """``labels`` after each x and y have come to share one; a label is the smallest number of its group."""
+    while True:
+        one, other = labels[x], labels[y]
+        apart = one != other
+        if not apart.any():
+            return labels
+        labels = labels.copy()
+        np.minimum.at(labels, np.maximum(one, other)[apart], np.minimum(one, other)[apart])
+        while (labels[labels] != labels).any():
+            labels = labels[labels]
+        x, y = x[apart], y[apart]
+
+
 def _close_pairs(rows: pd.DataFrame, percent: int, small: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers (x, y) of the pairs of each list that may be alike by size, component and sketch.
+    """Row numbers (x, y) of the pairs of each list that may be alike by size and sketch.
 
     ``rows`` are whole lists, each sorted by size.
     """
     group = np.cumsum((rows[["shingle", "i", "j"]].diff() != 0).any(axis=1).to_numpy())
-    sizes, roots = rows["size"].to_numpy(), rows["root"].to_numpy()
+    sizes = rows["size"].to_numpy()
     place = group * (1 << 32) + sizes
     ends = np.searchsorted(place, group * (1 << 32) + sizes * 100 // percent, "right")
     many = ends - np.arange(len(rows)) - 1
@@ -171,111 +187,115 @@ def _close_pairs(rows: pd.DataFrame, percent: int, small: int) -> Iterator[tuple
         first = np.flatnonzero((lengths == length) & (many > 0))
         done = np.cumsum(many[first]) // max(1, 20_000_000 // length)
         for part in np.split(first, np.flatnonzero(np.diff(done)) + 1):
-            if not len(part):
-                continue
             x = np.repeat(part, many[part])
             y = x + 1 + np.arange(len(x)) - np.repeat(np.cumsum(many[part]) - many[part], many[part])
-            fits = (roots[x] != roots[y]) & (sizes[y] > small)
-            x, y = x[fits], y[fits]
+            x, y = x[sizes[y] > small], y[sizes[y] > small]
             apart = (table[where[x]] != table[where[y]]).sum(axis=1)
             near = apart * (100 + percent) <= (100 - percent) * (sizes[x] + sizes[y])
             yield x[near], y[near]
 
 
-def candidates(members: DataFrame, percent: int, small: int, turn: int | None) -> DataFrame:
-    """Pairs (a, b) of sets in different components that share a list and may be alike.
+def _whole_groups(batches: Iterator[pd.DataFrame], group: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows of sorted batches, cut only where a new group begins."""
+    kept = None
+    for batch in batches:
+        rows = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
+        last = (rows[group] == rows[group].iloc[-1]).all(axis=1).to_numpy()  # its group may go on in the next batch
+        kept = rows[last].reset_index(drop=True)
+        if not last.all():
+            yield rows[~last].reset_index(drop=True)
+    if kept is not None:
+        yield kept
 
-    With a ``turn``, each set gets one partner only, drawn anew every turn, so a list makes no
-    more pairs than it has members; without, all pairs are there.
-    """
-    def found(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        keys = rows["set_key"].to_numpy()
-        for x, y in _close_pairs(rows, percent, small):
-            pairs = pd.DataFrame({"a": keys[x], "b": keys[y]})
-            if turn is not None:
-                pairs = pd.concat([pairs, pairs.rename(columns={"a": "b", "b": "a"})])
-                ranks = (pairs["b"].to_numpy().view(np.uint64) ^ np.uint64(turn)) * _M
-                pairs = pairs.assign(rank=(ranks >> np.uint64(1)).astype(np.int64)).sort_values("rank").drop_duplicates("a")
-            yield pairs.drop_duplicates()
 
+def scanned(members: DataFrame, percent: int, small: int) -> DataFrame:
+    """Links (a, b) that connect the sets which share a list and may be alike by size and sketch.
+
+    A list connects each of its sets to one other at most, so it makes no more links than it has members.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = None
-        for batch in batches:
-            rows = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
-            last = rows[["shingle", "i", "j"]].iloc[-1]
-            open_list = (rows[["shingle", "i", "j"]] == last).all(axis=1).to_numpy()  # it may go on in the next batch
-            kept = rows[open_list].reset_index(drop=True)
-            if not open_list.all():
-                yield from found(rows[~open_list].reset_index(drop=True))
-        if kept is not None:
-            yield from found(kept)
-
-    dealt = members.repartition("shingle", "i", "j").sortWithinPartitions("shingle", "i", "j", "size")
-    if turn is None:
-        return dealt.mapInPandas(run, "a long, b long").distinct()
-    return dealt.mapInPandas(run, "a long, b long, rank long").groupBy("a").agg(F.min_by("b", "rank").alias("b"))
-
-
-def alike(pairs: DataFrame, hashes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets, looked up in ``hashes`` (set_key, hashes), are alike."""
-    one, other = (hashes.select(F.col("set_key").alias(k), F.col("hashes").alias(f"{k}_set")) for k in "ab")
-    both = F.size("a_set") + F.size("b_set")
-    overlap = F.size(F.array_intersect("a_set", "b_set"))
-    return pairs.join(one, "a").join(other, "b").where((100 + percent) * overlap >= percent * both).select("a", "b")
-
-
-def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """``labels`` (set_key, root) after the components that ``links`` join have become one."""
-    ends = labels.select(F.col("set_key").alias("a"), F.col("root").alias("a_root")), \
-        labels.select(F.col("set_key").alias("b"), F.col("root").alias("b_root"))
-    between = links.join(ends[0], "a").join(ends[1], "b").select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))
-    roots = connected_components(between).select(F.col("node").alias("root"), F.col("root").alias("new_root"))
-    return stored(labels.join(roots, "root", "left").select("set_key", F.coalesce("new_root", "root").alias("root")), "set_roots")
-
-
-def _set_components(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """set_key and root of every distinct set; alike sets have one root, and so do chains of them."""
+        for rows in _whole_groups(batches, ["shingle", "i", "j"]):
+            labels = np.arange(len(rows))
+            for x, y in _close_pairs(rows, percent, small):
+                labels = joined(labels, x, y)
+            keys, moved = rows["set_key"].to_numpy(), np.flatnonzero(labels != np.arange(len(rows)))
+            yield pd.DataFrame({"a": keys[moved], "b": keys[labels[moved]]}).drop_duplicates()
+
+    return members.repartition("shingle", "i", "j").sortWithinPartitions("shingle", "i", "j", "size").mapInPandas(run, "a long, b long")
+
+
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements every two of some sets share."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = often > 1
+    owner, column = owner[several[column]], (np.cumsum(several) - 1)[column[several[column]]]
+    order = np.argsort(column)
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(several.sum()), 4096):
+        low, high = np.searchsorted(column, [start, start + 4096])
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[owner[low:high], column[low:high] - start] = 1
+        shared += held @ held.T
+    return shared.astype(np.int64)
+
+
+def checked(blocks: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect the sets of each block that are alike, all of them compared exactly.
+
+    ``blocks`` has block, i, j, set_key and hashes, a block's tiles (i, j) each compared in one go.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _whole_groups(batches, ["block", "i", "j"]):
+            keys, hashes, links = rows["set_key"].to_numpy(), rows["hashes"].tolist(), []
+            cuts = np.flatnonzero((rows[["block", "i", "j"]].diff() != 0).any(axis=1).to_numpy())
+            for start, end in zip(cuts, [*cuts[1:], len(rows)]):
+                sizes, shared = np.array([len(h) for h in hashes[start:end]]), overlaps(hashes[start:end])
+                alike = (100 + percent) * shared >= percent * (sizes[:, None] + sizes)
+                labels = joined(np.arange(end - start), *np.nonzero(alike))
+                links += [(keys[start + x], keys[start + y]) for x, y in enumerate(labels.tolist()) if x != y]
+            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return blocks.repartition("block", "i", "j").sortWithinPartitions("block", "i", "j").mapInPandas(run, "a long, b long")
+
+
+def _fitting(lists: DataFrame, percent: int) -> DataFrame:
+    """List members without those whose list holds no other set of about their size."""
+    ratio = float(np.log(100.1 / percent))  # a partner is at most one size class away
+    classed = lists.withColumn("class", F.floor(F.log("size") / ratio))
+    near = classed.select("shingle", F.explode(F.sequence(F.col("class") - 1, F.col("class") + 1)).alias("class")) \
+        .groupBy("shingle", "class").agg(F.count("*").alias("near")).where("near > 1").drop("near")
+    return classed.join(near, ["shingle", "class"], "left_semi").drop("class")
+
+
+def _set_links(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all distinct sets that are alike."""
     rare = sets.select("set_key", "size", F.posexplode("rare").alias("place", "shingle")) \
         .where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100)).drop("place")
     shared = rare.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     lists = stored(possible(rare, "shingle", shared).join(shared, "shingle"), "inverted_lists")
     small = boundary(sets, lists, percent)
     least = int(least_overlap(small + 1, percent))
-    labels = sets.select("set_key", F.col("set_key").alias("root"))
-    links = subset_links(sets.where(F.col("size") <= small), percent)
-
-    members = tiled(lists.where(F.col("size") >= least), "set_key", "n", TILE).drop("own").join(sets.select("set_key", "sketch"), "set_key")
-    picked = stored(candidates(members.withColumn("root", F.col("set_key")), percent, small, turn=0), "candidates")
+    members = tiled(_fitting(lists.where(F.col("size") >= least), percent), "set_key", "n", TILE).drop("own") \
+        .join(sets.select("set_key", "sketch"), "set_key")
+    blocks = connected_components(scanned(members, percent, small)) \
+        .select(F.col("node").alias("set_key"), F.col("root").alias("block"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), 64):
-                found = [shingle_set(t, shingle) for t in batch["text"].iloc[start : start + 64]]
-                yield pd.DataFrame({"set_key": batch["set_key"].iloc[start : start + 64].to_numpy(), "hashes": [x.view(np.int64) for x in found]})
-
-    # Only sets that have a candidate at all are looked at again.
-    active = sets.join(picked.select(F.col("a").alias("set_key")), "set_key", "left_semi").select("set_key", "text_key")
-    texts = possible(docs.select("text", F.xxhash64("text").alias("text_key")), "text_key", active) \
-        .groupBy("text_key").agg(F.first("text").alias("text")).join(active, "text_key")
-    hashes = stored(texts.mapInPandas(run, "set_key long, hashes array<long>"), "candidate_sets")
-    members = stored(members.join(hashes.select("set_key"), "set_key", "left_semi"), "list_members")
-
-    turn, found = 0, stored(alike(picked, hashes, percent), "alike")
-    labels = _merged(labels, links.unionAll(found))
-    while not found.isEmpty():
-        turn += 1
-        open_lists = _open(members, labels)
-        found = stored(alike(candidates(open_lists, percent, small, turn), hashes, percent), "alike")
-        labels = labels if found.isEmpty() else _merged(labels, found)
-    rest = stored(alike(candidates(_open(members, labels), percent, small, None), hashes, percent), "alike")
-    return labels if rest.isEmpty() else _merged(labels, rest)
-
-
-def _open(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """List members with their roots, of the lists that still hold several components."""
-    rooted = members.select("shingle", "set_key").distinct().join(labels, "set_key")
-    several = rooted.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    return stored(members.join(labels, "set_key").join(several.select("shingle"), "shingle", "left_semi"), "open_lists")
+            texts = batch.pop("text").tolist()
+            for start, end in slices_of(texts):
+                yield batch.iloc[start:end].assign(hashes=[shingle_set(t, shingle).view(np.int64) for t in texts[start:end]])
+
+    sizes = blocks.groupBy("block").agg(F.count("*").alias("n"))
+    placed = stored(tiled(blocks.join(sizes, "block"), "set_key", "n", CHECKED).drop("own")
+                    .join(sets.select("set_key", "text_key"), "set_key"), "blocks")
+    texts = possible(docs.select("text", F.xxhash64("text").alias("text_key")), "text_key", placed) \
+        .groupBy("text_key").agg(F.first("text").alias("text"))
+    hashes = placed.join(texts, "text_key").select("block", "i", "j", "set_key", "text") \
+        .mapInPandas(run, "block long, i int, j int, set_key long, hashes array<long>")
+    return checked(hashes, percent).unionAll(subset_links(sets.where(F.col("size") <= small), percent))
 
 
 def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -297,8 +317,8 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
         .agg(*[F.first(c).alias(c) for c in ("size", "text_key", "sketch", "rare")], F.min("doc_id").alias("first_id")),
         "distinct_sets",
     )
-    roots = _set_components(docs, sets, shingle, percent)
-    rooted = sets.select("set_key", "first_id").join(roots, "set_key")
+    roots = connected_components(_set_links(docs, sets, shingle, percent)).withColumnRenamed("node", "set_key")
+    rooted = sets.select("set_key", "first_id").join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     classes = stored(rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
                      .select("set_key", "component_id"), "classes")
     own = F.when(F.col("size") == 0, F.col("doc_id")).otherwise(F.col("component_id"))

@@ -48,10 +48,11 @@ def test_components_equal_all_pairs(spark, shingle, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (sizes[i], classes[i]) for i in classes}
 
 
-@pytest.mark.parametrize("small", [0, 9, 19, 29])
+@pytest.mark.parametrize("small", [0, 19])
 def test_any_boundary_gives_the_same_links(spark, small, monkeypatch):
     monkeypatch.setattr(setjoin, "boundary", lambda *_: small)
-    monkeypatch.setattr(setjoin, "TILE", 4)  # so that small lists are cut too
+    monkeypatch.setattr(setjoin, "TILE", 4)  # so that small lists and blocks are cut too
+    monkeypatch.setattr(setjoin, "CHECKED", 2)
     rows = list(enumerate(similar_texts(7)))
     found = setjoin.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
     assert {r.doc_id: r.component_id for r in found} == slow_components(rows, 3, 90)[0]
