@@ -13,7 +13,8 @@ from salesframe.sources.files import write_parquet
 from salesframe.sources.tables import order_lines, people_sheet, return_marks
 
 
-def _stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that it is worked out once."""
     path = fresh_dir(df.sparkSession, label)
     write_parquet(df, path)
     return df.sparkSession.read.parquet(path)
@@ -30,7 +31,7 @@ def clean_order_facts(spark: SparkSession, tables_dir: str, database: str = DEFA
     lines = order_lines(spark, tables_dir)
     clean = facts.clean_order_facts(
         lines, managers.repair_people_header(people_sheet(spark, tables_dir)), return_marks(spark, tables_dir),
-        _stored(facts.dimension_spellings(lines), "spellings"))
+        stored(facts.dimension_spellings(lines), "spellings"))
     replace_table(spark, clean, database, table, warehouse_location(spark, database))
     return spark.table(f"{database}.{table}")
 
@@ -43,7 +44,7 @@ def month_end_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of all sales and profit the largest customers hold."""
     lines = order_lines(spark, tables_dir)
-    return risk.customer_concentration(_stored(risk.customer_totals(lines), "customer_totals"), lines)
+    return risk.customer_concentration(stored(risk.customer_totals(lines), "customer_totals"), lines)
 
 
 def product_return_risk(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from salesframe.plans import managers, quality, returns, sales, staging
+from salesframe.plans import analysis, managers, quality, returns, sales, staging
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duck
 
@@ -51,6 +51,11 @@ CASES = [
     (returns.monthly_return_rate, returns.MONTHLY_RETURN_RATE_SQL, 0, False),
     (returns.orphan_returns, returns.ORPHAN_RETURNS_SQL, None, False),
     (staging.csv_discover, staging.CSV_DISCOVER_SQL, None, False),
+    (analysis.return_value_as_logged, analysis.RETURN_VALUE_AS_LOGGED_SQL, None, False),
+    (analysis.open_orders_when_placed, analysis.OPEN_ORDERS_WHEN_PLACED_SQL, None, False),
+    (analysis.reload_changes, analysis.RELOAD_CHANGES_SQL, None, False),
+    (analysis.sales_cube, analysis.SALES_CUBE_SQL, None, False),
+    (analysis.largest_lines_by_region_month, analysis.LARGEST_LINES_SQL, None, False),
 ]
 
 
