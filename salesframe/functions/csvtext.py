@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A field starts at the line start or after a comma, and is either a fully
-# quoted run (ending at a comma or the line end) or any text up to the next
-# comma. The quoted run is written as an unrolled loop with possessive
-# quantifiers, so matching never backtracks or recurses per character and
-# fields thousands of characters long are safe.
-_FIELD_PATTERN = r'(?<=^|,)(?:"[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
+# A field follows a comma (one is put before the line), and is a run of texts
+# without commas and of quoted texts, in any order. A quote that isn't closed
+# reaches to the line's end. All quantifiers are possessive, so matching never
+# backtracks or recurses and fields thousands of characters long are safe.
+_FIELD_PATTERN = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 
 UNNAMED_FIELD = "unnamed_field"
 
@@ -33,7 +32,7 @@ def _unquote(field: Column) -> Column:
 
 def split_csv_fields(line: Column | str) -> Column:
     """Array of the line's field texts (quotes removed); an empty field is empty text."""
-    raw = F.regexp_extract_all(_c(line), F.lit(_FIELD_PATTERN), 0)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), _c(line)), F.lit(_FIELD_PATTERN), 1)
     return F.transform(raw, _unquote)
 
 

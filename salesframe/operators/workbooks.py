@@ -55,6 +55,11 @@ def bad_cells(named: DataFrame) -> DataFrame:
         F.min("bad")["name"].alias("column_name"), F.count("*").alias("bad_values"))
 
 
+def whole_sheets(rows: DataFrame) -> DataFrame:
+    """The rows without those of damaged sheets, of which only the part before the damage could be read."""
+    return rows.join(rows.where("error IS NOT NULL AND sheet_index IS NOT NULL").select(*SHEET).distinct(), SHEET, "left_anti")
+
+
 def typed_orders(named: DataFrame, bad: DataFrame) -> DataFrame:
     """The typed rows of all orders sheets without a bad value."""
     return named.where("table_name = 'orders'").join(bad, SHEET, "left_anti").select(

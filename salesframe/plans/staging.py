@@ -6,11 +6,12 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from salesframe.functions.valuetypes import FLOAT64, INTEGER, STRING, cast_text
+from salesframe.functions.valuetypes import FLOAT64, INTEGER, SPARK_TYPES, STRING, cast_text
 from salesframe.operators import staging as ops
 from salesframe.session import fresh_dir
-from salesframe.sources.files import write_parquet
+from salesframe.sources.files import read_if_exists, write_parquet
 from salesframe.sources.tables import staged_csv_lines, type_overrides
 
 log = logging.getLogger("salesframe")
@@ -96,7 +97,9 @@ def load_staged_tables(spark: SparkSession, lines: DataFrame, overrides: DataFra
     leaves the folder's earlier data in place. :func:`loaded_table` reads it.
     Every table is written once, with the columns of all its files; a column
     whose type differs between files is stored as FLOAT64 if all are numbers,
-    else as STRING. A file without data lines leaves one empty row under its
+    else as STRING. If that changes the columns of a stored table, the folders
+    that stay are rewritten with the new ones in the same write, so a table
+    always has one schema and can be read. A file without data lines leaves one empty row under its
     header's line number, which replaces the folder's earlier data too. A table
     whose write fails is reported as failed and the others still load.
     Returns the load report, stored at ``target/_load_report``.
@@ -120,9 +123,17 @@ def load_staged_tables(spark: SparkSession, lines: DataFrame, overrides: DataFra
     data = ops.data_fields(lines).unionByName(headers.join(filled, "file_name", "left_anti")).join(files, "file_name")
     failed = {}
     for table, types in tables.items():
-        rows = data.where(F.col("table_name") == table).select(
-            ops.folder_of().alias(FOLDER_COLUMN), F.col("line_no").alias(LINE_COLUMN),
-            *[cast_text(_named_field(name), kind).alias(name) for name, kind in types.items()])
+        new = data.where(F.col("table_name") == table)
+        earlier = _stored_rows(spark, f"{target}/{table}")
+        kinds = {name: SPARK_TYPES[kind] for name, kind in types.items()}
+        merged = kinds if earlier is None else _merged_types(kinds, earlier)
+        rows = new.select(
+            ops.folder_of().alias(FOLDER_COLUMN), F.col("line_no").cast("long").alias(LINE_COLUMN),
+            *[(cast_text(_named_field(name), types[name]) if name in types and kinds[name] == kind
+               else _named_field(name).cast(kind)).alias(name) for name, kind in merged.items()])
+        if earlier is not None and merged != _column_types(earlier):
+            rows = rows.unionByName(earlier.join(new.select(ops.folder_of().alias(FOLDER_COLUMN)).distinct(), FOLDER_COLUMN, "left_anti").select(
+                FOLDER_COLUMN, LINE_COLUMN, *[(F.col(name) if name in earlier.columns else F.lit(None)).cast(kind).alias(name) for name, kind in merged.items()]))
         try:
             (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(FOLDER_COLUMN).parquet(f"{target}/{table}"))
@@ -139,6 +150,28 @@ def load_staged_tables(spark: SparkSession, lines: DataFrame, overrides: DataFra
     return spark.read.parquet(report_path)
 
 
+def _column_types(stored: DataFrame) -> dict[str, str]:
+    return {name: kind for name, kind in stored.dtypes if name not in (FOLDER_COLUMN, LINE_COLUMN)}
+
+
+def _merged_types(new: dict[str, str], stored: DataFrame) -> dict[str, str]:
+    """Column types that hold both the stored table's values and new ones."""
+    merged = _column_types(stored)
+    for name, kind in new.items():
+        before = merged.get(name, kind)
+        merged[name] = kind if before == kind else "double" if {before, kind} == {"bigint", "double"} else "string"
+    return merged
+
+
+def _stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table with its folder names as text; None if there is none."""
+    found = read_if_exists(spark, path)
+    if found is None:
+        return None
+    text = StructType([StructField(f.name, StringType()) if f.name == FOLDER_COLUMN else f for f in found.schema])
+    return spark.read.schema(text).parquet(path)
+
+
 def _named_field(name: str) -> Column:
     """The line's field under the header ``name``; NULL if its file has none."""
     at = F.array_position("names", F.lit(name)).cast("int")
@@ -147,7 +180,10 @@ def _named_field(name: str) -> Column:
 
 def loaded_table(spark: SparkSession, target: str, table: str) -> DataFrame:
     """The data rows of a table that :func:`load_staged_tables` stored."""
-    return spark.read.parquet(f"{target}/{table}").where(F.col(LINE_COLUMN) > 1).drop(LINE_COLUMN)
+    rows = _stored_rows(spark, f"{target}/{table}")
+    if rows is None:
+        raise LookupError(f"no table {table} is stored in {target}")
+    return rows.where(F.col(LINE_COLUMN) > 1).drop(LINE_COLUMN)
 
 
 def csv_batch_load(spark: SparkSession, tables_dir: str, target: str | None = None, runs: int = 1) -> DataFrame:

@@ -46,7 +46,7 @@ def sheet_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def workbook_orders_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """The orders sheets of all workbooks in one typed table, written to ``target`` in place of an earlier one."""
     target = target or fresh_dir(spark, "workbook_orders")
-    named = ops.named_rows(_rows(spark, tables_dir))
+    named = ops.named_rows(ops.whole_sheets(_rows(spark, tables_dir)))
     write_parquet(ops.typed_orders(named, ops.bad_cells(named)), target)
     return spark.read.parquet(target)
 
@@ -76,7 +76,7 @@ def export_tables(named: DataFrame, csv_dir: str) -> dict[str, list[str]]:
 
 def workbook_csv_export(spark: SparkSession, tables_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Export all sheets with data as CSV and list them with the table they went to and their number of rows."""
-    named = ops.named_rows(_rows(spark, tables_dir))
+    named = ops.named_rows(ops.whole_sheets(_rows(spark, tables_dir)))
     export_tables(named, csv_dir or fresh_dir(spark, "workbook_csv"))
     return named.groupBy("file_name", "sheet_name", "table_name").agg(F.count("*").alias("data_rows"))
 
@@ -109,7 +109,7 @@ def workbook_ingest(spark: SparkSession, tables_dir: str, target: str | None = N
     """Turn workbooks into CSV tables and those into typed tables; reports every workbook and table with the reason of a failure."""
     target = target or fresh_dir(spark, "workbook_tables")
     rows = _rows(spark, tables_dir)
-    named = ops.named_rows(rows)
+    named = ops.named_rows(ops.whole_sheets(rows))
     csv_dir = fresh_dir(spark, "workbook_csv")
     overrides: dict[str, dict[str, str]] = {}
     for r in type_overrides(spark, tables_dir).collect():  # a small configuration table

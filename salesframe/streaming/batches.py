@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesframe.sources.files import read_if_exists
+
 BATCH = "batch_id"
 
 
@@ -17,15 +19,6 @@ def store_batch(rows: DataFrame, target: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{target}/{BATCH}={batch_id}")
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:  # the table has not been written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """Rows of a written table, or no rows (same schema) when nothing has been written yet."""
     found = read_if_exists(spark, path)

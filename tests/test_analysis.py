@@ -70,7 +70,7 @@ def test_largest_lines_keep_ties_and_limit_before_the_shuffle(spark):
     found = cubes.largest_lines(current, 2)
     assert {(r.row_id, r.sales_rank) for r in found.collect()} == {(1, 1), (3, 1), (0, 1), (2, 2), (4, 2)}
     plan = found._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("WindowGroupLimit") == 2
+    assert "Partial" in plan[plan.index("WindowGroupLimit"):]
 
 
 @pytest.mark.parametrize("p,name", [(0.5, "median_value"), (0.95, "p95_value")])

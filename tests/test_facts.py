@@ -33,7 +33,7 @@ def test_facts_keep_every_current_line_once(spark):
             (2, None, "West", "s", "m", "c", "t", 1.0, None, at(2024, 1)), (3, "B", None, "s", None, "c", "t", 2.0, 1.0, at(2024, 1))]
     lines = spark.createDataFrame(rows + rows[2:], schema)
     people = spark.createDataFrame([("Zoe", " WEST"), ("Ann", "west"), ("Ann", "west"), ("Bo", None)], "regional_manager string, region string")
-    marks = spark.createDataFrame([("A", " Yes"), ("A", "yes"), ("B", "no"), (None, "yes")], "order_id string, returned string")
+    marks = spark.createDataFrame([(" a", " Yes"), ("A", "no"), ("B", "no"), (None, "yes")], "order_id string, returned string")
     found = facts.clean_order_facts(lines, people, marks, facts.dimension_spellings(lines)).drop("loaded_at").collect()
     assert_same_rows(found, [
         (1, "A ", "West", "s", "m", None, "t", 12.0, 5.0, 7.0, "Ann", True),

@@ -1,5 +1,6 @@
 """Staged CSV jobs against the plain-Python rules, on the given lines and on made-up landing folders."""
 
+import random
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,14 @@ def test_split_fields_matches_rules(spark):
     assert got == [ref.split_fields(x) for x in lines]
 
 
+def test_quotes_anywhere_protect_commas(spark):
+    rng = random.Random(3)
+    lines = ['x,a "b,c" d,y', '"open, to the end', '""",",', 'a"",b', '"' + '""x,' * 9000 + '"']
+    lines += ["".join(rng.choices('",a ', weights=[3, 3, 2, 1], k=rng.randrange(14))) for _ in range(3000)]
+    df = spark.createDataFrame(list(enumerate(lines)), "n int, line string").select("n", ops.split_csv_fields("line"))
+    assert {n: fields for n, fields in df.collect() if lines[n]} == {n: ref.split_fields(x) for n, x in enumerate(lines) if x}
+
+
 def test_header_names(staged):
     df, rows = staged
     raw = {r[2] for r in ref.columns(rows)} | {
@@ -188,3 +197,18 @@ def test_batch_load_stores_one_type_per_column_and_clears_empty_deliveries(spark
     report = plans.load_staged_tables(spark, _lines(spark, again), overrides, workdir).collect()
     assert {(r.folder, r.status, r.rows_loaded) for r in report} == {("in/1/", "loaded", 0), ("in/2/", "loaded", 1)}
     assert [r.n for r in plans.loaded_table(spark, workdir, "t").collect()] == ["x"]
+
+
+def test_redelivery_with_a_wider_type_leaves_a_readable_table(spark, workdir):
+    overrides = spark.createDataFrame([("u", "n", "INTEGER")], "table_name string, column_name string, type_name string")
+    first = {"in/1/t.csv": ["n,d", "1,2024-01-05", "2,"], "in/2/t.csv": ["n,d", "3,2024-01-06"], "in/1/u.csv": ["n", "1"], "in/2/u.csv": ["n", "2"]}
+    plans.load_staged_tables(spark, _lines(spark, first), overrides, workdir)
+    wider = {"in/2/t.csv": ["d,n,more", "soon,2.5,x"], "in/1/u.csv": ["n", "bad"], "in/2/u.csv": ["n,o", "7,8"]}
+    for _ in range(2):  # a rerun changes nothing
+        report = plans.load_staged_tables(spark, _lines(spark, wider), overrides, workdir).collect()
+        assert {(r.folder, r.table_name, r.status) for r in report} == {
+            ("in/2/", "t", "loaded"), ("in/1/", "u", "failed"), ("in/2/", "u", "loaded")}
+        t, u = (plans.loaded_table(spark, workdir, name) for name in "tu")
+        assert {(r["_folder"], r.n, r.d, r.more) for r in t.collect()} == {
+            ("in/1/", 1.0, "2024-01-05", None), ("in/1/", 2.0, None, None), ("in/2/", 2.5, "soon", "x")}
+        assert {(r["_folder"], r.n, r.o) for r in u.collect()} == {("in/1/", 1, None), ("in/2/", 7, 8)}

@@ -65,6 +65,17 @@ def test_orders_load_with_dates_and_error_cells(spark, store):
         ("a.xlsx", 2, 7, datetime.date(2023, 4, 17), "two\nlines, \"q\" ", None), ("a.xlsx", 3, 8, None, None, 2.5)]
 
 
+def test_damaged_sheets_load_no_row(spark, store, workdir):
+    damaged = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(book({"Orders": [HEADER, *GOOD[2:] * 3]}))) as whole, zipfile.ZipFile(damaged, "w") as z:
+        for name in whole.namelist():  # the sheet's XML breaks off after its second row
+            content = whole.read(name)
+            z.writestr(name, content[: content.rindex(b"<row>")] if "sheets/" in name else content)
+    spark.createDataFrame([("z.xlsx", damaged.getvalue())], "file_name string, content binary").write.mode("append").parquet(f"{store}/workbooks.parquet")
+    assert {r.file_name for r in workbooks.workbook_orders_load(spark, store).collect()} == {"a.xlsx"}
+    assert ("z.xlsx", "Orders", "unreadable") in {tuple(r)[:3] for r in workbooks.workbook_load_failures(spark, store).collect()}
+
+
 def test_failures_have_their_reason(spark, store):
     assert {tuple(r) for r in workbooks.workbook_load_failures(spark, store).collect()} == {
         ("a.xlsx", "Notes", "empty", None, None), ("b.xlsx", "ORDERS", "bad_value", "order_date", 2),
