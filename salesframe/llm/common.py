@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -87,6 +90,27 @@ def tiled(rows: DataFrame, member: str, n: str, size: int) -> DataFrame:
         .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("other", n)
 
 
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each with as many ``_`` before it as it takes to differ from all columns of ``df``."""
+    taken, free = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name in taken:
+            name = f"_{name}"
+        free.append(name)
+    return free
+
+
+def text_batches(batches: Iterator[pa.RecordBatch], size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """``batches`` cut where their ``text`` columns pass ``size`` bytes, so few texts become Python objects at a time."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < len(ends):
+            end = max(start + 1, int(np.searchsorted(ends, size + (ends[start - 1] if start else 0), "right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def slices_of(texts: list[str], chars: int = 2_000_000) -> Iterator[tuple[int, int]]:
     """Ranges of ``texts`` of about ``chars`` characters, so working arrays stay small; a text is never cut."""
     start = size = 0

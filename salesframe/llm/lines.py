@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesframe.llm.common import possible, slices_of, stored
+from salesframe.llm.common import possible, slices_of, stored, unused
 from salesframe.llm.components import connected_components
 
 #: Characters in a shingle; a shorter line is one shingle. One changed character breaks as many shingles.
@@ -22,6 +22,10 @@ ALIKE = 0.8
 BANDS, ROWS = 12, 4
 #: Lines on which the shingles' frequencies are estimated.
 SAMPLE = 20_000
+#: Lines that a task knows to have signed already.
+REMEMBERED = 500_000
+#: Buckets of the sketches that rule out most pairs of lines.
+BUCKETS = 128
 BLANKS = " \t\n\v\f\r"
 _M = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.random.default_rng(3).integers(1, 2**63, ROWS, dtype=np.uint64) | np.uint64(1)
@@ -84,11 +88,12 @@ def signatures(lines: list[str]) -> np.ndarray:
 def signed_lines(docs: DataFrame) -> DataFrame:
     """One row for every line with a character other than white space: its place, key and band keys.
 
-    Only the first of equal lines in a partition has band keys.
+    Of equal lines in a partition mostly the first alone has band keys.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         signed: set[int] = set()  # a line repeated in this partition needs no second signature
         for batch in batches:
+            signed = signed if len(signed) < REMEMBERED else set()
             ids, texts = batch["doc_id"].to_numpy(), [t or "" for t in batch["text"]]
             for a, b in slices_of(texts, 200_000):  # the arrays of a slice fit the processor's cache
                 rows = [(i, line_key(t), n, x) for i, t in zip(range(a, b), texts[a:b])
@@ -122,10 +127,27 @@ def alike(a: str, b: str) -> bool:
 
 
 def contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The text (``content``) of each ``line`` key in ``wanted``."""
+    """The text (``content``) of each ``line`` key in ``wanted``; a common line is reduced to one in each task first."""
     lines = docs.select(F.explode(F.split("text", "\n")).alias("content")).select(F.xxhash64("content").alias("line"), "content")
-    found = possible(lines, "line", wanted).join(wanted, "line")  # a semi join would be moved below the filter
-    return stored(found.groupBy("line").agg(F.first("content").alias("content")), "contents")
+    found = possible(lines, "line", wanted).groupBy("line").agg(F.first("content").alias("content"))
+    return stored(found.join(wanted, "line"), "contents")
+
+
+def possibly_alike(one: list[str], other: list[str]) -> np.ndarray:
+    """Whether the lines of each pair can be alike, by the largest hash in each of some buckets.
+
+    A bucket's largest hash differs only if a shingle that one of the lines lacks is in it, so lines
+    differ in at least as many shingles as buckets.
+    """
+    largest, sizes = [], []
+    for lines in (one, other):
+        hashes, size = shingle_hashes(lines)
+        place = np.repeat(np.arange(len(lines)) * BUCKETS, size) + (hashes % np.uint64(BUCKETS)).astype(np.int64)
+        table = np.zeros(len(lines) * BUCKETS, np.uint64)
+        np.maximum.at(table, place, hashes)
+        largest.append(table.reshape(-1, BUCKETS))
+        sizes.append(size)
+    return (largest[0] != largest[1]).sum(axis=1) * (1 + ALIKE) <= (1 - ALIKE) * (sizes[0] + sizes[1]) + 1e-6
 
 
 def checked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -135,7 +157,10 @@ def checked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.loc[[alike(x, y) for x, y in zip(batch["text_a"], batch["text_b"])], ["a", "b"]]
+            one, other = batch["text_a"].tolist(), batch["text_b"].tolist()
+            for start, end in slices_of(one, 200_000):
+                near = np.flatnonzero(possibly_alike(one[start:end], other[start:end])) + start
+                yield batch[["a", "b"]].iloc[[i for i in near if alike(one[i], other[i])]]
 
     return stored(both.mapInPandas(run, "a long, b long"), "alike")
 
@@ -212,7 +237,15 @@ def same_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
     rest = stored(possible(placed, "band", stored(mixed, "mixed")).select("line", "root").distinct(), "rest")
     more = checked(_pairs(close_pairs(rest, texts)), texts)
-    return roots if more.isEmpty() else connected_components(links.unionAll(more))
+    if more.isEmpty():
+        return roots
+    # Only the components found so far are joined further; a line without one stands for itself.
+    ends = [roots.select(F.col("node").alias(x), F.col("root").alias(f"{x}_root")) for x in "ab"]
+    between = more.join(ends[0], "a", "left").join(ends[1], "b", "left") \
+        .select(F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b"))
+    joined = connected_components(between).select(F.col("node").alias("root"), F.col("root").alias("joined"))
+    alone = joined.join(roots, joined["root"] == roots["node"], "left_anti").select(F.col("root").alias("node"), F.col("joined").alias("root"))
+    return roots.join(joined, "root", "left").select("node", F.coalesce("joined", "root").alias("root")).unionAll(alone)
 
 
 def _pairs(compared: DataFrame) -> DataFrame:
@@ -251,9 +284,10 @@ def deduplicated(docs: DataFrame) -> DataFrame:
     null, and a text all of whose lines are repeats becomes empty. A column named ``repeats``
     is replaced.
     """
-    found = repeated_lines(docs).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "repeats")
+    own, key = unused(docs, "_id", "_key")
+    found = repeated_lines(docs).select(F.col("doc_id").alias(own), F.col("text_key").alias(key), "repeats")
     docs = docs.drop("repeats")
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
+    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col(own)) & (F.xxhash64("text") == F.col(key)), "left")
 
     @F.pandas_udf("string")
     def without(texts: pd.Series, repeats: pd.Series) -> pd.Series:

@@ -5,14 +5,17 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesframe.llm.common import possible, stored
+from salesframe.llm.common import possible, stored, text_batches, unused
 
 KINDS = ("email", "ip", "card", "phone")
+SPANS = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.string()), ("end", pa.int32())]))
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 #: A run of digits that starts no address is passed over whole, so long runs cost no more than their length.
@@ -22,12 +25,10 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Terms are separated by ASCII characters other than letters and digits.
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: Terms that stood this near to personal data, on either side, are judged.
-REACH = 6
-#: Characters searched for them.
-SIDE = 120
-#: A term must have stood beside an entity in so many different surroundings to be judged.
+#: A term must have shared texts with an entity in so many different surroundings to be judged.
 SUPPORT = 3
+#: How far from chance the texts that a term shares with an entity must be, as -log of its probability.
+EVIDENCE = 12
 #: Share of an entity's information that a term may disclose before it is generalised, and before it is removed.
 GENERALISE, REMOVE = 0.6, 0.9
 
@@ -83,39 +84,49 @@ def entity_of(text: str, start: int, kind: int, end: int) -> int:
     return _signed(KINDS[kind] + ":" + (value if kind < 2 else re.sub("[^0-9]", "", value)))
 
 
-def neighbours(text: str, found: list[tuple[int, int, int]]) -> list[dict]:
-    """The terms near each piece of personal data; parts of other personal data aren't terms."""
-    near = []
-    for start, kind, end in found:
-        entity = entity_of(text, start, kind, end)
-        low, high = max(0, start - SIDE), min(len(text), end + SIDE)
-        before = [(low + m.start(), low + m.end()) for m in TERM.finditer(text[low:start]) if low == 0 or m.start()]
-        after = [(end + m.start(), end + m.end()) for m in TERM.finditer(text[end:high]) if high == len(text) or end + m.end() < high]
-        terms = [(a, b) for a, b in [*before[-REACH:], *after[:REACH]] if not any(a < e and s < b for s, _, e in found)]
-        context = _signed(" ".join(text[a:b].lower() for a, b in terms))
-        near += [{"entity": entity, "term": _signed(text[a:b].lower()), "context": context} for a, b in terms]
-    return near
-
-
 def base_findings(docs: DataFrame) -> DataFrame:
-    """Counts and places of the personal data of every row (doc_id, text), and the terms near it."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                text = text or ""
-                found = personal_data(text)
-                kinds = [k for _, k, _ in found]
-                rows.append((_signed(text), *map(kinds.count, range(4)),
-                             [{"start": a, "kind": KINDS[k], "end": b} for a, k, b in found],
-                             list({entity_of(text, *x) for x in found}), neighbours(text, found)))
-            out = pd.DataFrame(rows, columns=["text_key", *[f"n_{k}" for k in KINDS], "base", "entities", "near"])
-            yield pd.concat([batch[["doc_id"]].reset_index(drop=True), out], axis=1)
+    """Counts and places of the personal data of every row (doc_id, text), and whom or what it stands for."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            texts = [t or "" for t in batch["text"].to_pylist()]
+            found = [personal_data(t) for t in texts]
+            counts = np.array([[sum(k == kind for _, k, _ in f) for kind in range(len(KINDS))] for f in found], np.int64)
+            base = [[{"start": a, "kind": KINDS[k], "end": b} for a, k, b in f] for f in found]
+            entities = [list({entity_of(t, *x) for x in f}) for t, f in zip(texts, found)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array([_signed(t) for t in texts]), *[pa.array(c) for c in counts.T],
+                 pa.array(base, SPANS), pa.array(entities, pa.list_(pa.int64()))],
+                ["doc_id", "text_key", *[f"n_{k}" for k in KINDS], "base", "entities"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, text_key long, " + "".join(
-        f"n_{k} long, " for k in KINDS) + "base array<struct<start: int, kind: string, end: int>>, "
-        "entities array<long>, near array<struct<entity: long, term: long, context: long>>")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, text_key long, " + "".join(
+        f"n_{k} long, " for k in KINDS) + "base array<struct<start: int, kind: string, end: int>>, entities array<long>")
+
+
+def companions(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """(entity, term): terms that share texts with an entity in at least ``SUPPORT`` different surroundings.
+
+    The term may stand anywhere in the text. Its surroundings are the terms before and after it, so copies
+    of a passage count once. Entities in fewer texts can't have such terms, which leaves few texts to read.
+    """
+    owned = findings.select("text_key", F.explode("entities").alias("entity")).distinct()
+    shared = stored(owned.join(owned.groupBy("entity").agg(F.count("*").alias("n")).where(F.col("n") >= SUPPORT), "entity")
+                    .groupBy("text_key").agg(F.collect_list("entity").alias("entities")), "shared")
+    texts = possible(docs.select("text", F.xxhash64("text").alias("text_key")), "text_key", shared) \
+        .groupBy("text_key").agg(F.first("text").alias("text")).join(shared, "text_key")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            for text, entities in zip(batch["text"].to_pylist(), batch["entities"].to_pylist()):
+                terms = [_signed(t) for t in TERM.findall(text.lower())]
+                around = {(t, _signed(f"{a} {b}")) for t, a, b in zip(terms, [0, *terms], [*terms[1:], 0])}
+                found, contexts = np.array(list(around), np.int64).reshape(-1, 2).T
+                for entity in entities:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), entity)), pa.array(found), pa.array(contexts)],
+                                                     ["entity", "term", "context"])
+
+    return texts.select("text", "entities").mapInArrow(run, "entity long, term long, context long").distinct() \
+        .groupBy("entity", "term").agg(F.count("*").alias("contexts")).where(f"contexts >= {SUPPORT}").select("entity", "term")
 
 
 def words_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -130,15 +141,14 @@ def disclosures(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFr
     The share is the pointwise mutual information of term and entity over the entity's own
     information, -log p(entity): 1 if the entity always is in the text when the term is, 0 if
     the term says nothing. Probabilities are shares of all documents, and a document counts
-    wherever in it the two stand. Judged are terms that stood near the entity in ``SUPPORT``
-    different surroundings.
+    wherever in it the two stand. Terms that meet an entity no more often than chance explains
+    disclose nothing.
     """
-    near = findings.select(F.explode("near").alias("n")).select("n.*").distinct().groupBy("entity", "term") \
-        .agg(F.count("*").alias("contexts")).where(f"contexts >= {SUPPORT}").select("entity", "term")
-    near = stored(near, "near")
+    near = stored(companions(docs, findings), "companions")
     entities = findings.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
     terms = stored(words_of(docs, near.select("term").distinct()).groupBy("term").agg(F.count("*").alias("n_term")), "terms")
-    own = F.log(F.lit(float(max(findings.count(), 2))) / F.col("n_entity"))
+    total = float(max(findings.count(), 2))
+    own = F.log(F.lit(total) / F.col("n_entity"))
 
     def share(both):
         return F.when(own > 0, 1 + F.log(F.least(both / F.col("n_term"), F.lit(1.0))) / own).otherwise(0.0)
@@ -150,7 +160,9 @@ def disclosures(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFr
     together = held.join(owners, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))) \
         .join(judged.groupBy("term").agg(F.collect_set("entity").alias("near")), "term") \
         .select("term", "n", F.explode(F.array_intersect("near", "entities")).alias("entity")).groupBy("entity", "term").agg(F.sum("n").alias("both"))
-    telling = judged.join(together, ["entity", "term"]).select("term", share(F.col("both")).alias("share")) \
+    part, usual = F.least(F.col("both") / F.col("n_term"), F.lit(1.0)), F.col("n_entity") / total
+    apart = F.col("n_term") * (part * F.log(part / usual) + F.when(part < 1, (1 - part) * F.log((1 - part) / (1 - usual))).otherwise(0.0))
+    telling = judged.join(together, ["entity", "term"]).where((usual < 1) & (apart >= EVIDENCE)).select("term", share(F.col("both")).alias("share")) \
         .where(F.col("share") >= GENERALISE).groupBy("term").agg(F.max("share").alias("share"))
     return telling, held
 
@@ -220,15 +232,16 @@ def masked(text: str, spans: list[dict]) -> str:
 
 def sanitised(docs: DataFrame) -> DataFrame:
     """``docs`` with the same rows and columns, personal data and telling terms masked in ``text``."""
-    spans = find(docs).where("size(spans) > 0").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans")) \
-        .dropDuplicates(["_id", "_key"])
-    joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
+    own, key, found = unused(docs, "_id", "_key", "_spans")
+    spans = find(docs).where("size(spans) > 0").select(F.col("doc_id").alias(own), F.col("text_key").alias(key), F.col("spans").alias(found)) \
+        .dropDuplicates([own, key])
+    joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col(own)) & (F.xxhash64("text") == F.col(key)), "left")
 
     @F.pandas_udf("string")
     def mask(texts: pd.Series, found: pd.Series) -> pd.Series:
         return pd.Series([t if s is None else masked(t, s) for t, s in zip(texts, found)], dtype=object)
 
-    return joined.withColumn("text", mask("text", "_spans")).select(*docs.columns)
+    return joined.withColumn("text", mask("text", found)).select(*docs.columns)
 
 
 def digest(spans: str = "base"):

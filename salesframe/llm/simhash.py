@@ -9,10 +9,10 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesframe.llm.common import WORD, stored
+from salesframe.llm.common import WORD, stored, unused
 from salesframe.llm.components import connected_components
 
 #: Upper-case ASCII letters to lower case; all other characters stay.
@@ -141,9 +141,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFra
 
 
 def first_of_each(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFrame:
-    """``docs`` without near duplicates: of each component the document with the smallest id stays.
+    """``docs`` without near duplicates: of each component one row stays, with the smallest id that it has.
 
-    Rows that repeat that id stay too, and so do rows without an id if no row of theirs has one.
+    Of rows that share this id, texts and repeated rows alike, one stays too.
     """
-    keep = near_duplicates(docs, shingle, bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return docs.join(keep.select(F.col("doc_id").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    row, component, place = unused(docs, "_row", "_component", "_place")
+    keyed = docs.withColumn(row, F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
+    classes = near_duplicates(keyed.select(F.col(row).alias("doc_id"), "text"), shingle, bits) \
+        .select(F.col("doc_id").alias(row), F.col("component_id").alias(component)).distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))[row]
+    kept = stored(keyed.select("doc_id", row).distinct().join(classes, row).groupBy(component).agg(first.alias(row)).select(row), "kept")
+    one = F.row_number().over(Window.partitionBy(row).orderBy(row))
+    return keyed.join(kept, row, "left_semi").withColumn(place, one).where(F.col(place) == 1).select(*docs.columns)

@@ -17,7 +17,7 @@ LEAST_REVISIT = 100
 
 
 def write_archives(pages: DataFrame, path: str, records: int = 2000) -> None:
-    """Write one WARC record per row of ``pages`` (page_id, url, html) to files of at most ``records`` under ``path``.
+    """Write one WARC record per row of ``pages`` (page_id, url, html) to gzip files of at most ``records`` under ``path``.
 
     Of pages with equal payloads of at least 100 bytes the one with the smallest page_id is
     stored as a response, and the others as revisits that refer to it. A null html is an empty
@@ -46,25 +46,46 @@ def write_archives(pages: DataFrame, path: str, records: int = 2000) -> None:
     refers = F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("first").cast("string"), F.lit(f">\r\nWARC-Profile: {REVISIT}"))
     record = F.when(again, header(F.lit("revisit"), F.lit(len(HTTP)), refers)).otherwise(
         F.concat(header(F.lit("response"), F.col("bytes") + len(HTTP)), F.col("payload")))
-    joined.select(record).write.option("lineSep", END).option("maxRecordsPerFile", records).text(path)
+    joined.select(record).write.option("lineSep", END).option("maxRecordsPerFile", records).option("compression", "gzip").text(path)
+
+
+#: What places a piece: its file, the split of the file that it was read in, and its row there.
+PLACE = ["file", "split", "row"]
 
 
 def pieces(spark: SparkSession, path: str) -> DataFrame:
-    """What stands between the magic lines of all archives: file, at (offset of the magic before it) and value.
+    """What stands between the magic lines of all archives, with its size and the fields of its header.
 
-    Files are read in splits of any size. The offset of a piece is the size of all pieces
-    before it: those of its own split, and the sums of the splits before.
+    Files are read in splits of any size. Everything else about the archives follows from these
+    few fields, so the texts are stored here and moved once more, when their records are put together.
     """
     read = spark.read.option("lineSep", MAGIC).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row"), "value", (F.octet_length("value") + len(MAGIC)).alias("size"))
-    read = stored(read, "pieces")
+        F.monotonically_increasing_id().alias("row"), "value", (F.octet_length("value") + len(MAGIC)).alias("size"),
+        F.substring_index("value", END, 1).alias("header"))
+    kind, urn = field("WARC-Type"), "<urn:page:|>"
+    head = F.octet_length("header") + len(END)
+    http = F.octet_length(F.substring_index(F.substring_index("value", END, 2), END, -1)) + len(END)
+    length = field("Content-Length").try_cast("long")
+    return stored(read.select(
+        *PLACE, "value", "size", (len(MAGIC) + head + length + len(END)).alias("length"), (length - http).alias("payload_bytes"),
+        F.regexp_replace(field("WARC-Record-ID"), urn, "").alias("record_id"), kind.alias("record_type"),
+        field("WARC-Target-URI").alias("url"), F.regexp_replace(field("WARC-Payload-Digest"), "^sha256:", "").alias("stated_digest"),
+        F.when(kind == "revisit", F.regexp_replace(field("WARC-Refers-To"), urn, "")).alias("refers_to")), "pieces")
+
+
+def placed(read: DataFrame) -> DataFrame:
+    """Each of the ``pieces`` with the offset ``at`` of the magic line before it, and that of the record it announces next.
+
+    An offset is the size of all pieces before it: those of its own split, and the sums of the splits before.
+    """
     before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = read.groupBy("file", "split").agg(F.sum("size").alias("size")) \
         .select("file", "split", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
     within = Window.partitionBy("file", "split").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
-    return read.withColumn("inner", F.coalesce(F.sum("size").over(within), F.lit(0))).join(splits, ["file", "split"]) \
-        .select("file", (F.col("base") + F.col("inner") - len(MAGIC)).alias("at"), "value")
+    at = F.col("base") + F.col("inner") - len(MAGIC)
+    return read.select(*PLACE, "length", F.coalesce(F.sum("size").over(within), F.lit(0)).alias("inner")) \
+        .join(splits, ["file", "split"]).select(*PLACE, at.alias("at"), (at + F.col("length")).alias("next")).where("at >= 0")
 
 
 def reachable(candidates: DataFrame) -> DataFrame:
@@ -98,28 +119,30 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     are records, so a magic line inside a payload never splits it. A revisit has the size
     of the payload that it refers to. An empty folder of archives gives no rows.
     """
-    parts = stored(pieces(spark, path).where("at >= 0").withColumn("header", F.substring_index("value", END, 1)), "parts")
-    length = field("Content-Length").try_cast("long")
-    following = F.col("at") + len(MAGIC) + F.octet_length("header") + len(END) + length + len(END)
-    starts = reachable(parts.select("file", "at", following.alias("next")).where("next is not null"))
+    read = pieces(spark, path)
+    parts = stored(placed(read), "places")
+    starts = reachable(parts.select("file", "at", "next").where("next is not null"))
     up_to = Window.partitionBy("file").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    owned = parts.select("file", "at").join(starts.select("file", "at", F.col("at").alias("start")), ["file", "at"], "left") \
-        .withColumn("start", F.last("start", ignorenulls=True).over(up_to))
-    whole = parts.select("file", "at", "value").join(owned, ["file", "at"]).groupBy("file", "start").agg(
+    owned = stored(parts.join(starts.select("file", "at", F.col("at").alias("start")), ["file", "at"], "left")
+                   .withColumn("start", F.last("start", ignorenulls=True).over(up_to)), "owned")
+    split = owned.where("at <> start").select("file", "start").distinct()  # records with a magic line inside
+    heads = read.select(*PLACE, "record_id", "record_type", "url", "payload_bytes", "stated_digest", "refers_to") \
+        .join(owned.where("at = start").select(*PLACE, "start"), PLACE)
+    sizes = heads.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to"), "stated_digest") \
+        .agg(F.max("payload_bytes").alias("referred"))
+
+    values = read.select(*PLACE, "value", "record_id", "record_type", "url", "payload_bytes", "stated_digest", "refers_to") \
+        .join(owned.join(split.withColumn("several", F.lit(True)), ["file", "start"], "left"), PLACE)
+    whole = values.where("several").groupBy("file", "start").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "value"))), lambda p: p["value"]), MAGIC).alias("value"))
-    records = whole.withColumn("header", F.substring_index("value", END, 1)).withColumn("length", length)
-    block = F.expr(f"substring(cast(value as binary), octet_length(header) + {len(END) + 1}, cast(length as int))").cast("string")
-    records = records.withColumn("block", block)
-    body = F.expr("substring(cast(block as binary), octet_length(substring_index(block, '\\r\\n\\r\\n', 1)) + 5)").cast("string")
-    kind, urn = field("WARC-Type"), "<urn:page:|>"
-    read = stored(records.select(
-        F.regexp_replace(field("WARC-Record-ID"), urn, "").alias("record_id"), kind.alias("record_type"),
-        field("WARC-Target-URI").alias("url"), F.when(kind == "response", body).alias("payload"),
-        F.regexp_replace(field("WARC-Payload-Digest"), "^sha256:", "").alias("stated_digest"),
-        F.when(kind == "revisit", F.regexp_replace(field("WARC-Refers-To"), urn, "")).alias("refers_to")), "records")
-    stored_sizes = read.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to"), "stated_digest") \
-        .agg(F.max(F.octet_length("payload")).alias("referred"))
-    return read.join(stored(stored_sizes, "sizes"), ["refers_to", "stated_digest"], "left").select(
+    columns = ["value", "record_id", "record_type", "url", "payload_bytes", "stated_digest", "refers_to"]
+    records = values.where("several is null").select(*columns).unionByName(
+        whole.join(heads, ["file", "start"]).select(*columns))
+    # The payload follows the record's header and that of the HTTP answer.
+    skipped = F.octet_length(F.substring_index("value", END, 2)) + len(END)
+    payload = F.when(F.col("record_type") == "response", F.substring(
+        F.col("value").cast("binary"), skipped + 1, F.col("payload_bytes").cast("int")).cast("string"))
+    return records.withColumn("payload", payload).join(stored(sizes, "sizes"), ["refers_to", "stated_digest"], "left").select(
         "record_id", "record_type", "url", "payload",
-        F.coalesce(F.octet_length("payload"), "referred").cast("long").alias("payload_bytes"),
+        F.when(F.col("record_type") == "response", F.col("payload_bytes")).otherwise(F.col("referred")).alias("payload_bytes"),
         F.coalesce(F.sha2("payload", 256), "stated_digest").alias("payload_digest"), "refers_to")
