@@ -106,8 +106,10 @@ def base_findings(docs: DataFrame) -> DataFrame:
 def companions(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """(entity, term): terms that share texts with an entity in at least ``SUPPORT`` different surroundings.
 
-    The term may stand anywhere in the text. Its surroundings are the terms before and after it, so copies
-    of a passage count once. Entities in fewer texts can't have such terms, which leaves few texts to read.
+    The term may stand anywhere in the text. Its surroundings are the terms 5 to 8 places before and after it,
+    so a signature counts wherever it is put. Copies of a text, with some words changed, are one source: they
+    leave most surroundings alike, so terms with fewer surroundings than half their texts aren't judged.
+    Entities in too few texts can't have such terms, which leaves few texts to read.
     """
     owned = findings.select("text_key", F.explode("entities").alias("entity")).distinct()
     shared = stored(owned.join(owned.groupBy("entity").agg(F.count("*").alias("n")).where(F.col("n") >= SUPPORT), "entity")
@@ -118,15 +120,21 @@ def companions(docs: DataFrame, findings: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             for text, entities in zip(batch["text"].to_pylist(), batch["entities"].to_pylist()):
-                terms = [_signed(t) for t in TERM.findall(text.lower())]
-                around = {(t, _signed(f"{a} {b}")) for t, a, b in zip(terms, [0, *terms], [*terms[1:], 0])}
-                found, contexts = np.array(list(around), np.int64).reshape(-1, 2).T
+                terms = np.array([_signed(t) for t in TERM.findall(text.lower())], np.int64)
+                padded = np.concatenate([np.zeros(8, np.int64), terms, np.zeros(8, np.int64)])
+                around = np.zeros(len(terms), np.int64)
+                for shift in (0, 1, 2, 3, 13, 14, 15, 16):
+                    around = around * 0x5851F42D4C957F2D + padded[shift : shift + len(terms)]
+                found, first = np.unique(terms, return_index=True)
+                contexts = around[first]
                 for entity in entities:
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), entity)), pa.array(found), pa.array(contexts)],
                                                      ["entity", "term", "context"])
 
-    return texts.select("text", "entities").mapInArrow(run, "entity long, term long, context long").distinct() \
-        .groupBy("entity", "term").agg(F.count("*").alias("contexts")).where(f"contexts >= {SUPPORT}").select("entity", "term")
+    return texts.select("text", "entities").mapInArrow(run, "entity long, term long, context long") \
+        .groupBy("entity", "term", "context").agg(F.count("*").alias("n")) \
+        .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("n").alias("texts")) \
+        .where(f"contexts >= {SUPPORT} and 2 * contexts >= texts").select("entity", "term")
 
 
 def words_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:

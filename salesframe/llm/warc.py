@@ -125,24 +125,24 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     up_to = Window.partitionBy("file").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     owned = stored(parts.join(starts.select("file", "at", F.col("at").alias("start")), ["file", "at"], "left")
                    .withColumn("start", F.last("start", ignorenulls=True).over(up_to)), "owned")
-    split = owned.where("at <> start").select("file", "start").distinct()  # records with a magic line inside
-    heads = read.select(*PLACE, "record_id", "record_type", "url", "payload_bytes", "stated_digest", "refers_to") \
-        .join(owned.where("at = start").select(*PLACE, "start"), PLACE)
-    sizes = heads.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to"), "stated_digest") \
-        .agg(F.max("payload_bytes").alias("referred"))
-
-    values = read.select(*PLACE, "value", "record_id", "record_type", "url", "payload_bytes", "stated_digest", "refers_to") \
-        .join(owned.join(split.withColumn("several", F.lit(True)), ["file", "start"], "left"), PLACE)
-    whole = values.where("several").groupBy("file", "start").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "value"))), lambda p: p["value"]), MAGIC).alias("value"))
-    columns = ["value", "record_id", "record_type", "url", "payload_bytes", "stated_digest", "refers_to"]
-    records = values.where("several is null").select(*columns).unionByName(
-        whole.join(heads, ["file", "start"]).select(*columns))
+    several = owned.where("at <> start").select("file", "start").distinct()  # records with a magic line inside
+    # These are few as a rule, and then Spark sends their places to the texts; only their own texts move.
+    parted = stored(owned.join(several, ["file", "start"], "left_semi").select(*PLACE, "at", "start"), "parted")
+    heads = ["record_id", "record_type", "url", "payload_bytes", "stated_digest", "refers_to"]
+    whole = read.join(parted, PLACE).groupBy("file", "start").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "value"))), lambda p: p["value"]), MAGIC).alias("value"),
+        F.min_by(F.struct(*heads), "at").alias("head")).select("value", "head.*")
+    # What stands before a file's first magic line belongs to no record.
+    records = read.where("value <> ''").join(parted, PLACE, "left_anti").select("value", *heads).unionByName(whole)
     # The payload follows the record's header and that of the HTTP answer.
     skipped = F.octet_length(F.substring_index("value", END, 2)) + len(END)
     payload = F.when(F.col("record_type") == "response", F.substring(
         F.col("value").cast("binary"), skipped + 1, F.col("payload_bytes").cast("int")).cast("string"))
-    return records.withColumn("payload", payload).join(stored(sizes, "sizes"), ["refers_to", "stated_digest"], "left").select(
+    records = records.withColumn("payload", payload).select(
+        *heads, "payload", F.coalesce(F.sha2("payload", 256), "stated_digest").alias("payload_digest"))
+    sizes = stored(records.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to"), "stated_digest")
+                   .agg(F.max("payload_bytes").alias("referred")), "sizes")
+    return records.join(sizes, ["refers_to", "stated_digest"], "left").select(
         "record_id", "record_type", "url", "payload",
         F.when(F.col("record_type") == "response", F.col("payload_bytes")).otherwise(F.col("referred")).alias("payload_bytes"),
-        F.coalesce(F.sha2("payload", 256), "stated_digest").alias("payload_digest"), "refers_to")
+        "payload_digest", "refers_to")

@@ -66,8 +66,9 @@ def test_name_far_from_the_address_is_masked_and_chance_is_not(spark):
     rows = [f"Quillon {noise()} ann@example.com {noise(5)}" for _ in range(12)]
     rows += [f"{noise()} often@example.com" for _ in range(150)]  # so common that rare terms meet it by chance
     rows += [f"{noise()} rare{i % 40} {noise(3)}" + " often@example.com" * (i < 80) for i in range(200)]
-    copied = f"{noise()} Unusual words here bob@example.com {noise()}"
-    rows += [copied + f" {i}" for i in range(5)]  # one surrounding, however often it is copied
+    copied = f"{noise(60)} Unusual words here bob@example.com {noise(60)}".split()
+    for i in range(60):  # one source, though each copy has a word changed
+        rows.append(" ".join(words[i % 40] if n == i * 2 else w for n, w in enumerate(copied)))
     texts = [r.text for r in pii.sanitised(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).orderBy("doc_id").collect()]
     assert not any("Quillon" in t for t in texts)
     assert [t for t in texts[12:]] == [r.replace("often@example.com", "<email>").replace("bob@example.com", "<email>") for r in rows[12:]]
