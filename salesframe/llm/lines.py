@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salesframe.llm.common import possible, slices_of, stored, unused
 from salesframe.llm.components import connected_components
+from salesframe.llm.pieces import forget
 
 #: Characters in a shingle; a shorter line is one shingle. One changed character breaks as many shingles.
 SHINGLE = 8
@@ -91,6 +92,7 @@ def signed_lines(docs: DataFrame) -> DataFrame:
     Of equal lines in a partition mostly the first alone has band keys.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget()
         signed: set[int] = set()  # a line repeated in this partition needs no second signature
         for batch in batches:
             signed = signed if len(signed) < REMEMBERED else set()

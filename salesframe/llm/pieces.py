@@ -61,13 +61,19 @@ class WordPieces:
 
 
 def kept(name: str, model: bytes, make: Callable[[], WordPieces]) -> WordPieces:
-    """The word table ``name`` of this Python worker for ``model``, kept between tasks."""
+    """The word table ``name`` of this Python worker for ``model``, kept between tasks until another one is needed."""
     key = name, hash(model)
     if key not in _KEPT:
+        _KEPT.clear()
         _KEPT[key] = make()
     return _KEPT[key]
 
 
+def forget() -> None:
+    """Drop the tables kept in this Python worker, to leave their memory to another operator."""
+    _KEPT.clear()
+
+
 def word_pieces(model: bytes) -> WordPieces:
     """Pieces of words (UTF-8 bytes) as the SentencePiece library makes them; ``fallback`` marks the byte pieces."""
     def make() -> WordPieces:

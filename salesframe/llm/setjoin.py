@@ -53,9 +53,13 @@ def least_overlap(size: int | np.ndarray, percent: int) -> int | np.ndarray:
     return -(-size * percent // 100)
 
 
-def sketch(hashes: np.ndarray) -> bytes:
-    """Sums of the hashes in buckets, a byte each; sets differ in at least as many shingles as buckets."""
-    buckets = 1 << max(5, (len(hashes) // 4).bit_length())
+def sketch(hashes: np.ndarray, percent: int) -> bytes:
+    """Sums of the hashes in buckets, a byte each; sets differ in at least as many shingles as buckets.
+
+    There are just more buckets than shingles in which sets that are alike can differ.
+    """
+    differing = 2 * len(hashes) * (100 - percent) // (100 + percent)
+    buckets = 1 << max(5, (differing * 6 // 5).bit_length())
     low = (hashes & np.uint64(buckets - 1)).astype(np.int64)
     sums = np.bincount(low, (hashes >> np.uint64(40) & np.uint64(255)).astype(float), buckets)
     return (sums.astype(np.int64) & 255).astype(np.uint8).tobytes()
@@ -96,7 +100,7 @@ def shingle_sets(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
             at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
             often = np.where(known[at] == hashes, counts[at], 0)
         rare = hashes[np.lexsort((hashes, often))[:keep]]
-        return size, int(hashes.sum(dtype=np.uint64).view(np.int64)), sketch(hashes), rare.view(np.int64)
+        return size, int(hashes.sum(dtype=np.uint64).view(np.int64)), sketch(hashes, percent), rare.view(np.int64)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -72,7 +72,7 @@ def test_sketches_never_overstate_a_difference():
     for size in (1, 40, 255, 256, 3000):
         one = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
         other = np.unique(np.concatenate([one[size // 10:], rng.integers(0, 2**63, size // 12, dtype=np.uint64)]))
-        a, b = (np.frombuffer(setjoin.sketch(x), np.uint8) for x in (one, other))
+        a, b = (np.frombuffer(setjoin.sketch(x, 80), np.uint8) for x in (one, other))
         length = min(len(a), len(b))
         apart = a.reshape(-1, length).sum(axis=0, dtype=np.uint8) != b.reshape(-1, length).sum(axis=0, dtype=np.uint8)
         assert apart.sum() <= len(np.setxor1d(one, other))
