@@ -2,6 +2,8 @@
 
 import pytest
 
+from salesframe.operators import facts
+from salesframe.operators.managers import repair_people_header
 from salesframe.plans import managers, returns, sales, staging
 from tests.conftest import data_dir
 
@@ -42,3 +44,12 @@ def test_grouped_return_reports_aggregate_lines_before_the_join(spark):
     text = df._jdf.queryExecution().sparkPlan().toString()
     join = text.index("Join")
     assert "partial_sum(sales" in text[join:]
+
+
+def test_clean_facts_do_not_broadcast_returned_orders(spark):
+    folder = data_dir("sf0.001")
+    lines = spark.read.parquet(f"{folder}/order_lines.parquet")
+    people = repair_people_header(spark.read.parquet(f"{folder}/people_sheet.parquet"))
+    marks = spark.read.parquet(f"{folder}/return_marks.parquet")
+    text = plan_text(facts.clean_order_facts(lines, people, marks, facts.dimension_spellings(lines)))
+    assert "SortMergeJoin [_order" in text and "HashJoin [_order" not in text
