@@ -53,3 +53,8 @@ def test_clean_facts_do_not_broadcast_returned_orders(spark):
     marks = spark.read.parquet(f"{folder}/return_marks.parquet")
     text = plan_text(facts.clean_order_facts(lines, people, marks, facts.dimension_spellings(lines)))
     assert "SortMergeJoin [_order" in text and "HashJoin [_order" not in text
+
+
+@pytest.mark.parametrize("job", [returns.high_value_returns_order_grain, returns.high_value_returns, returns.return_status])
+def test_return_counts_are_not_broadcast(spark, job):
+    assert "BroadcastExchange" not in plan_text(job(spark, data_dir("sf0.001")))
