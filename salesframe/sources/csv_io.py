@@ -19,6 +19,9 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # default empty token both would become NULL.)
 _READ_NULL_TOKEN = "\u0000"
 
+#: Rows in a CSV file. One task reads a file whole if quoted fields may hold line breaks.
+FILE_ROWS = 100_000
+
 _COMMON = {
     "header": "true",
     "quote": '"',
@@ -36,9 +39,9 @@ def csv_path(folder: str, table: str) -> str:
 
 
 def write_csv(df: DataFrame, folder: str, table: str) -> str:
-    """Write ``df`` as the CSV folder ``folder/table``, replacing an earlier export."""
+    """Write ``df`` as the CSV folder ``folder/table``, replacing an earlier export; files hold ``FILE_ROWS`` rows at most."""
     path = csv_path(folder, table)
-    df.write.mode("overwrite").options(**_COMMON).csv(path)
+    df.write.mode("overwrite").options(**_COMMON, maxRecordsPerFile=FILE_ROWS).csv(path)
     return path
 
 

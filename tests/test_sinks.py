@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesframe.plans import quality
+from salesframe.sources import csv_io
 from salesframe.sources.catalog import replace_table
 from salesframe.sources.csv_io import read_csv, write_csv
 from tests.conftest import data_dir
@@ -27,6 +28,14 @@ def test_csv_round_trip_keeps_awkward_text(spark, workdir):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 
 
+def test_csv_files_hold_a_bounded_number_of_rows(spark, workdir, monkeypatch):
+    monkeypatch.setattr(csv_io, "FILE_ROWS", 10)
+    df = spark.range(0, 25, 1, 1)
+    back = read_csv(spark, write_csv(df, workdir, "t"), df.schema, multi_line=True)
+    assert sorted(r.id for r in back.collect()) == list(range(25))
+    assert len(back.inputFiles()) == 3
+
+
 def test_export_replaces_earlier_export(spark, workdir):
     df = spark.range(5).withColumn("v", F.col("id") * 2)
     write_csv(df, workdir, "t")
