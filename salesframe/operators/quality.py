@@ -71,13 +71,15 @@ def exact_duplicate_rows(lines: DataFrame, identity: Sequence[str] = ("row_id",
 def latest_rows(df: DataFrame, key: str = "row_id", version: str = "loaded_at") -> DataFrame:
     """The row with the greatest ``version`` per ``key``, all columns unchanged.
 
-    A grouped ``max_by`` keeps one candidate per key in each task before the
-    shuffle, so a key with many versions never gathers in one task. Rows
-    sharing key and version are identical, so the pick is unique.
+    Whole rows are sorted to find it, so they are dealt into shuffle partitions
+    first: a task then holds one of these, however much of the table it read. A
+    grouped ``max_by`` keeps one candidate per key in each, so a key with many
+    versions never gathers in one task. Rows sharing key and version are
+    identical, so the pick is unique.
     """
     cols = df.columns
     others = [c for c in cols if c != key]
-    latest = df.groupBy(key).agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))
+    latest = df.repartition(key, version).groupBy(key).agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))
     return latest.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in cols])
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from salesframe.operators import facts
 from salesframe.operators.managers import repair_people_header
+from salesframe.operators.quality import latest_rows
 from salesframe.plans import managers, returns, sales, staging
 from tests.conftest import data_dir
 
@@ -58,3 +59,13 @@ def test_clean_facts_do_not_broadcast_returned_orders(spark):
 @pytest.mark.parametrize("job", [returns.high_value_returns_order_grain, returns.high_value_returns, returns.return_status])
 def test_return_counts_are_not_broadcast(spark, job):
     assert "BroadcastExchange" not in plan_text(job(spark, data_dir("sf0.001")))
+
+
+def rows_sorted_where_read(df) -> bool:
+    """Whether a task sorts whole rows for the latest version before they are dealt into shuffle partitions."""
+    text = plan_text(df)
+    return "Exchange hashpartitioning(row_id" not in text[text.rindex("partial_max_by"):]
+
+
+def test_latest_rows_are_dealt_before_they_are_sorted(spark):
+    assert not rows_sorted_where_read(latest_rows(spark.read.parquet(f"{data_dir('sf0.001')}/order_lines.parquet")))
