@@ -6,6 +6,8 @@ from salesframe.operators import facts
 from salesframe.operators.managers import repair_people_header
 from salesframe.operators.quality import latest_rows
 from salesframe.plans import managers, returns, sales, staging
+from salesframe.streaming.batches import store_batch
+from salesframe.streaming.jobs import current_order_lines
 from tests.conftest import data_dir
 
 REPORTS = [
@@ -69,3 +71,9 @@ def rows_sorted_where_read(df) -> bool:
 
 def test_latest_rows_are_dealt_before_they_are_sorted(spark):
     assert not rows_sorted_where_read(latest_rows(spark.read.parquet(f"{data_dir('sf0.001')}/order_lines.parquet")))
+
+
+def test_streamed_lines_are_dealt_before_they_are_sorted(spark, workdir):
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/order_lines.parquet")
+    store_batch(lines, workdir, 0)
+    assert not rows_sorted_where_read(current_order_lines(spark, workdir, lines.schema))
