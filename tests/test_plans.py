@@ -5,7 +5,7 @@ import pytest
 from salesframe.operators import facts
 from salesframe.operators.managers import repair_people_header
 from salesframe.operators.quality import latest_rows
-from salesframe.plans import managers, returns, sales, staging
+from salesframe.plans import analysis, managers, returns, sales, staging
 from salesframe.streaming.batches import store_batch
 from salesframe.streaming.jobs import current_order_lines
 from tests.conftest import data_dir
@@ -77,3 +77,7 @@ def test_streamed_lines_are_dealt_before_they_are_sorted(spark, workdir):
     lines = spark.read.parquet(f"{data_dir('sf0.001')}/order_lines.parquet")
     store_batch(lines, workdir, 0)
     assert not rows_sorted_where_read(current_order_lines(spark, workdir, lines.schema))
+
+
+def test_reloaded_lines_are_dealt_before_they_are_sorted(spark):
+    assert not rows_sorted_where_read(analysis.reload_changes(spark, data_dir("sf0.001")))
