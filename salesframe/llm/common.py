@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +22,47 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+#: Spark's setting for removing a query's shuffle files when it ends, not when the driver collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Folders written by ``stored`` inside the current call of ``result_of``.
+_steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     Cuts the lineage in a way that survives the loss of executors, and lets later joins
-    start from a plain scan, whose skewed partitions adaptive execution can split.
+    start from a plain scan, whose skewed partitions adaptive execution can split. The
+    shuffle files behind it go at once.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, label)
-    df.write.parquet(path)
+    if (steps := _steps.get()) is not None:
+        steps.append(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def result_of(label: str, work: Callable[..., DataFrame], *args) -> DataFrame:
+    """The stored result of ``work(*args)``; the tables that it stored on the way are removed."""
+    token = _steps.set([])
+    try:
+        result, steps = work(*args), _steps.get()
+    finally:
+        _steps.reset(token)
+    kept = stored(result, label)
+    context = kept.sparkSession.sparkContext
+    for step in steps:
+        path = context._jvm.org.apache.hadoop.fs.Path(step)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+    return kept
+
+
 #: 64-bit words in the bit table of ``possible``.
 WORDS = 1 << 19
 

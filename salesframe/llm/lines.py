@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesframe.llm.common import possible, slices_of, stored, unused
+from salesframe.llm.common import possible, result_of, slices_of, stored, unused
 from salesframe.llm.components import connected_components
 from salesframe.llm.pieces import forget
 
@@ -167,8 +167,18 @@ def checked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return stored(both.mapInPandas(run, "a long, b long"), "alike")
 
 
+def parities(owner: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
+    """Two 64-bit numbers for each of ``n`` shingle sets, whose bits tell if an odd number of shingles falls on them.
+
+    Two sets' numbers differ in no more bits than there are shingles that only one of them has.
+    """
+    bit = (hashes >> np.uint64(40)) % np.uint64(128)
+    odd = np.bincount(owner * 128 + bit.astype(np.int64), minlength=n * 128).astype(np.uint8) & 1
+    return np.packbits(odd.reshape(n, 128), axis=1).view(np.int64)
+
+
 def rare_shingles(lines: list[str], common: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(line, shingle, rank, size): the rarest shingles of each line, so many that alike lines share one.
+    """(line, shingle, rank, size, parities): the rarest shingles of each line, so many that alike lines share one.
 
     Lines whose sets share ``ALIKE`` of their shingles can't differ in more than the rest, so one
     of the first (1 - ``ALIKE``) * size + 1 is shared, whatever the order, if it is the same for
@@ -180,18 +190,19 @@ def rare_shingles(lines: list[str], common: np.ndarray) -> tuple[np.ndarray, ...
     hashes, owner = hashes[order], owner[order]
     new = np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))
     hashes, owner = hashes[new], owner[new]
-    size = np.bincount(owner, minlength=len(lines))
+    size, odd = np.bincount(owner, minlength=len(lines)), parities(owner, hashes, len(lines))
     rank = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
     size = size[owner]
     first = rank <= size - np.ceil(ALIKE * size - 1e-9)
-    return owner[first], hashes[first].view(np.int64), rank[first], size[first]
+    owner = owner[first]
+    return owner, hashes[first].view(np.int64), rank[first], size[first], odd[owner]
 
 
 def close_pairs(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (line, head) of ``lines`` (line, root) with different roots, among them all that are alike.
 
-    Lines are paired if they share a rare shingle and neither their sizes nor its ranks rule out
-    that they are alike.
+    Lines are paired if they share a rare shingle and neither their sizes, its ranks nor the
+    parities of their shingles rule out that they are alike.
     """
     share = min(1.0, SAMPLE / max(texts.count(), 1))
     drawn = texts.where(F.pmod(F.xxhash64("line"), F.lit(1_000_000)) < int(share * 1_000_000)).select("content").limit(2 * SAMPLE)
@@ -203,18 +214,20 @@ def close_pairs(lines: DataFrame, texts: DataFrame) -> DataFrame:
         for batch in batches:
             names, roots, contents = batch["line"].to_numpy(), batch["root"].to_numpy(), batch["content"].tolist()
             for a, b in slices_of(contents, 200_000):
-                owner, shingle, rank, size = rare_shingles(contents[a:b], common)
-                yield pd.DataFrame({"shingle": shingle, "line": names[a:b][owner], "root": roots[a:b][owner], "rank": rank, "size": size})
+                owner, shingle, rank, size, odd = rare_shingles(contents[a:b], common)
+                yield pd.DataFrame({"shingle": shingle, "line": names[a:b][owner], "root": roots[a:b][owner], "rank": rank, "size": size,
+                                    "odd_1": odd[:, 0], "odd_2": odd[:, 1]})
 
     rare = stored(lines.join(texts.withColumnRenamed("line", "_line"), F.col("line") == F.col("_line")).select("line", "root", "content")
-                  .mapInPandas(run, "shingle long, line long, root long, rank int, size int"), "rare")
+                  .mapInPandas(run, "shingle long, line long, root long, rank int, size int, odd_1 long, odd_2 long"), "rare")
     shared = stored(rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.mode("root").alias("main"))
                     .where("low < high").select("shingle", "main"), "shared")
     rare = stored(possible(rare, "shingle", shared).join(shared, "shingle"), "rare")
     x, y = rare.where("root <> main").alias("x"), rare.alias("y")  # lines of the largest component needn't meet each other
     return x.join(y, F.expr(f"""x.shingle = y.shingle and x.root <> y.root and (y.root = y.main or x.line < y.line)
         and least(x.size, y.size) >= {ALIKE} * greatest(x.size, y.size)
-        and least(x.size - x.rank, y.size - y.rank) * {1 + ALIKE} >= {ALIKE} * (x.size + y.size) - 1e-6""")) \
+        and least(x.size - x.rank, y.size - y.rank) * {1 + ALIKE} >= {ALIKE} * (x.size + y.size) - 1e-6
+        and (bit_count(x.odd_1 ^ y.odd_1) + bit_count(x.odd_2 ^ y.odd_2)) * {1 + ALIKE} <= {1 - ALIKE} * (x.size + y.size) + 1e-6""")) \
         .select("x.line", F.col("y.line").alias("head"))
 
 
@@ -262,7 +275,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     stays: the first of its kind by document id, null ids first, and line number.
     """
     lines = stored(signed_lines(docs), "lines")
-    roots = stored(same_lines(lines, docs), "roots").withColumnRenamed("node", "line")
+    roots = result_of("roots", same_lines, lines, docs).withColumnRenamed("node", "line")
     place = F.struct("doc_id", "text_key", "line_no")
     classed = stored(lines.drop("bands").join(roots, "line", "left")
                      .select("doc_id", "text_key", "line_no", F.coalesce("root", "line").alias("root")), "classed")
@@ -287,7 +300,7 @@ def deduplicated(docs: DataFrame) -> DataFrame:
     is replaced.
     """
     own, key = unused(docs, "_id", "_key")
-    found = repeated_lines(docs).select(F.col("doc_id").alias(own), F.col("text_key").alias(key), "repeats")
+    found = result_of("repeats", repeated_lines, docs).select(F.col("doc_id").alias(own), F.col("text_key").alias(key), "repeats")
     docs = docs.drop("repeats")
     joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col(own)) & (F.xxhash64("text") == F.col(key)), "left")
 

@@ -1,11 +1,14 @@
 """Near-duplicate documents and repeated lines, held against brute force over small rows."""
 
+import os
 import random
+import uuid
 
+import numpy as np
 import pytest
 import xxhash
 
-from salesframe.llm import lines, simhash
+from salesframe.llm import common, lines, simhash
 from salesframe.llm.components import connected_components
 
 DOCS = "doc_id long, text string, fingerprint string"
@@ -125,3 +128,21 @@ def test_no_documents_no_lines(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert lines.deduplicated(empty).count() == 0
     assert simhash.near_duplicates(empty).count() == 0
+
+
+def test_parities_never_exceed_the_shingles_that_differ():
+    rng = random.Random(6)
+    for _ in range(50):
+        a = "".join(rng.choices("abcd ", k=rng.choice([3, 40, 200])))
+        b = a[:len(a) // 2] + "".join(rng.choices("abcd ", k=rng.choice([0, 1, 30]))) + a[len(a) // 2:]
+        owner, _, _, _, odd = lines.rare_shingles([a, b], np.zeros(8, np.int64))
+        one, other = odd[owner == 0][0], odd[owner == 1][0]
+        assert np.bitwise_count((one ^ other).view(np.uint64)).sum() <= len(lines.shingles(a) ^ lines.shingles(b))
+
+
+def test_only_the_repeats_stay_stored(spark, monkeypatch, workdir):
+    monkeypatch.setattr(common, "fresh_dir", lambda _, label: f"{workdir}/{label}-{uuid.uuid4().hex}")
+    text = "a line that two documents share, long enough to count"
+    docs = spark.createDataFrame([(1, text), (2, f"{text}\nand one more")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in lines.deduplicated(docs).collect()} == {1: text, 2: "and one more"}
+    assert [name.split("-")[0] for name in os.listdir(workdir)] == ["repeats"]
