@@ -25,8 +25,11 @@ BANDS, ROWS = 12, 4
 SAMPLE = 20_000
 #: Lines that a task knows to have signed already.
 REMEMBERED = 500_000
-#: Buckets of the sketches that rule out most pairs of lines.
-BUCKETS = 128
+#: Lines of a band that are all compared with each other; those of larger bands are first paired by rare shingles.
+LARGE = 1_000
+#: 64-bit numbers in a sketch, which rules out most pairs of lines.
+ODD = [f"odd_{i}" for i in range(8)]
+SKETCH = ", ".join(f"{c} long" for c in ODD)
 BLANKS = " \t\n\v\f\r"
 _M = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.random.default_rng(3).integers(1, 2**63, ROWS, dtype=np.uint64) | np.uint64(1)
@@ -129,52 +132,62 @@ def alike(a: str, b: str) -> bool:
 
 
 def contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The text (``content``) of each ``line`` key in ``wanted``; a common line is reduced to one in each task first."""
+    """The text (``content``) of each ``line`` key in ``wanted``, the size of its shingle set and its parities.
+
+    A common line is reduced to one in each task first.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["content"].tolist()
+            for a, b in slices_of(texts, 200_000):
+                size, odd = sketches(texts[a:b])
+                yield batch.iloc[a:b].assign(size=size, **dict(zip(ODD, odd.T)))
+
     lines = docs.select(F.explode(F.split("text", "\n")).alias("content")).select(F.xxhash64("content").alias("line"), "content")
     found = possible(lines, "line", wanted).groupBy("line").agg(F.first("content").alias("content"))
-    return stored(found.join(wanted, "line"), "contents")
+    return stored(found.join(wanted, "line").select("line", "content")
+                  .mapInPandas(run, f"line long, content string, size int, {SKETCH}"), "contents")
 
 
-def possibly_alike(one: list[str], other: list[str]) -> np.ndarray:
-    """Whether the lines of each pair can be alike, by the largest hash in each of some buckets.
-
-    A bucket's largest hash differs only if a shingle that one of the lines lacks is in it, so lines
-    differ in at least as many shingles as buckets.
-    """
-    largest, sizes = [], []
-    for lines in (one, other):
-        hashes, size = shingle_hashes(lines)
-        place = np.repeat(np.arange(len(lines)) * BUCKETS, size) + (hashes % np.uint64(BUCKETS)).astype(np.int64)
-        table = np.zeros(len(lines) * BUCKETS, np.uint64)
-        np.maximum.at(table, place, hashes)
-        largest.append(table.reshape(-1, BUCKETS))
-        sizes.append(size)
-    return (largest[0] != largest[1]).sum(axis=1) * (1 + ALIKE) <= (1 - ALIKE) * (sizes[0] + sizes[1]) + 1e-6
+def may_be_alike(x: str, y: str) -> str:
+    """The condition that neither sizes nor parities rule out that two rows' lines are alike; true for all that are."""
+    differ = " + ".join(f"bit_count({x}.{c} ^ {y}.{c})" for c in ODD)
+    return f"""least({x}.size, {y}.size) + 1e-6D >= {ALIKE}D * greatest({x}.size, {y}.size)
+        and ({differ}) * {1 + ALIKE}D <= {1 - ALIKE}D * ({x}.size + {y}.size) + 1e-6D"""
 
 
 def checked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those pairs (a, b) of line keys whose lines are alike, by their whole ``texts``."""
-    both = pairs.join(texts.select(F.col("line").alias("a"), F.col("content").alias("text_a")), "a") \
-        .join(texts.select(F.col("line").alias("b"), F.col("content").alias("text_b")), "b")
+    x, y = texts.alias("x"), texts.alias("y")
+    both = pairs.join(x, F.expr("a = x.line")).join(y, F.expr(f"b = y.line and {may_be_alike('x', 'y')}")) \
+        .select("a", "b", F.col("x.content").alias("text_a"), F.col("y.content").alias("text_b"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            one, other = batch["text_a"].tolist(), batch["text_b"].tolist()
-            for start, end in slices_of(one, 200_000):
-                near = np.flatnonzero(possibly_alike(one[start:end], other[start:end])) + start
-                yield batch[["a", "b"]].iloc[[i for i in near if alike(one[i], other[i])]]
+            yield batch.loc[[alike(a, b) for a, b in zip(batch["text_a"], batch["text_b"])], ["a", "b"]]
 
     return stored(both.mapInPandas(run, "a long, b long"), "alike")
 
 
 def parities(owner: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
-    """Two 64-bit numbers for each of ``n`` shingle sets, whose bits tell if an odd number of shingles falls on them.
+    """64-bit numbers for each of ``n`` shingle sets, whose bits tell if an odd number of shingles falls on them.
 
     Two sets' numbers differ in no more bits than there are shingles that only one of them has.
     """
-    bit = (hashes >> np.uint64(40)) % np.uint64(128)
-    odd = np.bincount(owner * 128 + bit.astype(np.int64), minlength=n * 128).astype(np.uint8) & 1
-    return np.packbits(odd.reshape(n, 128), axis=1).view(np.int64)
+    bits = 64 * len(ODD)
+    bit = (hashes >> np.uint64(40)) % np.uint64(bits)
+    odd = np.bincount(owner * bits + bit.astype(np.int64), minlength=n * bits).astype(np.uint8) & 1
+    return np.packbits(odd.reshape(n, bits), axis=1).view(np.int64)
+
+
+def sketches(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each line's shingle set, and the set's parities."""
+    hashes, sizes = shingle_hashes(lines)
+    owner = np.repeat(np.arange(len(lines)), sizes)
+    order = np.lexsort((hashes, owner))
+    hashes = hashes[order]  # owners are in order already
+    new = np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))
+    return np.bincount(owner[new], minlength=len(lines)), parities(owner[new], hashes[new], len(lines))
 
 
 def rare_shingles(lines: list[str], common: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -216,19 +229,35 @@ def close_pairs(lines: DataFrame, texts: DataFrame) -> DataFrame:
             for a, b in slices_of(contents, 200_000):
                 owner, shingle, rank, size, odd = rare_shingles(contents[a:b], common)
                 yield pd.DataFrame({"shingle": shingle, "line": names[a:b][owner], "root": roots[a:b][owner], "rank": rank, "size": size,
-                                    "odd_1": odd[:, 0], "odd_2": odd[:, 1]})
+                                    **dict(zip(ODD, odd.T))})
 
     rare = stored(lines.join(texts.withColumnRenamed("line", "_line"), F.col("line") == F.col("_line")).select("line", "root", "content")
-                  .mapInPandas(run, "shingle long, line long, root long, rank int, size int, odd_1 long, odd_2 long"), "rare")
+                  .mapInPandas(run, f"shingle long, line long, root long, rank int, size int, {SKETCH}"), "rare")
     shared = stored(rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.mode("root").alias("main"))
                     .where("low < high").select("shingle", "main"), "shared")
     rare = stored(possible(rare, "shingle", shared).join(shared, "shingle"), "rare")
     x, y = rare.where("root <> main").alias("x"), rare.alias("y")  # lines of the largest component needn't meet each other
     return x.join(y, F.expr(f"""x.shingle = y.shingle and x.root <> y.root and (y.root = y.main or x.line < y.line)
-        and least(x.size, y.size) >= {ALIKE} * greatest(x.size, y.size)
-        and least(x.size - x.rank, y.size - y.rank) * {1 + ALIKE} >= {ALIKE} * (x.size + y.size) - 1e-6
-        and (bit_count(x.odd_1 ^ y.odd_1) + bit_count(x.odd_2 ^ y.odd_2)) * {1 + ALIKE} <= {1 - ALIKE} * (x.size + y.size) + 1e-6""")) \
+        and least(x.size - x.rank, y.size - y.rank) * {1 + ALIKE}D >= {ALIKE}D * (x.size + y.size) - 1e-6D
+        and {may_be_alike("x", "y")}""")) \
+        .select("x.line", F.col("y.line").alias("head"))
+
+
+def remaining_pairs(placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (line, head) of lines with different roots, among them all alike ones that share a band of ``placed``.
+
+    Up to ``LARGE`` lines of a band are compared with each other, so the work grows with the lines. Lines
+    of larger bands are paired by their rare shingles.
+    """
+    mixed = stored(placed.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(
+        F.max_by("root", "n").alias("main"), F.sum("n").alias("n"), F.count("*").alias("roots")).where("roots > 1").drop("roots"), "mixed")
+    rest = stored(possible(placed, "band", mixed).join(mixed, "band"), "rest")
+    sketched = stored(rest.where(F.col("n") <= LARGE).join(texts.drop("content"), "line"), "sketched")
+    x, y = sketched.where("root <> main").alias("x"), sketched.alias("y")  # lines of the largest component needn't meet each other
+    near = x.join(y, F.expr(f"x.band = y.band and x.root <> y.root and (y.root = y.main or x.line < y.line) and {may_be_alike('x', 'y')}")) \
         .select("x.line", F.col("y.line").alias("head"))
+    large = rest.where(F.col("n") > LARGE).select("line", "root").distinct()
+    return near if large.isEmpty() else near.unionAll(close_pairs(large, texts))
 
 
 def same_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
@@ -236,8 +265,8 @@ def same_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
 
     Each band compares its lines with one of them, another one in every band, which joins
     large groups of variants in a few comparisons a line. Lines of bands that still hold
-    different components are then compared with all others that can be alike, so every two
-    alike lines that share a band are in one component.
+    different components are then compared with each other, so every two alike lines that
+    share a band are in one component.
     """
     banded = lines.select("line", F.explode("bands").alias("band"))
     heads = stored(banded.groupBy("band").agg(
@@ -249,9 +278,7 @@ def same_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     roots = connected_components(links)
     placed = stored(members.join(roots.withColumnRenamed("node", "line"), "line", "left")
                     .select("band", "line", F.coalesce("root", "line").alias("root")), "placed")
-    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    rest = stored(possible(placed, "band", stored(mixed, "mixed")).select("line", "root").distinct(), "rest")
-    more = checked(_pairs(close_pairs(rest, texts)), texts)
+    more = checked(_pairs(remaining_pairs(placed, texts)), texts)
     if more.isEmpty():
         return roots
     # Only the components found so far are joined further; a line without one stands for itself.

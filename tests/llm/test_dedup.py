@@ -124,6 +124,28 @@ def test_all_alike_lines_of_a_mixed_band_are_linked(spark):
     assert len(set(root.values())) == 40
 
 
+def test_large_bands_are_compared_as_small_ones(spark, monkeypatch):
+    monkeypatch.setattr(lines, "LARGE", 10)
+    test_all_alike_lines_of_a_mixed_band_are_linked(spark)
+
+
+def test_variants_that_are_not_alike_are_ruled_out_before_their_texts_meet(spark):
+    rng = random.Random(11)
+    base = [rng.choices("abcdefghijklmnop ", k=320) for _ in range(2)]
+    variants = []
+    for i in range(60):  # each has lost five places of its own, so two of them share less than 0.7 of their shingles
+        text = list(base[i % 2])
+        for at in rng.sample(range(10, 310, 12), 5):
+            text[at] = "#"
+        variants.append("".join(text))
+    keys = [lines.line_key(x) for x in variants]
+    docs = spark.createDataFrame([(1, "\n".join(variants))], "doc_id long, text string")
+    texts = lines.contents(docs, spark.createDataFrame([(k,) for k in keys], "line long"))
+    found = {frozenset(p) for p in lines.close_pairs(spark.createDataFrame([(k, k) for k in keys], "line long, root long"), texts).collect()}
+    alike = {frozenset((a, b)) for i, a in enumerate(keys) for j, b in enumerate(keys[:i]) if lines.alike(variants[i], variants[j])}
+    assert alike <= found and len(found) < len(alike) + 60
+
+
 def test_no_documents_no_lines(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert lines.deduplicated(empty).count() == 0
