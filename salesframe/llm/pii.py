@@ -175,34 +175,40 @@ def disclosures(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFr
     return telling, held
 
 
-def places(text: str, kinds: dict[int, str]) -> list[dict]:
-    """Spans of all terms of a text that ``kinds`` has by their hash, outside personal data."""
+def places(text: str) -> list[tuple[int, int, int]]:
+    """(start, end, hash) of all terms of a text outside personal data."""
     found, spans, at, reach = personal_data(text), [], 0, 0
     for m in TERM.finditer(text):
         while at < len(found) and found[at][0] < m.end():
             reach, at = max(reach, found[at][2]), at + 1
-        kind = kinds.get(_signed(m[0].lower())) if reach <= m.start() else None
-        if kind:
-            spans.append({"start": m.start(), "kind": kind, "end": m.end()})
+        if reach <= m.start():
+            spans.append((m.start(), m.end(), _signed(m[0].lower())))
     return spans
 
 
 def telling_terms(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """_id, _key and the spans (``added``) of disclosing terms for every text that holds some."""
+    """_id, _key and the spans (``added``) of disclosing terms for every text that holds some.
+
+    Texts are read where they lie; only the places of such terms are shuffled.
+    """
     telling, held = disclosures(docs, findings)
-    told = stored(held.join(telling, "term").groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.collect_list(F.struct(
-        "term", F.when(F.col("share") >= REMOVE, "remove").otherwise("general").alias("kind"))).alias("terms")), "told")
-    texts = possible(docs.select("doc_id", "text", F.xxhash64("text").alias("_key")), "_key", told).withColumnRenamed("_key", "_text_key")
-    both = texts.join(told, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")))
+    telling = stored(telling.select("term", F.when(F.col("share") >= REMOVE, "remove").otherwise("general").alias("kind")), "telling")
+    told = held.join(telling, "term", "left_semi").select(F.col("text_key").alias("_key")).distinct()
+    texts = possible(docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_key"), "text"), "_key", told)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch[["_id", "_key"]].assign(added=[
-                places(t, {x["term"]: x["kind"] for x in terms}) for t, terms in zip(batch["text"], batch["terms"])])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            found = [places(t or "") for t in batch["text"].to_pylist()]
+            owner = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
+            spans = np.array([s for f in found for s in f], np.int64).reshape(-1, 3)
+            yield pa.RecordBatch.from_arrays(
+                [batch["_id"].take(owner), batch["_key"].take(owner), pa.array(spans[:, 0].astype(np.int32)),
+                 pa.array(spans[:, 1].astype(np.int32)), pa.array(spans[:, 2])], ["_id", "_key", "start", "end", "term"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return both.select("_id", "_key", "text", "terms").mapInPandas(
-        run, f"_id {kind}, _key long, added array<struct<start: int, kind: string, end: int>>").dropDuplicates(["_id", "_key"])
+    spans = texts.select("_id", "_key", "text").mapInArrow(run, f"_id {kind}, _key long, start int, end int, term long")
+    return possible(spans, "term", telling).join(telling, "term").groupBy("_id", "_key") \
+        .agg(F.collect_set(F.struct("start", "kind", "end")).alias("added"))
 
 
 def find(docs: DataFrame) -> DataFrame:

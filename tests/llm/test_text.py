@@ -88,6 +88,14 @@ def test_disclosing_terms_are_masked_wherever_they_stand(spark):
     assert all("<email>" in texts[i] for i in range(12)) and texts[20] == docs.where("doc_id = 20").first().text
 
 
+def test_texts_are_not_shuffled_to_place_terms(spark):
+    rows = [(i, f"{' '.join(f'n{i}x{j}' for j in range(20))} Quillon ann@example.com") for i in range(6)] + [(i, f"sea {i}") for i in range(20, 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    plan = pii.telling_terms(docs, pii.base_findings(docs))._jdf.queryExecution().executedPlan().toString()
+    below = plan[re.search("MapIn(Arrow|Pandas)", plan).start():].split("BroadcastExchange")[0]
+    assert "Exchange" not in below
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(0, 3), max_size=60))
 def test_repeated_windows_by_definition(numbers):
