@@ -22,6 +22,8 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"([0-9]++(?:\.[0-9]++){3})|[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+#: Where a term stands in a text, and its hash.
+PLACE = np.dtype([("start", np.int32), ("end", np.int32), ("term", np.int64)])
 #: Terms are separated by ASCII characters other than letters and digits.
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -175,15 +177,27 @@ def disclosures(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFr
     return telling, held
 
 
-def places(text: str) -> list[tuple[int, int, int]]:
+def places(text: str) -> Iterator[tuple[int, int, int]]:
     """(start, end, hash) of all terms of a text outside personal data."""
-    found, spans, at, reach = personal_data(text), [], 0, 0
+    found, at, reach = personal_data(text), 0, 0
     for m in TERM.finditer(text):
         while at < len(found) and found[at][0] < m.end():
             reach, at = max(reach, found[at][2]), at + 1
         if reach <= m.start():
-            spans.append((m.start(), m.end(), _signed(m[0].lower())))
-    return spans
+            yield m.start(), m.end(), _signed(m[0].lower())
+
+
+def placed_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """_id, _key, start, end and term for all ``places`` of the texts in ``batches`` (_id, _key, text).
+
+    A worker holds three numbers for each term of a few texts, never their terms as Python objects.
+    """
+    for batch in text_batches(batches, 250_000):
+        found = [np.fromiter(places(t or ""), PLACE) for t in batch["text"].to_pylist()]
+        owner, spans = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])), np.concatenate(found)
+        yield pa.RecordBatch.from_arrays(
+            [batch["_id"].take(owner), batch["_key"].take(owner), *[pa.array(np.ascontiguousarray(spans[c])) for c in PLACE.names]],
+            ["_id", "_key", *PLACE.names])
 
 
 def telling_terms(docs: DataFrame, findings: DataFrame) -> DataFrame:
@@ -195,18 +209,8 @@ def telling_terms(docs: DataFrame, findings: DataFrame) -> DataFrame:
     telling = stored(telling.select("term", F.when(F.col("share") >= REMOVE, "remove").otherwise("general").alias("kind")), "telling")
     told = held.join(telling, "term", "left_semi").select(F.col("text_key").alias("_key")).distinct()
     texts = possible(docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_key"), "text"), "_key", told)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            found = [places(t or "") for t in batch["text"].to_pylist()]
-            owner = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
-            spans = np.array([s for f in found for s in f], np.int64).reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays(
-                [batch["_id"].take(owner), batch["_key"].take(owner), pa.array(spans[:, 0].astype(np.int32)),
-                 pa.array(spans[:, 1].astype(np.int32)), pa.array(spans[:, 2])], ["_id", "_key", "start", "end", "term"])
-
     kind = docs.schema["doc_id"].dataType.simpleString()
-    spans = texts.select("_id", "_key", "text").mapInArrow(run, f"_id {kind}, _key long, start int, end int, term long")
+    spans = texts.select("_id", "_key", "text").mapInArrow(placed_terms, f"_id {kind}, _key long, start int, end int, term long")
     return possible(spans, "term", telling).join(telling, "term").groupBy("_id", "_key") \
         .agg(F.collect_set(F.struct("start", "kind", "end")).alias("added"))
 

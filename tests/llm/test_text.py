@@ -3,8 +3,10 @@
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -96,6 +98,19 @@ def test_texts_are_not_shuffled_to_place_terms(spark):
     assert "Exchange" not in below
 
 
+def test_places_of_terms_take_little_memory():
+    text = " ".join(f"w{i}" for i in range(10_000)) + " ann@example.com"
+    batch = pa.RecordBatch.from_pydict({"_id": list(range(30)), "_key": list(range(30)), "text": [text] * 30})
+    tracemalloc.start()
+    try:
+        found = [len(b) for b in pii.placed_terms(iter([batch]))]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(found) == 30 * 10_000
+    assert peak < 10_000_000  # 300,000 terms as Python objects take 40 MB
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(0, 3), max_size=60))
 def test_repeated_windows_by_definition(numbers):
