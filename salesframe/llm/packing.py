@@ -48,7 +48,7 @@ def token_lengths(docs: DataFrame, model: str | None = None) -> DataFrame:
         encoder = chunk_pieces(data)
         for batch in batches:
             texts, counts = [t or "" for t in batch["text"]], []
-            for a, b in slices_of(texts):
+            for a, b in slices_of(texts, 500_000):
                 chunks = [encoder.machine.chunks(t) for t in texts[a:b]]
                 encoder.learn([c for x in chunks for c in x])
                 counts += [int(encoder.lengths(encoder.numbers(x)).sum()) for x in chunks]
