@@ -28,7 +28,7 @@ REMEMBERED = 500_000
 #: Lines of a band that are all compared with each other; those of larger bands are first paired by rare shingles.
 LARGE = 1_000
 #: 64-bit numbers in a sketch, which rules out most pairs of lines.
-ODD = [f"odd_{i}" for i in range(8)]
+ODD = [f"odd_{i}" for i in range(16)]
 SKETCH = ", ".join(f"{c} long" for c in ODD)
 BLANKS = " \t\n\v\f\r"
 _M = np.uint64(0x9E3779B97F4A7C15)
@@ -247,14 +247,18 @@ def remaining_pairs(placed: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (line, head) of lines with different roots, among them all alike ones that share a band of ``placed``.
 
     Up to ``LARGE`` lines of a band are compared with each other, so the work grows with the lines. Lines
-    of larger bands are paired by their rare shingles.
+    of larger bands are paired by their rare shingles. Two lines that share several bands meet in the first one only.
     """
     mixed = stored(placed.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(
         F.max_by("root", "n").alias("main"), F.sum("n").alias("n"), F.count("*").alias("roots")).where("roots > 1").drop("roots"), "mixed")
     rest = stored(possible(placed, "band", mixed).join(mixed, "band"), "rest")
-    sketched = stored(rest.where(F.col("n") <= LARGE).join(texts.drop("content"), "line"), "sketched")
+    small = rest.where(F.col("n") <= LARGE).groupBy("line", "root").agg(F.collect_list(F.struct("band", "main")).alias("places"))
+    sketched = stored(small.join(texts.drop("content"), "line").withColumn("place", F.explode("places")).select(
+        "line", "root", "size", *ODD, "place.*",
+        F.filter("places.band", lambda band: band < F.col("place.band")).alias("earlier")), "sketched")
     x, y = sketched.where("root <> main").alias("x"), sketched.alias("y")  # lines of the largest component needn't meet each other
-    near = x.join(y, F.expr(f"x.band = y.band and x.root <> y.root and (y.root = y.main or x.line < y.line) and {may_be_alike('x', 'y')}")) \
+    near = x.join(y, F.expr(f"""x.band = y.band and x.root <> y.root and (y.root = y.main or x.line < y.line)
+        and {may_be_alike('x', 'y')} and not arrays_overlap(x.earlier, y.earlier)""")) \
         .select("x.line", F.col("y.line").alias("head"))
     large = rest.where(F.col("n") > LARGE).select("line", "root").distinct()
     return near if large.isEmpty() else near.unionAll(close_pairs(large, texts))

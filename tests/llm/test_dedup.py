@@ -124,6 +124,18 @@ def test_all_alike_lines_of_a_mixed_band_are_linked(spark):
     assert len(set(root.values())) == 40
 
 
+def test_lines_that_share_several_bands_meet_once(spark):
+    rng = random.Random(12)
+    first = ["".join(rng.choice("abcdefghijklmnop ") for _ in range(600)) for _ in range(5)]
+    second = [x[:300] + "#" + x[301:] for x in first]
+    docs = spark.createDataFrame([(1, "\n".join(first + second))], "doc_id long, text string")
+    keys = [lines.line_key(x) for x in first + second]
+    texts = lines.contents(docs, spark.createDataFrame([(k,) for k in keys], "line long"))
+    placed = spark.createDataFrame([(band, k, k) for band in (3, 1, 2) for k in keys], "band long, line long, root long")
+    found = sorted(sorted(p) for p in lines.remaining_pairs(placed, texts).collect())
+    assert found == sorted(sorted(p) for p in zip(keys[:5], keys[5:]))
+
+
 def test_large_bands_are_compared_as_small_ones(spark, monkeypatch):
     monkeypatch.setattr(lines, "LARGE", 10)
     test_all_alike_lines_of_a_mixed_band_are_linked(spark)
