@@ -2,38 +2,32 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-import sentencepiece
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesframe.llm.common import numbered, slices_of, stored
-from salesframe.llm.pieces import WordPieces, kept, read_model
-from salesframe.llm.transducer import SPACE, Transducer
+from salesframe.llm.common import numbered, stored, text_batches
+from salesframe.llm.pieces import WordLengths, kept, read_model
+from salesframe.llm.transducer import SPACE, specification
 
+#: A space between words; of several spaces the first. Those at the ends of a text stay with their words.
+BETWEEN = re.compile("(?<=[^ ]) (?=.)", re.DOTALL)
+#: Matches the texts that can't be cut at every space.
+UNEVEN = rf"\A |  | \z|{SPACE}"
 
-def chunk_pieces(model: bytes) -> WordPieces:
-    """Pieces of the chunks that ``machine.chunks`` cuts a text into; together they are the pieces of the text.
 
-    The library is faster but puts its prefix before every text, so it encodes the chunks that start with it.
-    """
-    def make() -> WordPieces:
-        machine, library = Transducer(model), sentencepiece.SentencePieceProcessor(model_proto=model)
-        skip = len(machine.prefix)
-
-        def encode(chunks: list[str]) -> list[list[int]]:
-            whole = [c.startswith(machine.prefix) and len(c) > skip for c in chunks]
-            found = iter(library.encode([c[skip:].replace(SPACE, " ") for c, w in zip(chunks, whole) if w], num_threads=1))
-            return [next(found) if w else machine.path(c) for c, w in zip(chunks, whole)]
-
-        table = WordPieces(encode)
-        table.machine = machine
-        return table
+def words_of(text: str, prefix: bool = True) -> list[str]:
+    """The text cut at spaces that follow another character; the pieces of the words together are those of the text.
 
-    return kept("chunks", model, make)
+    The library puts a space before every text it encodes if the model has such a ``prefix``; else words keep their own.
+    """
+    words = BETWEEN.split(text.replace(SPACE, " "))
+    return words if prefix else words[:1] + [f" {w}" for w in words[1:]]
 
 
 def token_lengths(docs: DataFrame, model: str | None = None) -> DataFrame:
@@ -43,19 +37,26 @@ def token_lengths(docs: DataFrame, model: str | None = None) -> DataFrame:
     vocabulary. Null and empty texts have none.
     """
     data = read_model(model)
+    prefix = specification(data).normalizer_spec.add_dummy_prefix
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lengths = kept("lengths", data, lambda: WordLengths(data))
+
+        def pieces(words: pa.ListArray) -> np.ndarray:
+            different = words.flatten().dictionary_encode()
+            sizes = lengths.of(different.dictionary.to_pylist())[different.indices.to_numpy()]
+            return np.diff(np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(words.value_lengths().to_numpy()))])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = chunk_pieces(data)
-        for batch in batches:
-            texts, counts = [t or "" for t in batch["text"]], []
-            for a, b in slices_of(texts, 500_000):
-                chunks = [encoder.machine.chunks(t) for t in texts[a:b]]
-                encoder.learn([c for x in chunks for c in x])
-                counts += [int(encoder.lengths(encoder.numbers(x)).sum()) for x in chunks]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": counts})
+        for batch in text_batches(batches, 4_000_000):
+            texts = batch["text"].fill_null("")
+            plain = pc.invert(pc.match_substring_regex(texts, UNEVEN)) if prefix else pa.array([False] * len(texts))
+            counts, single = np.zeros(len(texts), np.int64), plain.to_numpy(zero_copy_only=False)
+            counts[single] = pieces(pc.split_pattern(texts.filter(plain), " "))
+            counts[~single] = pieces(pa.array([words_of(t, prefix) for t in texts.filter(pc.invert(plain)).to_pylist()], pa.list_(pa.string())))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts)], ["doc_id", "n_tokens"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, n_tokens long")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_tokens long")
 
 
 def best_boundaries(lengths: list[int], counts: list[int], buckets: int) -> list[int]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,7 @@ import sentencepiece
 
 #: Different words a Python worker remembers before it starts anew.
 REMEMBERED = 600_000
-_KEPT: dict[tuple, WordPieces] = {}
+_KEPT: dict[tuple, WordPieces | WordLengths] = {}
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -60,7 +61,26 @@ class WordPieces:
         return self.pieces[shift + np.arange(len(shift))]
 
 
-def kept(name: str, model: bytes, make: Callable[[], WordPieces]) -> WordPieces:
+class WordLengths:
+    """How many pieces the SentencePiece library makes of words, each different word encoded when first seen."""
+
+    def __init__(self, model: bytes):
+        self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.known: dict[str, int] = {}
+
+    def of(self, words: list[str]) -> np.ndarray:
+        """The number of pieces of each word."""
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        found = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(found < 0).tolist()
+        new = list({words[i] for i in missing})
+        self.known.update(zip(new, map(len, self.library.encode(new, num_threads=1))))
+        found[missing] = [self.known[words[i]] for i in missing]
+        return found
+
+
+def kept[T](name: str, model: bytes, make: Callable[[], T]) -> T:
     """The word table ``name`` of this Python worker for ``model``, kept between tasks until another one is needed."""
     key = name, hash(model)
     if key not in _KEPT:

@@ -16,10 +16,22 @@ from salesframe.llm.common import slices_of
 from salesframe.llm.pieces import WordPieces, kept, read_model
 
 SPACE = "▁"
+#: The types of pieces that texts are cut into; the others are bytes and marks.
+ENCODED = proto.ModelProto.SentencePiece.NORMAL, proto.ModelProto.SentencePiece.USER_DEFINED
 #: Text is encoded in chunks that no piece reaches across.
 CHUNK = re.compile(rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+")
 
 
+def specification(model: bytes) -> proto.ModelProto:
+    """The parts of a SentencePiece model, which must take texts as they are and have no piece that reaches across words."""
+    spec = proto.ModelProto.FromString(model)
+    if spec.normalizer_spec.precompiled_charsmap or spec.normalizer_spec.remove_extra_whitespaces:
+        raise ValueError("only models with the identity normaliser are supported")
+    if any("\n" in p.piece or SPACE in p.piece.lstrip(SPACE) for p in spec.pieces if p.type in ENCODED):
+        raise ValueError("pieces that reach across words are not supported")
+    return spec
+
+
 class Transducer:
     """A SentencePiece model compiled to a transducer from text to piece ids.
 
@@ -31,19 +43,15 @@ class Transducer:
     """
 
     def __init__(self, model: bytes):
-        spec = proto.ModelProto.FromString(model)
-        if spec.normalizer_spec.precompiled_charsmap or spec.normalizer_spec.remove_extra_whitespaces:
-            raise ValueError("only models with the identity normaliser are supported")
+        spec = specification(model)
         self.prefix = SPACE if spec.normalizer_spec.add_dummy_prefix else ""
         self.merges = spec.trainer_spec.model_type == proto.TrainerSpec.BPE
         kinds = proto.ModelProto.SentencePiece
         self.pieces = [p.piece for p in spec.pieces]
         self.scores = [p.score for p in spec.pieces]
-        self.ids = {p.piece: i for i, p in enumerate(spec.pieces) if p.type in (kinds.NORMAL, kinds.USER_DEFINED)}
+        self.ids = {p.piece: i for i, p in enumerate(spec.pieces) if p.type in ENCODED}
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(spec.pieces) if p.type == kinds.BYTE}
         self.unknown = next(i for i, p in enumerate(spec.pieces) if p.type == kinds.UNKNOWN)
-        if any("\n" in p or SPACE in p.lstrip(SPACE) for p in self.ids):
-            raise ValueError("pieces that reach across words are not supported")
         self.output = [b""] * len(self.pieces)
         for piece, i in self.ids.items():
             self.output[i] = piece.replace(SPACE, " ").encode()

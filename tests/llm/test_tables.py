@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from salesframe.llm import neighbours, packing, sharding, warc
-from salesframe.llm.pieces import read_model
+from salesframe.llm.pieces import WordLengths, read_model
 
 
 @pytest.mark.parametrize("n", [1, 2, 3, 7, 100, 999, 1001])
@@ -53,6 +54,16 @@ def test_lengths_are_those_of_the_encoded_text(spark):
     assert {r.doc_id: r.n_tokens for r in packing.token_lengths(docs).collect()} == {i: len(library.encode(t)) for i, t in enumerate(texts)} | {99: 0}
 
 
+def test_a_word_is_encoded_once_however_often_it_occurs(monkeypatch):
+    lengths, encoded = WordLengths(read_model()), []
+    library = lengths.library
+    monkeypatch.setattr(lengths, "library", SimpleNamespace(encode=lambda words, **_: encoded.extend(words) or library.encode(words)))
+    texts = ["some words  and some more", " some words\n ", "more\u2581words "]
+    counts = [int(lengths.of(packing.words_of(t)).sum()) for t in texts * 2]
+    assert counts == [len(library.encode(t)) for t in texts * 2]
+    assert len(encoded) == len(set(encoded))
+
+
 def test_batches_hold_every_token_once_within_budget(spark):
     rows = [(i, (i * 37) % 300) for i in range(400)] + [(900, 2500), (901, 0), (902, None), (5, 185)]
     found = packing.pack(spark.createDataFrame(rows, "doc_id long, n_tokens long"), 1000, 5, 4000).collect()
