order_lines_latest: shuffle whole rows once, not twice

Symptom: finding the current order lines shuffled ten times as many bytes as the table has.
Evidence: rows were dealt by line and load time, and then every row moved again to meet the other versions of its line, though few lines have any. On 2.1 million order lines that wrote and read 735 MB.
Fix: rows are dealt by line at once. The 1,000 lines with the most rows lose their old versions before that, so a line with many versions still doesn't gather in one task.
Effect: at 1 GB of input CPU 734 -> 617 s, shuffle 7.43 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.79 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 3295 -> 3182 s, shuffle 45.48 -> 23.04 GB, spill 0.00 -> 0.00 GB, read 9.57 -> 10.86 GB, longest task 31 -> 48 s, peak JVM execution memory of a task 369 -> 570 MB; with hot keys, at 1 GB of input CPU 728 -> 713 s, shuffle 7.40 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.78 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -7,6 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: So many keys are thinned out before a shuffle; any other key then holds less than a thousandth of the rows.
+BUSIEST_KEYS = 1000
+
 
 def preview(df: DataFrame, n: int = 10, order_by: Sequence[str | Column] | None = None) -> DataFrame:
     """Any ``n`` rows with all columns; the first ``n`` under ``order_by`` when given.
@@ -72,14 +75,18 @@ def latest_rows(df: DataFrame, key: str = "row_id", version: str = "loaded_at")
     """The row with the greatest ``version`` per ``key``, all columns unchanged.
 
     Whole rows are sorted to find it, so they are dealt into shuffle partitions
-    first: a task then holds one of these, however much of the table it read. A
-    grouped ``max_by`` keeps one candidate per key in each, so a key with many
-    versions never gathers in one task. Rows sharing key and version are
+    first: a task then holds one of these, however much of the table it read. The
+    keys with the most rows lose their old versions before that, so a key with
+    many versions never gathers in one task. Rows sharing key and version are
     identical, so the pick is unique.
     """
     cols = df.columns
     others = [c for c in cols if c != key]
-    latest = df.repartition(key, version).groupBy(key).agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))
+    busiest = df.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_rows"), F.max(version).alias("_newest")) \
+        .orderBy(F.desc("_rows")).limit(BUSIEST_KEYS)
+    rows = df.join(F.broadcast(busiest), F.col(key).eqNullSafe(F.col("_key")), "left") \
+        .where(F.col("_newest").isNull() | (F.col(version) == F.col("_newest")))
+    latest = rows.repartition(key).groupBy(key).agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))
     return latest.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in cols])
 
 

@@ -73,6 +73,12 @@ def test_latest_rows_are_dealt_before_they_are_sorted(spark):
     assert not rows_sorted_where_read(latest_rows(spark.read.parquet(f"{data_dir('sf0.001')}/order_lines.parquet")))
 
 
+def test_latest_rows_shuffle_whole_rows_once_without_the_old_versions_of_busy_keys(spark):
+    text = plan_text(latest_rows(spark.read.parquet(f"{data_dir('sf0.001')}/order_lines.parquet")))
+    before, after = text.split("Exchange hashpartitioning(row_id", 1)
+    assert "partial_max_by" in before and "Exchange" not in before and "isnull(_newest" in after
+
+
 def test_streamed_lines_are_dealt_before_they_are_sorted(spark, workdir):
     lines = spark.read.parquet(f"{data_dir('sf0.001')}/order_lines.parquet")
     store_batch(lines, workdir, 0)

@@ -82,6 +82,18 @@ def test_latest_rows_are_stable(spark, workdir):
     assert latest.groupBy("row_id").count().where("count > 1").count() == 0
 
 
+def test_latest_rows_keep_null_keys_and_versions(spark):
+    from salesframe.operators.quality import latest_rows
+
+    rows = [(1, 1, "old", None), (1, 3, None, "new"), (1, 3, None, "new"), (1, None, "undated", "x"), (2, None, "undated", "x"),
+            (None, 1, "old", "x"), (None, 2, "new", None), (3, 1, None, None)]
+    found = latest_rows(spark.createDataFrame(rows, "row_id long, loaded_at int, a string, b string"))
+    assert found.columns == ["row_id", "loaded_at", "a", "b"]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [(1, 3, None, "new"), (2, None, None, None), (None, 2, "new", None), (3, 1, None, None)], key=str)
+    assert latest_rows(spark.createDataFrame([], "loaded_at int, row_id long")).collect() == []
+
+
 def test_people_repair_replaces_table(spark):
     repaired = quality.people_header_repair(spark, data_dir("odd"), database="people_test")
     assert repaired.where("regional_manager = 'Regional Manager' OR regional_manager IS NULL").count() == 0
