@@ -87,3 +87,9 @@ def test_streamed_lines_are_dealt_before_they_are_sorted(spark, workdir):
 
 def test_reloaded_lines_are_dealt_before_they_are_sorted(spark):
     assert not rows_sorted_where_read(analysis.reload_changes(spark, data_dir("sf0.001")))
+
+
+def test_cube_lines_are_shuffled_whole_once(spark):
+    text = plan_text(analysis.sales_cube(spark, data_dir("sf0.001")))
+    picked = text.index("functions=[max_by(")
+    assert "Exchange" not in text[picked:text.index("partial_max_by", picked)]
